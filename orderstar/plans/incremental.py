@@ -17,7 +17,6 @@ from orderstar.functions.dates import order_calendar_date
 from orderstar.operators.dedup import latest_row_per_key
 from orderstar.plans.warehouse import build_dim_customer, build_fact_orders, store_star_dimensions
 from orderstar.schema import STAGING_NAMES
-from orderstar.session import ensure_checkpoint_dir
 from orderstar.sources.extract import read_deltas, read_extract
 from orderstar.sources.tables import TableStore
 
@@ -45,17 +44,12 @@ def merge_deltas(staging: DataFrame, deltas: DataFrame) -> DataFrame:
 def merge_into_staging(store: TableStore, deltas: DataFrame, table: str = "stg_supply_chain") -> DataFrame:
     """Merge ``deltas`` into the stored staging table in place.
 
-    The merged rows are first stored whole as ``<table>__merged``; only then
-    is staging reloaded from them. A run stopped after that point finds the
-    merged table and finishes the reload from it; a run stopped before it
-    recomputes the merge, which gives the same rows.
+    The merged rows are written once, as a new version of the table, and
+    the table is then switched to it. A run stopped before the switch leaves
+    staging as it was, and rerunning computes the same merge, so a restart
+    gives the same table.
     """
-    pending = f"{table}__merged"
-    if not store.exists(pending):
-        store.replace(pending, merge_deltas(store.read(table), deltas))
-    result = store.truncate_reload(table, store.read(pending))
-    store.spark.sql(f"DROP TABLE IF EXISTS {store.name(pending)}")
-    return result
+    return store.publish_version(table, merge_deltas(store.read(table), deltas))
 
 
 def upsert_customers(dim_customer: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -171,11 +165,9 @@ def run_incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFr
 
 def run_customer_dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build dim_customer from the extract, then upsert the delta customers in place."""
-    ensure_checkpoint_dir(spark)
     store = TableStore(spark)
     current = store.truncate_reload("dim_customer", build_dim_customer(read_extract(spark, source_dir)))
-    updated = upsert_customers(current, read_deltas(spark, source_dir)).checkpoint(eager=True)
-    return store.truncate_reload("dim_customer", updated)
+    return store.publish_version("dim_customer", upsert_customers(current, read_deltas(spark, source_dir)))
 
 
 def run_late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:

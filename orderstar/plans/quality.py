@@ -57,6 +57,42 @@ def _count_when(pred: Column) -> Column:
     return F.count(F.when(pred, F.lit(1)))
 
 
+def _table_checks(df: DataFrame, table: str, null_columns: Sequence[str], rules: Sequence[tuple[str, Column]] = ()):
+    """Row count, NULL counts and rule violations of one table from a single aggregate.
+
+    Returns rows (check_group, table_name, subject, observed).
+    """
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    aggs += [_count_when(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(null_columns)]
+    aggs += [_count_when(pred).alias(f"_rule_{i}") for i, (_, pred) in enumerate(rules)]
+    entries = [("row_counts", "rows", "_rows")]
+    entries += [("nulls", c, f"_null_{i}") for i, c in enumerate(null_columns)]
+    entries += [("business_rules", name, f"_rule_{i}") for i, (name, _) in enumerate(rules)]
+    rows = [F.struct(F.lit(group).alias("check_group"), F.lit(table).alias("table_name"),
+                     F.lit(subject).alias("subject"), F.col(col).cast("bigint").alias("observed"))
+            for group, subject, col in entries]
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+
+
+def _duplicate_key_checks(tables: Mapping[str, DataFrame], checks: Mapping[str, str]) -> DataFrame:
+    parts = []
+    for table, key in checks.items():
+        per_key = tables[table].groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(per_key.agg(_count_when(F.col("_n") > 1).cast("bigint").alias("observed")).select(
+            F.lit("duplicates").alias("check_group"), F.lit(table).alias("table_name"),
+            F.lit(key).alias("subject"), "observed"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _checks(tables: Mapping[str, DataFrame], with_rules: bool = True) -> DataFrame:
+    """Counts, NULLs and rules of every table: one aggregate per table."""
+    parts = []
+    for name, df in tables.items():
+        rules = business_rules() if (with_rules and name == "fact_orders") else ()
+        parts.append(_table_checks(df, name, NULL_CHECKS.get(name, []), rules))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: table_name, row_count."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
@@ -66,12 +102,9 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def null_counts(tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[str]] = NULL_CHECKS) -> DataFrame:
     """One row per (table_name, column_name) with its null_count; NaN is not NULL."""
-    parts = []
-    for table, columns in checks.items():
-        agg = tables[table].agg(*[_count_when(F.col(c).isNull()).alias(c) for c in columns])
-        stacked = agg.unpivot([], list(columns), "column_name", "null_count")
-        parts.append(stacked.select(F.lit(table).alias("table_name"), "column_name", "null_count"))
-    return reduce(DataFrame.unionByName, parts)
+    parts = [_table_checks(tables[t], t, cols).where(F.col("check_group") == "nulls") for t, cols in checks.items()]
+    return reduce(DataFrame.unionByName, parts).select(
+        "table_name", F.col("subject").alias("column_name"), F.col("observed").alias("null_count"))
 
 
 def duplicate_keys(tables: Mapping[str, DataFrame], checks: Mapping[str, str] = KEY_CHECKS) -> DataFrame:
@@ -79,47 +112,34 @@ def duplicate_keys(tables: Mapping[str, DataFrame], checks: Mapping[str, str] =
 
     Counts distinct values, not surplus rows; several NULL keys count once.
     """
-    parts = []
-    for table, key in checks.items():
-        per_key = tables[table].groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(per_key.agg(_count_when(F.col("_n") > 1).alias("duplicate_keys"))
-                     .select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), "duplicate_keys"))
-    return reduce(DataFrame.unionByName, parts)
+    return _duplicate_key_checks(tables, checks).select(
+        "table_name", F.col("subject").alias("key_column"), F.col("observed").alias("duplicate_keys"))
 
 
 def business_rule_violations(fact: DataFrame) -> DataFrame:
     """One row per rule: rule_name, violations (repeated rows count each time)."""
-    rules = business_rules()
-    agg = fact.agg(*[_count_when(pred).alias(name) for name, pred in rules])
-    return agg.unpivot([], [name for name, _ in rules], "rule_name", "violations")
+    checks = _table_checks(fact, "fact_orders", [], business_rules())
+    return checks.where(F.col("check_group") == "business_rules").select(
+        F.col("subject").alias("rule_name"), F.col("observed").alias("violations"))
+
+
+_GROUP_ORDER = {"row_counts": 0, "nulls": 1, "duplicates": 2, "business_rules": 3}
 
 
 def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Row counts, NULL checks, duplicate keys and business rules as one report.
 
     Columns: check_group, table_name, subject, observed, passed. Row counts
-    always pass; every other check passes when it observes 0.
+    always pass; every other check passes when it observes 0. Each table is
+    scanned once for its counts, NULLs and rules, and once more for the
+    duplicate-key check of a dimension.
     """
-    counts = row_counts(tables).select(
-        F.lit("row_counts").alias("check_group"), "table_name", F.lit("rows").alias("subject"),
-        F.col("row_count").alias("observed"), F.lit(True).alias("passed"),
-    )
-    nulls = null_counts(tables).select(
-        F.lit("nulls").alias("check_group"), "table_name", F.col("column_name").alias("subject"),
-        F.col("null_count").alias("observed"), (F.col("null_count") == 0).alias("passed"),
-    )
-    dups = duplicate_keys(tables).select(
-        F.lit("duplicates").alias("check_group"), "table_name", F.col("key_column").alias("subject"),
-        F.col("duplicate_keys").alias("observed"), (F.col("duplicate_keys") == 0).alias("passed"),
-    )
-    rules = business_rule_violations(tables["fact_orders"]).select(
-        F.lit("business_rules").alias("check_group"), F.lit("fact_orders").alias("table_name"),
-        F.col("rule_name").alias("subject"), F.col("violations").alias("observed"),
-        (F.col("violations") == 0).alias("passed"),
-    )
-    return reduce(DataFrame.unionByName, [counts, nulls, dups, rules]).select(
-        "check_group", "table_name", "subject", F.col("observed").cast("bigint"), "passed"
-    )
+    checks = _checks(tables).unionByName(_duplicate_key_checks(tables, KEY_CHECKS))
+    passed = (F.col("check_group") == "row_counts") | (F.col("observed") == 0)
+    group_rank = F.create_map(*[F.lit(x) for kv in _GROUP_ORDER.items() for x in kv])[F.col("check_group")]
+    table_rank = F.create_map(*[F.lit(x) for i, t in enumerate(tables) for x in (t, i)])[F.col("table_name")]
+    return checks.orderBy(group_rank, table_rank).select(
+        "check_group", "table_name", "subject", "observed", passed.alias("passed"))
 
 
 def failed_checks(report: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ size-checked broadcast joins, so the large side never shuffles.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -256,16 +257,26 @@ def run_build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     return _store(spark).replace("dim_date", build_dim_date(read_extract(spark, source_dir)))
 
 
-def store_star_dimensions(store: TableStore, staging: DataFrame) -> dict[str, DataFrame]:
-    """Build and store the six dimensions from staging; returns the stored tables."""
-    return {
-        "dim_customer": store.truncate_reload("dim_customer", build_dim_customer(staging)),
-        "dim_product": store.replace("dim_product", build_dim_product(staging)),
-        "dim_category": store.replace("dim_category", build_dim_category(staging)),
-        "dim_shipping": store.truncate_reload("dim_shipping", build_dim_shipping(staging)),
-        "dim_region": store.truncate_reload("dim_region", build_dim_region(staging)),
-        "dim_date": store.replace("dim_date", build_dim_date(staging)),
+def store_star_dimensions(store: TableStore, staging: DataFrame, parallel: bool = True) -> dict[str, DataFrame]:
+    """Build and store the six dimensions from staging; returns the stored tables.
+
+    The dimensions read only staging, never each other, so their jobs are
+    submitted together from separate threads and Spark's scheduler runs
+    their stages side by side instead of one after the other.
+    """
+    steps = {
+        "dim_customer": lambda: store.truncate_reload("dim_customer", build_dim_customer(staging)),
+        "dim_product": lambda: store.replace("dim_product", build_dim_product(staging)),
+        "dim_category": lambda: store.replace("dim_category", build_dim_category(staging)),
+        "dim_shipping": lambda: store.truncate_reload("dim_shipping", build_dim_shipping(staging)),
+        "dim_region": lambda: store.truncate_reload("dim_region", build_dim_region(staging)),
+        "dim_date": lambda: store.replace("dim_date", build_dim_date(staging)),
     }
+    if not parallel:
+        return {name: step() for name, step in steps.items()}
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def run_build_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,11 @@ job of the session finds them by name. Two ways of writing:
 
 * ``replace`` drops and recreates the table with the new rows' schema;
 * ``truncate_reload`` keeps the table's definition, checks that the new rows
-  fit it *before* touching the data, then overwrites its rows.
+  fit it *before* touching the data, then overwrites its rows;
+* ``publish_version`` keeps the definition too, but writes the new rows to a
+  fresh folder and then points the table at it in one catalog update, so
+  readers see either the old rows or the new ones, and a stop before the
+  switch leaves the table untouched.
 
 Neither may be used to overwrite a table from a plan that reads that same
 table; jobs compute from staging, never from their own target.
@@ -14,6 +18,8 @@ table; jobs compute from staging, never from their own target.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.session import warehouse_root
@@ -56,6 +62,17 @@ class TableStore:
         writer.saveAsTable(self.name(table))
         return self.read(table)
 
+    def _fitted(self, table: str, df: DataFrame) -> DataFrame:
+        """``df`` with the table's column order; raises when names or types differ."""
+        current = self.read(table).schema
+        by_name = {f.name.lower(): f.name for f in df.schema.fields}
+        if set(by_name) != {f.name.lower() for f in current.fields}:
+            raise SchemaMismatchError(f"columns {sorted(by_name)} do not fit table {table} {_shape(current)}")
+        ordered = df.select(*[by_name[f.name.lower()] for f in current.fields])
+        if _shape(ordered.schema) != _shape(current):
+            raise SchemaMismatchError(f"rows {_shape(ordered.schema)} do not fit table {table} {_shape(current)}")
+        return ordered
+
     def truncate_reload(self, table: str, df: DataFrame) -> DataFrame:
         """Empty and refill ``table``, keeping its definition.
 
@@ -66,13 +83,20 @@ class TableStore:
         """
         if not self.exists(table):
             return self.replace(table, df)
-        current = self.read(table).schema
-        by_name = {f.name.lower(): f.name for f in df.schema.fields}
-        ordered = df.select(*[by_name.get(f.name.lower(), f.name) for f in current.fields]) \
-            if set(by_name) == {f.name.lower() for f in current.fields} else df
-        if _shape(ordered.schema) != _shape(current):
-            raise SchemaMismatchError(
-                f"rows {_shape(df.schema)} do not fit table {table} {_shape(current)}"
-            )
-        ordered.write.insertInto(self.name(table), overwrite=True)
+        self._fitted(table, df).write.insertInto(self.name(table), overwrite=True)
+        return self.read(table)
+
+    def publish_version(self, table: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a new version of ``table`` and switch the table to it.
+
+        The rows may be computed from the table itself: they go to a new
+        folder, and only the catalog entry changes afterwards. Earlier
+        versions stay on storage for readers that still hold them.
+        """
+        if not self.exists(table):
+            return self.replace(table, df)
+        location = f"{self.root}/{self.database or 'default'}/{table}__versions/{uuid.uuid4().hex}"
+        self._fitted(table, df).write.mode("errorifexists").parquet(location)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{location}'")
+        self.spark.catalog.refreshTable(self.name(table).replace("`", ""))
         return self.read(table)
