@@ -36,20 +36,56 @@ def merge_deltas(staging: DataFrame, deltas: DataFrame) -> DataFrame:
     Staging rows of items absent from the deltas stay unchanged, repeats
     kept; each delta item contributes exactly one row.
     """
-    latest = latest_delta_rows(deltas, "order_item_id", STAGING_NAMES).select(*STAGING_NAMES)
-    kept = staging.join(latest.select("order_item_id"), "order_item_id", "left_anti").select(*STAGING_NAMES)
-    return kept.unionByName(latest)
+    merged, _ = merge_delta_batch(staging, None, deltas)
+    return merged
+
+
+def merge_delta_batch(
+    staging: DataFrame, applied: DataFrame | None, deltas: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Merge one batch of deltas, remembering which delta version each item holds.
+
+    ``applied`` has one row per order item already replaced by a delta:
+    order_item_id and the recency columns of that delta row. A batch row
+    replaces an item only when it is more recent than the applied version,
+    so batches may arrive in any order, or again, with the same result.
+    Returns the merged staging rows and the updated ``applied``.
+    """
+    latest = latest_delta_rows(deltas, "order_item_id", RECENCY + STAGING_NAMES)
+    if applied is None:
+        newer = latest
+        applied_rest = None
+    else:
+        previous = applied.select("order_item_id", F.struct(*RECENCY).alias("_prev"))
+        candidates = latest.join(previous, "order_item_id", "left")
+        newer = candidates.where(F.col("_prev").isNull() | (F.struct(*RECENCY) > F.col("_prev"))).drop("_prev")
+        applied_rest = applied.join(newer.select("order_item_id"), "order_item_id", "left_anti")
+    kept = staging.join(newer.select("order_item_id"), "order_item_id", "left_anti").select(*STAGING_NAMES)
+    merged = kept.unionByName(newer.select(*STAGING_NAMES))
+    versions = newer.select("order_item_id", *RECENCY)
+    applied_new = versions if applied_rest is None else applied_rest.select(*versions.columns).unionByName(versions)
+    return merged, applied_new
 
 
 def merge_into_staging(store: TableStore, deltas: DataFrame, table: str = "stg_supply_chain") -> DataFrame:
     """Merge ``deltas`` into the stored staging table in place.
 
     The merged rows are written once, as a new version of the table, and
-    the table is then switched to it. A run stopped before the switch leaves
-    staging as it was, and rerunning computes the same merge, so a restart
-    gives the same table.
+    the table is then switched to it; ``<table>__applied`` records the
+    delta version each order item holds. A run stopped before the switch
+    leaves staging as it was; one stopped after it finds the new rows
+    already there and recomputes the same ones, so a restart, a repeated
+    batch or batches in another order all give the same table.
     """
-    return store.publish_version(table, merge_deltas(store.read(table), deltas))
+    ledger = f"{table}__applied"
+    applied = store.read(ledger) if store.exists(ledger) else None
+    merged, applied_new = merge_delta_batch(store.read(table), applied, deltas)
+    result = store.publish_version(table, merged)
+    if applied is None:
+        store.replace(ledger, applied_new)
+    else:
+        store.publish_version(ledger, applied_new)
+    return result
 
 
 def upsert_customers(dim_customer: DataFrame, deltas: DataFrame) -> DataFrame:
@@ -151,6 +187,8 @@ def run_incremental_staging_merge(spark: SparkSession, source_dir: str) -> DataF
     """Load staging from the extract, then merge all delta files into it."""
     store = TableStore(spark)
     store.replace("stg_supply_chain", read_extract(spark, source_dir))
+    if store.exists("stg_supply_chain__applied"):
+        store.spark.sql(f"DROP TABLE {store.name('stg_supply_chain__applied')}")
     return merge_into_staging(store, read_deltas(spark, source_dir))
 
 

@@ -55,7 +55,7 @@ def model_input(extract: DataFrame) -> DataFrame:
     return extract.where(F.col("late_delivery_risk").isNotNull()).select(*cols)
 
 
-def late_delivery_pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:
+def late_delivery_pipeline(max_iter: int = 50, reg: float = 0.05) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
