@@ -20,7 +20,6 @@ from orderstar.functions.dates import order_calendar_date
 from orderstar.operators.dedup import first_row_per_key
 from orderstar.operators.lookup import lookup_left
 from orderstar.operators.surrogate import dense_ids
-from orderstar.schema import STAGING_NAMES
 from orderstar.sources.extract import read_catalog, read_extract
 from orderstar.sources.tables import TableStore
 
@@ -297,10 +296,6 @@ def run_fact_orders_with_catalog(spark: SparkSession, source_dir: str) -> DataFr
     return store.truncate_reload("fact_orders", fact)
 
 
-def staging_columns(df: DataFrame) -> DataFrame:
-    return df.select(*STAGING_NAMES)
-
-
 __all__ = [
     "Star",
     "build_dim_category",

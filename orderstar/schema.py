@@ -129,11 +129,6 @@ DELTA_FILE_COLUMNS: list[tuple[str, str]] = [
 ]
 
 
-def ddl(columns: list[tuple[str, str]]) -> str:
-    """A DDL schema string such as ``"a string, b int"``."""
-    return ", ".join(f"`{name}` {dtype}" for name, dtype in columns)
-
-
 _TYPES = {
     "string": T.StringType(),
     "int": T.IntegerType(),
