@@ -172,3 +172,20 @@ def test_nan_is_kept(made_up):
     _, df = made_up
     sales = [r.sales for r in parse_extract_lines(df).collect() if r.sales is not None]
     assert any(math.isnan(s) for s in sales)
+
+
+def test_files_on_storage_read_like_their_lines(spark, made_up, scratch_dir):
+    from orderstar.sources.csv_files import read_extract_files, read_file_lines
+
+    rows, _ = made_up
+    files = defaultdict(list)
+    for name, no, line in rows:
+        files[name].append((no, line))
+    for i, (name, lines) in enumerate(sorted(files.items())):
+        ending = b"\r\n" if i % 2 else b"\n"
+        with open(f"{scratch_dir}/{name}", "wb") as fh:
+            fh.write(ending.join(line for _, line in sorted(lines)) + ending)
+    back = [(r.file_name, r.line_no, bytes(r.line)) for r in read_file_lines(spark, scratch_dir).collect()]
+    assert sorted(back) == sorted((n, no, bytes(line)) for n, no, line in rows)
+    actual = [tuple(r) for r in read_extract_files(spark, scratch_dir).collect()]
+    assert_same_rows(actual, brute_force_staging(rows))
