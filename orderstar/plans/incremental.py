@@ -80,11 +80,8 @@ def merge_into_staging(store: TableStore, deltas: DataFrame, table: str = "stg_s
     ledger = f"{table}__applied"
     applied = store.read(ledger) if store.exists(ledger) else None
     merged, applied_new = merge_delta_batch(store.read(table), applied, deltas)
-    result = store.publish_version(table, merged)
-    if applied is None:
-        store.replace(ledger, applied_new)
-    else:
-        store.publish_version(ledger, applied_new)
+    result = store.reload(table, merged)
+    store.reload(ledger, applied_new)
     return result
 
 
@@ -198,14 +195,14 @@ def run_incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFr
     merged = run_incremental_staging_merge(spark, source_dir)
     dims = store_star_dimensions(store, merged)
     fact = build_fact_orders(merged, dims["dim_shipping"], dims["dim_region"])
-    return store.truncate_reload("fact_orders", fact)
+    return store.reload("fact_orders", fact)
 
 
 def run_customer_dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build dim_customer from the extract, then upsert the delta customers in place."""
     store = TableStore(spark)
-    current = store.truncate_reload("dim_customer", build_dim_customer(read_extract(spark, source_dir)))
-    return store.publish_version("dim_customer", upsert_customers(current, read_deltas(spark, source_dir)))
+    current = store.reload("dim_customer", build_dim_customer(read_extract(spark, source_dir)))
+    return store.reload("dim_customer", upsert_customers(current, read_deltas(spark, source_dir)))
 
 
 def run_late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:

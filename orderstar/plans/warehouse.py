@@ -229,7 +229,7 @@ def _store(spark: SparkSession) -> TableStore:
 
 
 def run_build_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark).truncate_reload("dim_customer", build_dim_customer(read_extract(spark, source_dir)))
+    return _store(spark).reload("dim_customer", build_dim_customer(read_extract(spark, source_dir)))
 
 
 def run_build_dim_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -245,11 +245,11 @@ def run_build_dim_product_from_catalog(spark: SparkSession, source_dir: str) ->
 
 
 def run_build_dim_shipping(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark).truncate_reload("dim_shipping", build_dim_shipping(read_extract(spark, source_dir)))
+    return _store(spark).reload("dim_shipping", build_dim_shipping(read_extract(spark, source_dir)))
 
 
 def run_build_dim_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _store(spark).truncate_reload("dim_region", build_dim_region(read_extract(spark, source_dir)))
+    return _store(spark).reload("dim_region", build_dim_region(read_extract(spark, source_dir)))
 
 
 def run_build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -264,11 +264,11 @@ def store_star_dimensions(store: TableStore, staging: DataFrame, parallel: bool
     their stages side by side instead of one after the other.
     """
     steps = {
-        "dim_customer": lambda: store.truncate_reload("dim_customer", build_dim_customer(staging)),
+        "dim_customer": lambda: store.reload("dim_customer", build_dim_customer(staging)),
         "dim_product": lambda: store.replace("dim_product", build_dim_product(staging)),
         "dim_category": lambda: store.replace("dim_category", build_dim_category(staging)),
-        "dim_shipping": lambda: store.truncate_reload("dim_shipping", build_dim_shipping(staging)),
-        "dim_region": lambda: store.truncate_reload("dim_region", build_dim_region(staging)),
+        "dim_shipping": lambda: store.reload("dim_shipping", build_dim_shipping(staging)),
+        "dim_region": lambda: store.reload("dim_region", build_dim_region(staging)),
         "dim_date": lambda: store.replace("dim_date", build_dim_date(staging)),
     }
     if not parallel:
@@ -284,7 +284,7 @@ def run_build_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     staging = read_extract(spark, source_dir)
     dims = store_star_dimensions(store, staging)
     fact = build_fact_orders(staging, dims["dim_shipping"], dims["dim_region"])
-    return store.truncate_reload("fact_orders", fact)
+    return store.reload("fact_orders", fact)
 
 
 def run_fact_orders_with_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -293,7 +293,7 @@ def run_fact_orders_with_catalog(spark: SparkSession, source_dir: str) -> DataFr
     staging = read_extract(spark, source_dir)
     catalog_products = build_dim_product_from_catalog(read_catalog(spark, source_dir))
     fact = build_fact_orders(staging, build_dim_shipping(staging), build_dim_region(staging), catalog_products)
-    return store.truncate_reload("fact_orders", fact)
+    return store.reload("fact_orders", fact)
 
 
 __all__ = [

@@ -1,19 +1,19 @@
 """Warehouse tables in the session catalog.
 
-Tables are external Parquet tables under one root folder, registered in a
-catalog database, so Spark SQL views can be published over them and every
-job of the session finds them by name. Two ways of writing:
-
-* ``replace`` drops and recreates the table with the new rows' schema;
-* ``truncate_reload`` keeps the table's definition, checks that the new rows
-  fit it *before* touching the data, then overwrites its rows;
-* ``publish_version`` keeps the definition too, but writes the new rows to a
-  fresh folder and then points the table at it in one catalog update, so
-  readers see either the old rows or the new ones, and a stop before the
-  switch leaves the table untouched.
-
-Neither may be used to overwrite a table from a plan that reads that same
-table; jobs compute from staging, never from their own target.
+Tables are external Parquet tables registered in a catalog database, so
+Spark SQL views can be published over them and every job of the session
+finds them by name. Every write goes to a fresh version folder under the
+store's root; only then does the catalog entry change:
+
+* ``replace`` defines the table anew from the new rows' schema;
+* ``reload`` keeps the table's definition: it checks that the new rows fit
+  it *before* writing anything, then points the existing table at them.
+
+Readers therefore see either the old rows or the new ones, never a half
+written table; a job stopped before the switch leaves the table as it was;
+and the new rows may be computed from the table itself. Nothing is deleted:
+earlier versions stay on storage for readers that still hold them, and
+expiring them is left to the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -33,6 +33,10 @@ def _shape(schema) -> list[tuple[str, str]]:
     return [(f.name.lower(), f.dataType.simpleString()) for f in schema.fields]
 
 
+def _column_ddl(schema) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, database: str | None = None, root: str | None = None):
         self.spark = spark
@@ -44,26 +48,40 @@ class TableStore:
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`" if self.database else f"`{table}`"
 
+    def _plain_name(self, table: str) -> str:
+        return f"{self.database}.{table}" if self.database else table
+
     def path(self, table: str) -> str:
+        """Folder holding the versions of ``table``."""
         return f"{self.root}/{self.database or 'default'}/{table}"
 
+    def _new_version(self, table: str) -> str:
+        return f"{self.path(table)}/v-{uuid.uuid4().hex}"
+
     def exists(self, table: str) -> bool:
-        full = f"{self.database}.{table}" if self.database else table
-        return self.spark.catalog.tableExists(full)
+        return self.spark.catalog.tableExists(self._plain_name(table))
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Drop, recreate and fill ``table`` with ``df``; returns the stored table."""
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.path(table))
+        """Define ``table`` anew, holding the rows of ``df``; returns the stored table."""
+        location = self._new_version(table)
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.name(table))
+        writer.parquet(location)
+        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.sql(
+            f"CREATE TABLE {self.name(table)} ({_column_ddl(df.schema)}) USING parquet{parts} LOCATION '{location}'"
+        )
+        if partition_by:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
         return self.read(table)
 
     def _fitted(self, table: str, df: DataFrame) -> DataFrame:
-        """``df`` with the table's column order; raises when names or types differ."""
+        """``df`` in the table's column order; raises when names or types differ."""
         current = self.read(table).schema
         by_name = {f.name.lower(): f.name for f in df.schema.fields}
         if set(by_name) != {f.name.lower() for f in current.fields}:
@@ -73,30 +91,19 @@ class TableStore:
             raise SchemaMismatchError(f"rows {_shape(ordered.schema)} do not fit table {table} {_shape(current)}")
         return ordered
 
-    def truncate_reload(self, table: str, df: DataFrame) -> DataFrame:
-        """Empty and refill ``table``, keeping its definition.
+    def reload(self, table: str, df: DataFrame) -> DataFrame:
+        """Replace the rows of ``table``, keeping its definition.
 
         Creates the table when it does not exist. When it does, the new rows
         must have the table's column names and types, in any order;
-        otherwise :class:`SchemaMismatchError` is raised and the table keeps
-        its rows.
-        """
-        if not self.exists(table):
-            return self.replace(table, df)
-        self._fitted(table, df).write.insertInto(self.name(table), overwrite=True)
-        return self.read(table)
-
-    def publish_version(self, table: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a new version of ``table`` and switch the table to it.
-
-        The rows may be computed from the table itself: they go to a new
-        folder, and only the catalog entry changes afterwards. Earlier
-        versions stay on storage for readers that still hold them.
+        otherwise :class:`SchemaMismatchError` is raised before anything is
+        written, and the table keeps its rows.
         """
         if not self.exists(table):
             return self.replace(table, df)
-        location = f"{self.root}/{self.database or 'default'}/{table}__versions/{uuid.uuid4().hex}"
-        self._fitted(table, df).write.mode("errorifexists").parquet(location)
+        fitted = self._fitted(table, df)
+        location = self._new_version(table)
+        fitted.write.mode("errorifexists").parquet(location)
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{location}'")
-        self.spark.catalog.refreshTable(self.name(table).replace("`", ""))
+        self.spark.catalog.refreshTable(self._plain_name(table))
         return self.read(table)

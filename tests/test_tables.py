@@ -14,26 +14,26 @@ def store(spark, scratch_dir):
     return TableStore(spark, database="tables_test", root=scratch_dir)
 
 
-def test_truncate_reload_refuses_other_schema_and_keeps_rows(spark, store):
+def test_reload_refuses_other_schema_and_keeps_rows(spark, store):
     store.replace("t", spark.createDataFrame([(1, "a"), (2, "b")], "region_id long, market string"))
     with pytest.raises(SchemaMismatchError):
-        store.truncate_reload("t", spark.createDataFrame([("x", "a")], "region_id string, market string"))
+        store.reload("t", spark.createDataFrame([("x", "a")], "region_id string, market string"))
     with pytest.raises(SchemaMismatchError):
-        store.truncate_reload("t", spark.createDataFrame([(1, "a", "z")], "region_id long, market string, r string"))
+        store.reload("t", spark.createDataFrame([(1, "a", "z")], "region_id long, market string, r string"))
     assert sorted(tuple(r) for r in store.read("t").collect()) == [(1, "a"), (2, "b")]
 
 
-def test_truncate_reload_keeps_definition_and_column_order(spark, store):
+def test_reload_keeps_definition_and_column_order(spark, store):
     store.replace("t", spark.createDataFrame([(1, "a")], "region_id long, market string"))
-    got = store.truncate_reload("t", spark.createDataFrame([("c", 3)], "market string, region_id long"))
+    got = store.reload("t", spark.createDataFrame([("c", 3)], "market string, region_id long"))
     assert got.columns == ["region_id", "market"]
     assert [tuple(r) for r in got.collect()] == [(3, "c")]
 
 
-def test_publish_version_can_read_its_own_table(spark, store):
+def test_reload_can_read_its_own_table(spark, store):
     store.replace("t", spark.createDataFrame([(1,), (2,)], "k long"))
     bumped = store.read("t").selectExpr("k + 10 AS k")
-    got = store.publish_version("t", bumped)
+    got = store.reload("t", bumped)
     assert sorted(r.k for r in got.collect()) == [11, 12]
 
 
