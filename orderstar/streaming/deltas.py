@@ -13,9 +13,11 @@ keeps every key seen. For very large streams, configure the RocksDB state
 store (``spark.sql.streaming.stateStore.providerClass``) so that state
 lives on local disk rather than in executor memory.
 
-Rollups are written by ``foreachBatch`` as a complete snapshot, replacing
-the previous one; rewriting the same batch after a failure writes the same
-snapshot, so the output is exactly-once too.
+Rollups run in update mode: each batch appends the groups it changed,
+tagged with the batch id, and the current totals are the latest row of each
+group. A batch rewritten after a failure appends the same rows under the
+same batch id, so reading the latest row per group stays exactly-once, and
+no output file is ever overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import month_start, order_calendar_date
 from orderstar.functions.money import exact_sum, to_double
+from orderstar.operators.dedup import latest_row_per_key
 from orderstar.schema import DELTA_SCHEMA
 
 DEDUP_KEY = ["file_name", "line_no"]
@@ -65,22 +68,29 @@ def ingest_deltas_stream(
     return spark.read.schema(DELTA_SCHEMA).parquet(sink)
 
 
-def _snapshot_writer(sink: str):
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+def _batch_appender(sink: str):
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.withColumn("_batch", F.lit(epoch).cast("bigint")).write.mode("append").parquet(sink)
     return write
 
 
-def _rollup_stream(spark: SparkSession, rolled: DataFrame, sink: str, checkpoint: str) -> DataFrame:
+def current_totals(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
+    """The latest row of every group appended by a rollup stream."""
+    rows = spark.read.parquet(sink)
+    payload = [c for c in rows.columns if c not in keys and c != "_batch"]
+    return latest_row_per_key(rows, keys, ["_batch"], payload).select(*keys, *payload)
+
+
+def _rollup_stream(spark: SparkSession, rolled: DataFrame, keys: list[str], sink: str, checkpoint: str) -> DataFrame:
     query = (
-        rolled.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_writer(sink))
+        rolled.writeStream.outputMode("update")
+        .foreachBatch(_batch_appender(sink))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return spark.read.parquet(sink)
+    return current_totals(spark, sink, keys)
 
 
 def monthly_sales_stream(
@@ -97,7 +107,7 @@ def monthly_sales_stream(
         .agg(F.count(F.lit(1)).alias("landed_lines"), exact_sum("sales").alias("_sales"))
         .select("month", "landed_lines", to_double("_sales").alias("sales"))
     )
-    return _rollup_stream(spark, rolled, sink, checkpoint)
+    return _rollup_stream(spark, rolled, ["month"], sink, checkpoint)
 
 
 def delivery_status_by_day_stream(
@@ -109,4 +119,4 @@ def delivery_status_by_day_stream(
         F.count(F.lit(1)).alias("landed_lines"),
         F.sum("late_delivery_risk").cast("bigint").alias("late_lines"),
     )
-    return _rollup_stream(spark, rolled, sink, checkpoint)
+    return _rollup_stream(spark, rolled, ["extract_date", "delivery_status"], sink, checkpoint)
