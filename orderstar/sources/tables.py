@@ -72,7 +72,12 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
         parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        if self.exists(table):
+            kind = self.spark.catalog.getTable(self._plain_name(table)).tableType
+            if kind != "EXTERNAL":
+                raise ValueError(f"{table} is a {kind.lower()} table; the store only replaces its own external tables")
+            # Dropping an external table removes its catalog entry only; its files stay.
+            self.spark.sql(f"DROP TABLE {self.name(table)}")
         self.spark.sql(
             f"CREATE TABLE {self.name(table)} ({_column_ddl(df.schema)}) USING parquet{parts} LOCATION '{location}'"
         )

@@ -50,3 +50,11 @@ def test_refresh_twice_gives_identical_tables(spark, small_dir, scratch_dir):
     views = {r.view_name: r.row_count for r in publish_analytics_views(store, schema="analytics_test").collect()}
     assert views["sales_summary"] == spark.table("analytics_test.sales_summary").count()
     assert set(views) == {"sales_summary", "customer_analysis", "region_performance", "shipping_performance"}
+
+
+def test_replace_refuses_a_managed_table(spark, scratch_dir):
+    store = TableStore(spark, database="managed_test", root=scratch_dir)
+    spark.range(3).write.mode("overwrite").saveAsTable("managed_test.kept")
+    with pytest.raises(ValueError):
+        store.replace("kept", spark.range(1))
+    assert spark.table("managed_test.kept").count() == 3
