@@ -66,16 +66,18 @@ class TableStore:
 
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Define ``table`` anew, holding the rows of ``df``; returns the stored table."""
+        existed = self.exists(table)
+        if existed:
+            kind = self.spark.catalog.getTable(self._plain_name(table)).tableType
+            if kind != "EXTERNAL":
+                raise ValueError(f"{table} is a {kind.lower()} table; the store only replaces its own external tables")
         location = self._new_version(table)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
         parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-        if self.exists(table):
-            kind = self.spark.catalog.getTable(self._plain_name(table)).tableType
-            if kind != "EXTERNAL":
-                raise ValueError(f"{table} is a {kind.lower()} table; the store only replaces its own external tables")
+        if existed:
             # Dropping an external table removes its catalog entry only; its files stay.
             self.spark.sql(f"DROP TABLE {self.name(table)}")
         self.spark.sql(
