@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderstar.functions.dates import month_start
+from orderstar.functions.dates import month_start, order_calendar_date
 from orderstar.functions.formatting import count_label, money_label
 from orderstar.functions.money import MONEY_PRECISION, MONEY_SCALE, exact_sum, to_double
 from orderstar.functions.ordering import sort_spec
@@ -394,6 +394,49 @@ def customer_order_history(lines: DataFrame) -> DataFrame:
     )
 
 
+def shipping_mode_monthly_delay(staging: DataFrame) -> DataFrame:
+    """Per (order month, shipping mode): lines, mean excess shipping days and late share.
+
+    Lines need a shipping mode and both day counts; an unparseable order
+    date puts the line in the NULL month. Shows whether delivery delays of a
+    mode grow or shrink over time.
+    """
+    real, sched = F.col("days_for_shipping_real"), F.col("days_for_shipment_scheduled")
+    known = staging.where(F.col("shipping_mode").isNotNull() & real.isNotNull() & sched.isNotNull())
+    return (
+        known.groupBy(month_start(order_calendar_date("order_date")).alias("month"), "shipping_mode")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.avg(real.cast("bigint") - sched.cast("bigint")).alias("avg_delay_days"),
+            F.avg(F.when(real > sched, 1.0).otherwise(0.0)).alias("late_share"),
+        )
+        .orderBy(*sort_spec([("month", "asc"), ("shipping_mode", "asc")]))
+    )
+
+
+def customer_repeat_rate(lines: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Per customer segment: buying customers, those ordering in two or more months, and their share.
+
+    Each customer is first reduced to its number of distinct order months,
+    so the join to the customer dimension sees one row per customer.
+    """
+    per_customer = (
+        lines.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count_distinct(month_start("order_date")).alias("_months"))
+    )
+    return (
+        per_customer.join(dim_customer.select("customer_id", "segment"), "customer_id")
+        .groupBy("segment")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count(F.when(F.col("_months") >= 2, F.lit(1))).alias("repeat_customers"),
+        )
+        .withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers"))
+        .orderBy(*sort_spec([("segment", "asc")]))
+    )
+
+
 # Jobs over a folder of source tables ---------------------------------------------------
 
 
@@ -502,3 +545,12 @@ def run_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_customer_order_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return customer_order_history(_lines(spark, source_dir))
+
+
+def run_shipping_mode_monthly_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    return shipping_mode_monthly_delay(read_extract(spark, source_dir))
+
+
+def run_customer_repeat_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    staging = read_extract(spark, source_dir)
+    return customer_repeat_rate(fact_lines(staging), build_dim_customer(staging))

@@ -421,6 +421,22 @@ PUBLISHED_VIEW_COUNTS = " UNION ALL ".join(
 
 FACT_ROWS_BY_MONTH = f"SELECT {_month('order_date')} AS month, COUNT(*) AS rows FROM fact_orders GROUP BY 1"
 
+SHIPPING_MODE_MONTHLY_DELAY = f"""
+SELECT {_month(_date('order_date'))} AS month, shipping_mode, COUNT(*) AS lines,
+       AVG(CAST(days_for_shipping_real - days_for_shipment_scheduled AS DOUBLE)) AS avg_delay_days,
+       AVG(CASE WHEN days_for_shipping_real > days_for_shipment_scheduled THEN 1.0 ELSE 0.0 END) AS late_share
+FROM stg WHERE shipping_mode IS NOT NULL AND days_for_shipping_real IS NOT NULL
+  AND days_for_shipment_scheduled IS NOT NULL
+GROUP BY 1, 2 ORDER BY month ASC NULLS LAST, shipping_mode ASC NULLS LAST"""
+
+CUSTOMER_REPEAT_RATE = f"""
+SELECT c.segment, COUNT(*) AS customers, COUNT(*) FILTER (WHERE p.months >= 2) AS repeat_customers,
+       CAST(COUNT(*) FILTER (WHERE p.months >= 2) AS DOUBLE) / COUNT(*) AS repeat_rate
+FROM (SELECT customer_id, COUNT(DISTINCT {_month('order_date')}) AS months FROM fact_orders
+      WHERE customer_id IS NOT NULL GROUP BY customer_id) p
+JOIN dim_customer c ON p.customer_id = c.customer_id
+GROUP BY c.segment ORDER BY segment ASC NULLS LAST"""
+
 STATEMENTS: dict[str, str] = {
     "build_dim_customer": _with("SELECT * FROM dim_customer"),
     "build_dim_category": _with("SELECT * FROM dim_category"),
@@ -483,4 +499,6 @@ STATEMENTS: dict[str, str] = {
     "stream_deltas_to_staging": f"WITH {LANDED} SELECT * FROM landed",
     "stream_monthly_sales": _with(STREAM_MONTHLY_SALES, extra=LANDED),
     "stream_delivery_status_by_day": _with(STREAM_DELIVERY_STATUS_BY_DAY, extra=LANDED),
+    "shipping_mode_monthly_delay": _with(SHIPPING_MODE_MONTHLY_DELAY),
+    "customer_repeat_rate": _with(CUSTOMER_REPEAT_RATE),
 }
