@@ -26,7 +26,9 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from orderstar.operators.lookup import broadcast_if_small
 from orderstar.schema import HEADER_MAP, STAGING_COLUMNS, STAGING_NAMES
+from orderstar.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -86,8 +88,15 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
 
 def record_fields(lines: DataFrame) -> DataFrame:
-    """Record lines with their raw field values per staging column (strings, NULL when absent)."""
+    """Record lines with their raw field values per staging column (strings, NULL when absent).
+
+    The per-file layouts (one small row per file) are materialised once and
+    broadcast when their size allows, so record lines are never shuffled by
+    file and a file holding most of the lines does not land in one task.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
     layouts = file_layouts(lines).select("file_name", "utf8", *[f"pos_{n}" for n in STAGING_NAMES])
+    layouts = broadcast_if_small(layouts.checkpoint(eager=True))
     records = lines.where(F.col("line_no") > 1).join(layouts, "file_name")
     fields = split_record(decode(F.col("line"), F.col("utf8")))
     with_fields = records.select("file_name", "line_no", fields.alias("_fields"), *[f"pos_{n}" for n in STAGING_NAMES])
