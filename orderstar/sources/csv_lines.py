@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.operators.lookup import broadcast_if_small
@@ -117,13 +117,13 @@ def parse_extract_lines(lines: DataFrame) -> DataFrame:
 def load_staging(lines: DataFrame, store, table: str = "stg_supply_chain") -> DataFrame:
     """Parse all extract files and store them as the staging table, replacing it.
 
-    Rows read are counted while writing (no second pass) and logged with
-    the number of columns.
+    Rows and columns read are logged; the rows are counted on the stored
+    table, whose Parquet footers hold the counts, so the records are not
+    parsed twice.
     """
     staging = parse_extract_lines(lines)
-    seen = Observation("rows_read")
-    stored = store.replace(table, staging.observe(seen, F.count(F.lit(1)).alias("rows")))
-    log.info("read %s rows and %s columns", seen.get.get("rows"), len(staging.columns))
+    stored = store.replace(table, staging)
+    log.info("read %s rows and %s columns", stored.count(), len(stored.columns))
     return stored
 
 

@@ -39,3 +39,13 @@ def test_model_scores_all_lines_and_matches_base_rate_on_held_out(spark, data_ro
     assert abs(row.rate - base) < 0.03
     assert row.model_loss <= row.base_loss + 0.005
     assert math.isfinite(row.model_loss)
+
+
+def test_model_trains_after_staging_load_in_the_same_session(spark, small_dir, scratch_dir):
+    from orderstar.sources.csv_lines import load_staging
+    from orderstar.sources.extract import read_csv_lines
+    from orderstar.sources.tables import TableStore
+
+    load_staging(read_csv_lines(spark, small_dir), TableStore(spark, database="load_model", root=scratch_dir))
+    data = model_input(read_extract(spark, small_dir))
+    assert score_lines(train_late_delivery_model(data), data).count() == data.count()
