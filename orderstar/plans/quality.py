@@ -84,12 +84,37 @@ def _duplicate_key_checks(tables: Mapping[str, DataFrame], checks: Mapping[str,
     return reduce(DataFrame.unionByName, parts)
 
 
-def _checks(tables: Mapping[str, DataFrame], with_rules: bool = True) -> DataFrame:
-    """Counts, NULLs and rules of every table: one aggregate per table."""
+def _keyed_table_checks(df: DataFrame, table: str, key: str) -> DataFrame:
+    """Row count, key NULLs and duplicate keys of a dimension from one grouping by its key."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    totals = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("_nulls"),
+        _count_when(F.col("_n") > 1).alias("_dups"),
+    )
+    rows = [F.struct(F.lit(group).alias("check_group"), F.lit(table).alias("table_name"),
+                     F.lit(subject).alias("subject"), F.col(col).cast("bigint").alias("observed"))
+            for group, subject, col in [("row_counts", "rows", "_rows"), ("nulls", key, "_nulls"),
+                                        ("duplicates", key, "_dups")]]
+    return totals.select(F.inline(F.array(*rows)))
+
+
+def _checks(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Counts, NULLs, rules and duplicate keys of every table.
+
+    A dimension whose only NULL check is its key gets all three checks from
+    one grouping by the key; every other table from one aggregate.
+    """
     parts = []
     for name, df in tables.items():
-        rules = business_rules() if (with_rules and name == "fact_orders") else ()
+        key = KEY_CHECKS.get(name)
+        if key is not None and NULL_CHECKS.get(name) == [key]:
+            parts.append(_keyed_table_checks(df, name, key))
+            continue
+        rules = business_rules() if name == "fact_orders" else ()
         parts.append(_table_checks(df, name, NULL_CHECKS.get(name, []), rules))
+        if key is not None:
+            parts.append(_duplicate_key_checks(tables, {name: key}))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -131,10 +156,10 @@ def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Columns: check_group, table_name, subject, observed, passed. Row counts
     always pass; every other check passes when it observes 0. Each table is
-    scanned once for its counts, NULLs and rules, and once more for the
-    duplicate-key check of a dimension.
+    scanned once: the fact for its count, NULLs and rules, each dimension
+    for its count, key NULLs and duplicate keys.
     """
-    checks = _checks(tables).unionByName(_duplicate_key_checks(tables, KEY_CHECKS))
+    checks = _checks(tables)
     passed = (F.col("check_group") == "row_counts") | (F.col("observed") == 0)
     group_rank = F.create_map(*[F.lit(x) for kv in _GROUP_ORDER.items() for x in kv])[F.col("check_group")]
     table_rank = F.create_map(*[F.lit(x) for i, t in enumerate(tables) for x in (t, i)])[F.col("table_name")]
