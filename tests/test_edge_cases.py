@@ -1,4 +1,4 @@
-"""Hand-written staging rows that exercise NULL keys, ties, bad dates and the rules."""
+"""Hand-written staging rows, made up for the test, that exercise NULL keys, ties, bad dates and the rules."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
 """The late-delivery classifier scores every line and holds up on held-out orders.
 
-Only order-time features are used, so the score is judged against the
+Only order-time features are used, so the score is compared with the
 constant predictor of the training late rate: on held-out orders it must be
 calibrated to that rate and lose no more than that predictor does.
 """
