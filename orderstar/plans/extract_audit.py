@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from orderstar.functions.dates import parse_order_timestamp
 from orderstar.functions.money import exact_sum, to_double
 from orderstar.functions.ordering import sort_spec
+from orderstar.operators.lookup import broadcast_if_small
 from orderstar.schema import STAGING_COLUMNS, STAGING_NAMES
+from orderstar.session import ensure_checkpoint_dir
 from orderstar.sources.extract import read_catalog, read_extract
 from orderstar.sources.tables import TableStore
 
@@ -49,15 +51,35 @@ def row_versions(extract: DataFrame) -> DataFrame:
     return extract.groupBy(*STAGING_NAMES).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def rows_of_repeated_items(extract: DataFrame) -> DataFrame:
+    """Extract rows whose order_item_id (NULL included) is carried by two or more rows.
+
+    Only such rows can be copies of each other or conflicting versions of
+    one item. Finding their ids shuffles one id and one count per row
+    instead of whole rows; the ids are materialised, broadcast when their
+    number allows, and joined back NULL-safely, so the exact comparison of
+    all columns runs on these rows only.
+    """
+    ensure_checkpoint_dir(extract.sparkSession)
+    ids = (
+        extract.groupBy("order_item_id").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select(F.col("order_item_id").alias("_id"))
+        .checkpoint(eager=True)
+    )
+    ids = broadcast_if_small(ids)
+    return extract.join(ids, extract["order_item_id"].eqNullSafe(ids["_id"]), "left_semi")
+
+
 def exact_duplicates(extract: DataFrame) -> DataFrame:
     """Rows that occur two or more times: their order_item_id and copies."""
-    return row_versions(extract).where(F.col("copies") >= 2).select("order_item_id", "copies")
+    return row_versions(rows_of_repeated_items(extract)).where(F.col("copies") >= 2).select("order_item_id", "copies")
 
 
 def order_item_conflicts(extract: DataFrame) -> DataFrame:
     """Order item ids whose rows are not all equal: lines and distinct versions."""
     return (
-        row_versions(extract)
+        row_versions(rows_of_repeated_items(extract))
         .groupBy("order_item_id")
         .agg(F.sum("copies").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("versions"))
         .where(F.col("versions") >= 2)
