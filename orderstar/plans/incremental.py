@@ -181,12 +181,17 @@ def shipping_outcome_changes(extract: DataFrame, deltas: DataFrame) -> DataFrame
 
 
 def run_incremental_staging_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load staging from the extract, then merge all delta files into it."""
+    """Staging starts as the extract; merge all delta files into it.
+
+    The merge is computed from the extract directly and written once as the
+    new version of the staging table, with a fresh applied-version ledger;
+    later batches go through :func:`merge_into_staging`.
+    """
     store = TableStore(spark)
-    store.replace("stg_supply_chain", read_extract(spark, source_dir))
-    if store.exists("stg_supply_chain__applied"):
-        store.spark.sql(f"DROP TABLE {store.name('stg_supply_chain__applied')}")
-    return merge_into_staging(store, read_deltas(spark, source_dir))
+    merged, applied = merge_delta_batch(read_extract(spark, source_dir), None, read_deltas(spark, source_dir))
+    result = store.reload("stg_supply_chain", merged)
+    store.replace("stg_supply_chain__applied", applied)
+    return result
 
 
 def run_incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
