@@ -42,3 +42,8 @@ def test_dimension_dedup_aggregates_before_the_shuffle(spark, small_dir):
 def test_no_python_evaluation_in_reports(spark, small_dir, job):
     plan = plan_text(job(spark, small_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_top_products_per_category_limits_groups_before_the_shuffle(spark, small_dir):
+    plan = plan_text(analytics.run_top_products_per_category(spark, small_dir))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
