@@ -15,7 +15,20 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import order_calendar_date
 from orderstar.operators.dedup import latest_row_per_key
-from orderstar.plans.warehouse import build_dim_customer, build_fact_orders, store_star_dimensions
+from orderstar.plans.warehouse import (
+    build_dim_category,
+    build_dim_customer,
+    build_dim_date,
+    build_dim_product,
+    build_fact_orders,
+    number_region_pairs,
+    number_shipping_pairs,
+    region_pairs,
+    run_concurrently,
+    shipping_pairs,
+    store_star_dimensions,
+)
+from orderstar.session import ensure_checkpoint_dir
 from orderstar.schema import STAGING_NAMES
 from orderstar.sources.extract import read_deltas, read_extract
 from orderstar.sources.tables import TableStore
@@ -51,6 +64,12 @@ def merge_delta_batch(
     so batches may arrive in any order, or again, with the same result.
     Returns the merged staging rows and the updated ``applied``.
     """
+    newer, applied_new = newer_delta_rows(applied, deltas)
+    return _replace_items(staging, newer), applied_new
+
+
+def newer_delta_rows(applied: DataFrame | None, deltas: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The latest delta row of each item that is newer than its applied version, and the new ledger."""
     latest = latest_delta_rows(deltas, "order_item_id", RECENCY + STAGING_NAMES)
     if applied is None:
         newer = latest
@@ -60,11 +79,14 @@ def merge_delta_batch(
         candidates = latest.join(previous, "order_item_id", "left")
         newer = candidates.where(F.col("_prev").isNull() | (F.struct(*RECENCY) > F.col("_prev"))).drop("_prev")
         applied_rest = applied.join(newer.select("order_item_id"), "order_item_id", "left_anti")
-    kept = staging.join(newer.select("order_item_id"), "order_item_id", "left_anti").select(*STAGING_NAMES)
-    merged = kept.unionByName(newer.select(*STAGING_NAMES))
     versions = newer.select("order_item_id", *RECENCY)
     applied_new = versions if applied_rest is None else applied_rest.select(*versions.columns).unionByName(versions)
-    return merged, applied_new
+    return newer, applied_new
+
+
+def _replace_items(staging: DataFrame, newer: DataFrame) -> DataFrame:
+    kept = staging.join(newer.select("order_item_id"), "order_item_id", "left_anti").select(*STAGING_NAMES)
+    return kept.unionByName(newer.select(*STAGING_NAMES))
 
 
 def merge_into_staging(store: TableStore, deltas: DataFrame, table: str = "stg_supply_chain") -> DataFrame:
@@ -85,6 +107,99 @@ def merge_into_staging(store: TableStore, deltas: DataFrame, table: str = "stg_s
     return result
 
 
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]], how: str) -> DataFrame:
+    """Join where NULL key values match each other, as dimension keys do."""
+    renamed = right.select(*[F.col(r).alias(f"_k{i}") for i, (_, r) in enumerate(keys)]).distinct()
+    cond = None
+    for i, (lcol, _) in enumerate(keys):
+        term = left[lcol].eqNullSafe(renamed[f"_k{i}"])
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how)
+
+
+def update_star_dimensions(store: TableStore, merged: DataFrame, changed: DataFrame) -> dict[str, DataFrame]:
+    """Bring the stored dimensions up to date with ``merged`` staging, touching only changed keys.
+
+    ``changed`` holds the staging rows a batch removed and added. A key's
+    dimension row depends only on that key's lines, so rows of keys absent
+    from ``changed`` are kept and only the others are rebuilt from their
+    merged lines (a key whose lines are all gone loses its row). The small
+    shipping and region pair sets are renumbered after the update, so ids
+    equal those of a full rebuild. Dimensions not yet stored are built whole.
+    """
+    def natural(name, build, dim_key, line_key):
+        def step():
+            if not store.exists(name):
+                return store.reload(name, build(merged))
+            keys = changed.select(line_key.alias("_key"))
+            kept = _null_safe_join(store.read(name), keys, [(dim_key, "_key")], "left_anti")
+            lines = _null_safe_join(merged.withColumn("_key", line_key), keys, [("_key", "_key")], "left_semi")
+            fresh = build(lines.drop("_key"))
+            return store.reload(name, kept.unionByName(fresh.select(*kept.columns)))
+        return step
+
+    def numbered(name, pairs_of, number, id_col, dim_keys, line_keys):
+        def step():
+            if not store.exists(name):
+                return store.reload(name, number(pairs_of(merged)))
+            keys = changed.select(*[c.alias(f"_p{i}") for i, c in enumerate(line_keys)])
+            pair_keys = [(d, f"_p{i}") for i, d in enumerate(dim_keys)]
+            kept = _null_safe_join(store.read(name).drop(id_col), keys, pair_keys, "left_anti")
+            with_keys = merged.select("*", *[c.alias(f"_p{i}") for i, c in enumerate(line_keys)])
+            lines = _null_safe_join(with_keys, keys, [(f"_p{i}", f"_p{i}") for i in range(len(line_keys))], "left_semi")
+            fresh = pairs_of(lines.drop(*[f"_p{i}" for i in range(len(line_keys))]))
+            return store.reload(name, number(kept.unionByName(fresh.select(*kept.columns))))
+        return step
+
+    def dates():
+        if not store.exists("dim_date"):
+            return store.reload("dim_date", build_dim_date(merged))
+        day = order_calendar_date("order_date")
+        keys = changed.select(day.alias("_key")).where(F.col("_key").isNotNull())
+        kept = store.read("dim_date").join(keys.distinct(), F.col("full_date") == F.col("_key"), "left_anti")
+        lines = merged.withColumn("_key", day).join(keys.distinct(), "_key", "left_semi").drop("_key")
+        return store.reload("dim_date", kept.unionByName(build_dim_date(lines)))
+
+    steps = {
+        "dim_customer": natural("dim_customer", build_dim_customer, "customer_id", F.col("customer_id")),
+        "dim_product": natural("dim_product", build_dim_product, "product_id", F.col("product_card_id")),
+        "dim_category": natural("dim_category", build_dim_category, "category_id", F.col("category_id")),
+        "dim_shipping": numbered("dim_shipping", shipping_pairs, number_shipping_pairs, "shipping_id",
+                                 ["shipping_mode", "delivery_status"],
+                                 [F.col("shipping_mode"), F.col("delivery_status")]),
+        "dim_region": numbered("dim_region", region_pairs, number_region_pairs, "region_id",
+                               ["market", "region"], [F.col("market"), F.col("order_region")]),
+        "dim_date": dates,
+    }
+    return run_concurrently(steps)
+
+
+def apply_delta_batch(store: TableStore, deltas: DataFrame, table: str = "stg_supply_chain") -> DataFrame:
+    """Apply one batch of delta files to the stored star; returns the new fact table.
+
+    The batch's newer rows and the staging rows they replace are
+    materialised first. Dimensions are updated for the touched keys only and
+    the fact is rebuilt map-only from the merged rows; staging and its
+    applied-version ledger are switched last. A stop at any point leaves the
+    ledger unchanged, so a rerun recomputes the same batch and ends with the
+    same tables; a batch already applied changes nothing.
+    """
+    ensure_checkpoint_dir(store.spark)
+    ledger = f"{table}__applied"
+    applied = store.read(ledger) if store.exists(ledger) else None
+    staging = store.read(table)
+    newer, applied_new = newer_delta_rows(applied, deltas)
+    newer = newer.checkpoint(eager=True)
+    removed = staging.join(newer.select("order_item_id"), "order_item_id", "left_semi").select(*STAGING_NAMES)
+    changed = removed.unionByName(newer.select(*STAGING_NAMES)).checkpoint(eager=True)
+    merged = _replace_items(staging, newer)
+    dims = update_star_dimensions(store, merged, changed)
+    fact = store.reload("fact_orders", build_fact_orders(merged, dims["dim_shipping"], dims["dim_region"]))
+    store.reload(table, merged)
+    store.reload(ledger, applied_new)
+    return fact
+
+
 def upsert_customers(dim_customer: DataFrame, deltas: DataFrame) -> DataFrame:
     """Customers seen in the deltas take the attributes of their latest delta row.
 
@@ -195,12 +310,17 @@ def run_incremental_staging_merge(spark: SparkSession, source_dir: str) -> DataF
 
 
 def run_incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the deltas, update the six dimensions from merged staging, replace the fact."""
+    """Build the star from the extract, then apply all delta files as one batch.
+
+    The dimensions are updated only for keys the deltas touch; the fact
+    equals a full rebuild over merged staging, ids included.
+    """
     store = TableStore(spark)
-    merged = run_incremental_staging_merge(spark, source_dir)
-    dims = store_star_dimensions(store, merged)
-    fact = build_fact_orders(merged, dims["dim_shipping"], dims["dim_region"])
-    return store.reload("fact_orders", fact)
+    staging = store.replace("stg_supply_chain", read_extract(spark, source_dir))
+    if store.exists("stg_supply_chain__applied"):
+        store.spark.sql(f"DROP TABLE {store.name('stg_supply_chain__applied')}")
+    store_star_dimensions(store, staging)
+    return apply_delta_batch(store, read_deltas(spark, source_dir))
 
 
 def run_customer_dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -90,18 +90,33 @@ def build_dim_shipping(staging: DataFrame) -> DataFrame:
     whose days sort first, NULLs last), not averages. ``shipping_id``
     numbers the pairs 1..N by (mode, status) ascending, NULLs last.
     """
+    return number_shipping_pairs(shipping_pairs(staging))
+
+
+def shipping_pairs(staging: DataFrame) -> DataFrame:
+    """(shipping_mode, delivery_status) pairs with their sample days, without ids."""
     projected = staging.select(
         "shipping_mode", "delivery_status",
         F.col("days_for_shipment_scheduled").alias("scheduled_days"),
         F.col("days_for_shipping_real").alias("actual_days"),
     )
-    pairs = first_row_per_key(projected, ["shipping_mode", "delivery_status"], ["scheduled_days", "actual_days"])
+    return first_row_per_key(projected, ["shipping_mode", "delivery_status"], ["scheduled_days", "actual_days"])
+
+
+def number_shipping_pairs(pairs: DataFrame) -> DataFrame:
     return dense_ids(pairs, ["shipping_mode", "delivery_status"], "shipping_id")
 
 
 def build_dim_region(staging: DataFrame) -> DataFrame:
     """One row per (market, region) pair, NULL parts included; ``region_id`` 1..N by the pair."""
-    pairs = staging.select("market", F.col("order_region").alias("region")).distinct()
+    return number_region_pairs(region_pairs(staging))
+
+
+def region_pairs(staging: DataFrame) -> DataFrame:
+    return staging.select("market", F.col("order_region").alias("region")).distinct()
+
+
+def number_region_pairs(pairs: DataFrame) -> DataFrame:
     return dense_ids(pairs, ["market", "region"], "region_id")
 
 
@@ -271,6 +286,11 @@ def store_star_dimensions(store: TableStore, staging: DataFrame, parallel: bool
         "dim_region": lambda: store.reload("dim_region", build_dim_region(staging)),
         "dim_date": lambda: store.replace("dim_date", build_dim_date(staging)),
     }
+    return run_concurrently(steps, parallel)
+
+
+def run_concurrently(steps, parallel: bool = True) -> dict[str, DataFrame]:
+    """Run independent table-writing steps, submitting their Spark jobs together."""
     if not parallel:
         return {name: step() for name, step in steps.items()}
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:

@@ -43,3 +43,23 @@ def test_upsert_replaces_only_delta_customers(spark, small_dir):
             assert updated[r.customer_id] == r
     assert delta_ids <= set(updated)
     assert len(updated) == len({*delta_ids, *(r.customer_id for r in dim.collect())})
+
+
+def test_delta_batches_update_the_star_like_a_full_rebuild(spark, odd_dir, scratch_dir):
+    from orderstar.plans.incremental import apply_delta_batch
+    from orderstar.plans.refresh import refresh_warehouse
+    from orderstar.plans.warehouse import build_star
+
+    staging, deltas = read_extract(spark, odd_dir), read_deltas(spark, odd_dir)
+    store = TableStore(spark, database="batch_test", root=scratch_dir)
+    refresh_warehouse(staging, store)
+    late = deltas.where(F.col("extract_date") >= "2025-05-15")
+    early = deltas.where(F.col("extract_date") < "2025-05-15")
+    apply_delta_batch(store, late)
+    apply_delta_batch(store, early)
+    apply_delta_batch(store, early)
+    full = build_star(merge_deltas(staging, deltas)).tables()
+    for name in ["dim_customer", "dim_product", "dim_category", "dim_shipping", "dim_region", "dim_date",
+                 "fact_orders"]:
+        stored = store.read(name)
+        assert_same_rows(_rows(stored), _rows(full[name].select(*stored.columns)))
