@@ -167,9 +167,21 @@ def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         "check_group", "table_name", "subject", "observed", passed.alias("passed"))
 
 
-def failed_checks(report: DataFrame) -> DataFrame:
-    """Rows of a report that did not pass, for callers that want to raise."""
-    return report.where(~F.col("passed"))
+class QualityCheckError(RuntimeError):
+    """Raised on request when a quality report holds failed checks."""
+
+
+def raise_on_failures(report: DataFrame) -> DataFrame:
+    """Raise :class:`QualityCheckError` listing the failed checks; return the report otherwise.
+
+    Reports only report by default; callers opt in to failing the job. The
+    report has one row per check, so collecting its failed rows is bounded.
+    """
+    failed = report.where(~F.col("passed")).collect()
+    if failed:
+        lines = [f"{r.check_group} {r.table_name}.{r.subject} = {r.observed}" for r in failed]
+        raise QualityCheckError("failed checks: " + "; ".join(lines))
+    return report
 
 
 # Jobs over a folder of source tables ---------------------------------------------------

@@ -109,3 +109,10 @@ def test_caller_dimension_with_missing_product_gives_null_product_id(spark, star
     products = spark.createDataFrame([(2,)], "product_id long")
     fact = W.build_fact_orders(star.staging, star.dim_shipping, star.dim_region, products)
     assert {r.product_id for r in fact.collect()} == {None}
+
+
+def test_failing_checks_raise_only_on_request(star):
+    report = Q.quality_report(star.tables())
+    assert report.count() == 29
+    with pytest.raises(Q.QualityCheckError, match="negative_sales"):
+        Q.raise_on_failures(report)
