@@ -75,3 +75,37 @@ def test_revenue_agrees_across_reports(spark, odd_dir):
     assert math.isclose(customers + no_customer, total, rel_tol=1e-9)
     assert math.isclose(history, customers, rel_tol=1e-9)
     assert math.isclose(orders + no_order, total, rel_tol=1e-9)
+
+
+fields = st.lists(st.text(alphabet=['a', 'b', ' ', ',', '"', 'é', '1'], max_size=6), min_size=1, max_size=6)
+
+
+@SETTINGS
+@given(records=st.lists(fields, min_size=1, max_size=12))
+def test_csv_field_splitting_matches_csv_module(spark, records):
+    import csv
+    import io
+
+    from pyspark.sql import functions as F
+
+    from orderstar.sources.csv_lines import split_record
+
+    texts = []
+    for rec in records:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(rec)
+        texts.append(buf.getvalue())
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: list(r.f) for r in df.select("i", split_record(F.col("t")).alias("f")).collect()}
+    for i, t in enumerate(texts):
+        expected = [v if v != "" else None for v in next(csv.reader([t]))] if t else [None]
+        assert got[i] == expected, t
+
+
+def test_file_without_final_line_break(spark, scratch_dir):
+    from orderstar.sources.csv_files import read_file_lines
+
+    with open(f"{scratch_dir}/x.csv", "wb") as fh:
+        fh.write(b"Type,Sales\r\nDEBIT,1.5\r\nCASH,2")
+    got = sorted((r.line_no, bytes(r.line)) for r in read_file_lines(spark, scratch_dir).collect())
+    assert got == [(1, b"Type,Sales"), (2, b"DEBIT,1.5"), (3, b"CASH,2")]
