@@ -1,9 +1,11 @@
 """Approximate reports: cheap distinct counts and quantiles at scale.
 
 Exact distinct counts shuffle every distinct value; these reports keep a
-fixed-size sketch per group instead (HyperLogLog++ for distinct counts,
-Greenwald-Khanna summaries for quantiles), merged map-side before the
-shuffle, so their cost does not grow with the number of distinct values.
+fixed-size sketch per group instead (Apache DataSketches HLL sketches for
+distinct counts, Greenwald-Khanna summaries for quantiles), merged map-side
+before the shuffle, so their cost does not grow with the number of distinct
+values. The HLL sketches are compact binaries that can also be stored and
+merged later (``hll_union_agg``), e.g. to roll daily sketches up to months.
 """
 
 from __future__ import annotations
@@ -16,27 +18,32 @@ from orderstar.functions.ordering import sort_spec
 from orderstar.plans.warehouse import fact_lines
 from orderstar.sources.extract import read_extract
 
-# Relative standard deviation of the distinct-count sketches. A 5% bound is
-# five standard deviations at this setting.
-DISTINCT_RSD = 0.01
+# Log2 of the number of HLL buckets. 2^14 buckets give a relative standard
+# error of about 0.8%, so a 5% bound is more than six standard errors.
+HLL_LG_K = 14
 # Accuracy of the quantile summaries: rank error at most 1/QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_monthly_distinct_orders(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _estimate(c: str, lg_k: int) -> F.Column:
+    """Estimated number of distinct non-NULL values of ``c``; 0 when there are none."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_monthly_distinct_orders(lines: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct orders per order month (NULL month included)."""
     return (
         lines.groupBy(month_start("order_date").alias("month"))
-        .agg(F.approx_count_distinct("order_id", rsd).cast("double").alias("est_orders"))
+        .agg(_estimate("order_id", lg_k).alias("est_orders"))
         .orderBy(*sort_spec([("month", "asc")]))
     )
 
 
-def approx_distinct_customers_by_market(extract: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_customers_by_market(extract: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct buying customers per market (NULL market a group)."""
     return (
         extract.groupBy("market")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers"))
+        .agg(_estimate("customer_id", lg_k).alias("est_customers"))
         .orderBy(*sort_spec([("market", "asc")]))
     )
 

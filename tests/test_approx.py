@@ -45,3 +45,14 @@ def test_quantiles_within_rank_error(spark, odd_dir):
             assert v in values
             assert sum(x < v for x in values) <= (p + 0.01) * n
             assert sum(x <= v for x in values) >= (p - 0.01) * n
+
+
+def test_group_without_ids_estimates_zero(spark):
+    import datetime as dt
+
+    lines = spark.createDataFrame([(None, dt.date(2024, 1, 5)), (1, None), (None, None)],
+                                  "order_id long, order_date date")
+    extract = spark.createDataFrame([("A", None), ("A", None), ("B", 7)], "market string, customer_id long")
+    months = {r.month: r.est_orders for r in approx_monthly_distinct_orders(lines).collect()}
+    markets = {r.market: r.est_customers for r in approx_distinct_customers_by_market(extract).collect()}
+    assert months == {dt.date(2024, 1, 1): 0.0, None: 1.0} and markets == {"A": 0.0, "B": 1.0}
