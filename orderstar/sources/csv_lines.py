@@ -114,6 +114,11 @@ def parse_extract_lines(lines: DataFrame) -> DataFrame:
     return raw.select(*typed)
 
 
+def ingest_shape(df: DataFrame) -> DataFrame:
+    """One row: the number of rows and of columns of ``df``."""
+    return df.agg(F.count(F.lit(1)).alias("rows")).select("rows", F.lit(len(df.columns)).alias("columns"))
+
+
 def load_staging(lines: DataFrame, store, table: str = "stg_supply_chain") -> DataFrame:
     """Parse all extract files and store them as the staging table, replacing it.
 
@@ -121,9 +126,9 @@ def load_staging(lines: DataFrame, store, table: str = "stg_supply_chain") -> Da
     table, whose Parquet footers hold the counts, so the records are not
     parsed twice.
     """
-    staging = parse_extract_lines(lines)
-    stored = store.replace(table, staging)
-    log.info("read %s rows and %s columns", stored.count(), len(stored.columns))
+    stored = store.replace(table, parse_extract_lines(lines))
+    shape = ingest_shape(stored).first()
+    log.info("read %s rows and %s columns", shape["rows"], shape["columns"])
     return stored
 
 

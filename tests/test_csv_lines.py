@@ -189,3 +189,11 @@ def test_files_on_storage_read_like_their_lines(spark, made_up, scratch_dir):
     assert sorted(back) == sorted((n, no, bytes(line)) for n, no, line in rows)
     actual = [tuple(r) for r in read_extract_files(spark, scratch_dir).collect()]
     assert_same_rows(actual, brute_force_staging(rows))
+
+
+def test_ingest_shape_counts_rows_and_columns(made_up):
+    from orderstar.sources.csv_lines import ingest_shape
+
+    _, df = made_up
+    row = ingest_shape(parse_extract_lines(df)).first()
+    assert (row.rows, row.columns) == (4, 53)
