@@ -138,41 +138,45 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def inferred_types(lines: DataFrame) -> DataFrame:
-    """The type each staging column supports over all records, from one aggregate.
+    """The type each staging column supports over all records.
 
     'int' when every non-empty value is an integer within 32-bit range;
     'bigint' when all are integers and some lie outside it; 'double' when
     all are decimal numbers or NaN, not all integers; 'string' otherwise or
     when the column has no non-empty value. Blanks around a number make it
     text.
+
+    Each record is turned into one (column, value) cell per staging column
+    inside its task, and the cells are counted per column with partial
+    aggregation, so only 53 small groups are shuffled.
     """
     raw = record_fields(lines)
-    aggs = []
-    for i, name in enumerate(STAGING_NAMES):
-        v = F.col(name)
-        is_int = v.rlike(INTEGER_TEXT)
-        is_num = is_int | v.rlike(DECIMAL_TEXT) | (v == F.lit("NaN"))
-        aggs += [
-            F.count(v).alias(f"_v{i}"),
-            F.count(F.when(~is_int, F.lit(1))).alias(f"_ni{i}"),
-            F.count(F.when(is_int & v.try_cast("int").isNull(), F.lit(1))).alias(f"_wide{i}"),
-            F.count(F.when(~is_num, F.lit(1))).alias(f"_nn{i}"),
-        ]
-    totals = raw.agg(*aggs)
-    rows = []
-    for i, name in enumerate(STAGING_NAMES):
-        dtype = (
-            F.when(F.col(f"_v{i}") == 0, F.lit("string"))
-            .when((F.col(f"_ni{i}") == 0) & (F.col(f"_wide{i}") == 0), F.lit("int"))
-            .when(F.col(f"_ni{i}") == 0, F.lit("bigint"))
-            .when(F.col(f"_nn{i}") == 0, F.lit("double"))
-            .otherwise(F.lit("string"))
-        )
-        rows.append(F.struct(
-            F.lit(i + 1).alias("position"), F.lit(name).alias("column_name"),
-            dtype.alias("data_type"), F.lit(True).alias("nullable"),
-        ))
-    return totals.select(F.inline(F.array(*rows))).orderBy("position")
+    cells = raw.select(F.inline(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.col(name).alias("v")) for i, name in enumerate(STAGING_NAMES)
+    ])))
+    v = F.col("v")
+    is_int = v.rlike(INTEGER_TEXT)
+    is_num = is_int | v.rlike(DECIMAL_TEXT) | (v == F.lit("NaN"))
+    counts = cells.groupBy("position").agg(
+        F.count(v).alias("_v"),
+        F.count(F.when(~is_int, F.lit(1))).alias("_ni"),
+        F.count(F.when(is_int & v.try_cast("int").isNull(), F.lit(1))).alias("_wide"),
+        F.count(F.when(~is_num, F.lit(1))).alias("_nn"),
+    )
+    columns = lines.sparkSession.createDataFrame(
+        [(i + 1, name) for i, name in enumerate(STAGING_NAMES)], "position int, column_name string")
+    dtype = (
+        F.when(F.coalesce(F.col("_v"), F.lit(0)) == 0, F.lit("string"))
+        .when((F.col("_ni") == 0) & (F.col("_wide") == 0), F.lit("int"))
+        .when(F.col("_ni") == 0, F.lit("bigint"))
+        .when(F.col("_nn") == 0, F.lit("double"))
+        .otherwise(F.lit("string"))
+    )
+    return (
+        F.broadcast(columns).join(counts, "position", "left")
+        .select("position", "column_name", dtype.alias("data_type"), F.lit(True).alias("nullable"))
+        .orderBy("position")
+    )
 
 
 def header_audit(lines: DataFrame) -> DataFrame:
