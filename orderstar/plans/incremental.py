@@ -5,7 +5,9 @@ new lines. For each order item the latest landed version wins: greatest
 ``extract_date``, then ``loaded_at``, then ``file_name``, then ``line_no``.
 Rows equal in (file_name, line_no) are repeated landings of one line.
 Merging is idempotent: applying the same deltas again, in another order or
-split into batches, gives the same table.
+split into batches, gives the same table. ``apply_delta_batch`` carries a
+batch through the whole stored star, updating dimensions only for the keys
+the batch touches.
 """
 
 from __future__ import annotations
