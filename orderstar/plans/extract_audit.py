@@ -17,7 +17,7 @@ from orderstar.functions.money import exact_sum, to_double
 from orderstar.functions.ordering import sort_spec
 from orderstar.operators.lookup import broadcast_if_small
 from orderstar.schema import STAGING_COLUMNS, STAGING_NAMES
-from orderstar.session import ensure_checkpoint_dir
+from orderstar.session import ensure_checkpoint_dir, staging_buckets
 from orderstar.sources.extract import read_catalog, read_extract
 from orderstar.sources.tables import TableStore
 
@@ -205,7 +205,8 @@ def split_valid_lines(
     Returns the quarantine table's order_item_id and reasons.
     """
     flagged = with_reasons(extract)
-    store.replace(valid_table, flagged.where(F.size("reasons") == 0).drop("reasons"))
+    store.replace(valid_table, flagged.where(F.size("reasons") == 0).drop("reasons"),
+                  bucket_by=staging_buckets(store.spark))
     quarantined = store.replace(quarantine_table, flagged.where(F.size("reasons") > 0))
     return quarantined.select("order_item_id", "reasons")
 

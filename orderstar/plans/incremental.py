@@ -30,7 +30,7 @@ from orderstar.plans.warehouse import (
     shipping_pairs,
     store_star_dimensions,
 )
-from orderstar.session import ensure_checkpoint_dir
+from orderstar.session import ensure_checkpoint_dir, staging_buckets
 from orderstar.schema import STAGING_NAMES
 from orderstar.sources.extract import read_deltas, read_extract
 from orderstar.sources.tables import TableStore
@@ -306,7 +306,7 @@ def run_incremental_staging_merge(spark: SparkSession, source_dir: str) -> DataF
     """
     store = TableStore(spark)
     merged, applied = merge_delta_batch(read_extract(spark, source_dir), None, read_deltas(spark, source_dir))
-    result = store.reload("stg_supply_chain", merged)
+    result = store.reload("stg_supply_chain", merged, bucket_by=staging_buckets(spark))
     store.replace("stg_supply_chain__applied", applied)
     return result
 
@@ -318,7 +318,7 @@ def run_incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFr
     equals a full rebuild over merged staging, ids included.
     """
     store = TableStore(spark)
-    staging = store.replace("stg_supply_chain", read_extract(spark, source_dir))
+    staging = store.replace("stg_supply_chain", read_extract(spark, source_dir), bucket_by=staging_buckets(spark))
     if store.exists("stg_supply_chain__applied"):
         store.spark.sql(f"DROP TABLE {store.name('stg_supply_chain__applied')}")
     store_star_dimensions(store, staging)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from orderstar.operators.lookup import broadcast_if_small
 from orderstar.schema import HEADER_MAP, STAGING_COLUMNS, STAGING_NAMES
-from orderstar.session import ensure_checkpoint_dir
+from orderstar.session import ensure_checkpoint_dir, staging_buckets
 
 log = logging.getLogger(__name__)
 
@@ -126,7 +126,7 @@ def load_staging(lines: DataFrame, store, table: str = "stg_supply_chain") -> Da
     table, whose Parquet footers hold the counts, so the records are not
     parsed twice.
     """
-    stored = store.replace(table, parse_extract_lines(lines))
+    stored = store.replace(table, parse_extract_lines(lines), bucket_by=staging_buckets(lines.sparkSession))
     shape = ingest_shape(stored).first()
     log.info("read %s rows and %s columns", shape["rows"], shape["columns"])
     return stored
