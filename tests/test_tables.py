@@ -58,3 +58,12 @@ def test_replace_refuses_a_managed_table(spark, scratch_dir):
     with pytest.raises(ValueError):
         store.replace("kept", spark.range(1))
     assert spark.table("managed_test.kept").count() == 3
+
+
+def test_refresh_can_fail_on_checks_after_storing_the_report(spark, small_dir, scratch_dir):
+    from orderstar.plans.quality import QualityCheckError
+
+    store = TableStore(spark, database="fail_test", root=scratch_dir)
+    with pytest.raises(QualityCheckError):
+        refresh_warehouse(read_extract(spark, small_dir), store, fail_on_checks=True)
+    assert store.read("quality_report").count() == 29
