@@ -100,6 +100,7 @@ class TableStore:
         if bucket_by:
             scratch = self._write_bucketed(df, location, bucket_by)
             if existed:
+                # Dropping an external table removes its catalog entry only; its files stay.
                 self.spark.sql(f"DROP TABLE {self.name(table)}")
             self.spark.sql(f"ALTER TABLE {scratch} RENAME TO {self._plain_name(table)}")
             return self.read(table)
@@ -133,10 +134,11 @@ class TableStore:
         """Replace the rows of ``table``, keeping its definition.
 
         Creates the table when it does not exist, bucketed by ``bucket_by``
-        when given. A bucketed table keeps its bucket layout. When it does, the new rows
-        must have the table's column names and types, in any order;
-        otherwise :class:`SchemaMismatchError` is raised before anything is
-        written, and the table keeps its rows.
+        when given. When it exists, the new rows must have the table's
+        column names and types, in any order; otherwise
+        :class:`SchemaMismatchError` is raised before anything is written,
+        and the table keeps its rows. A bucketed table keeps its bucket
+        layout.
         """
         if not self.exists(table):
             return self.replace(table, df, bucket_by=bucket_by)
