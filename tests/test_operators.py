@@ -61,3 +61,18 @@ def test_exact_sum_does_not_drift_and_skips_nan(spark):
     assert row.exact == 1.0
     empty = spark.createDataFrame([(None,), (float("nan"),)], "x double").agg(to_double(exact_sum("x"))).first()[0]
     assert empty is None
+
+
+def test_lookup_beyond_the_broadcast_limit_joins_by_shuffle(spark):
+    fact = spark.createDataFrame([("A", "x"), ("B", "y"), (None, "x")], "m string, s string")
+    dim = spark.createDataFrame([(1, "A", "x"), (2, "B", "y")], "id long, m string, s string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = lookup_left(fact, dim, [("m", "m"), ("s", "s")], ["id"], max_rows=1)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        rows = sorted((r.m or "", r.id or 0) for r in joined.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" not in plan
+    assert rows == [("", 0), ("A", 1), ("B", 2)]
