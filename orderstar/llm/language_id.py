@@ -9,6 +9,7 @@ a passage, while longer foreign passages get their own label.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderstar.llm.chains import viterbi
+from orderstar.llm.storage import sent
 from orderstar.llm.words import Words, column_words
 
 UNKNOWN = "und"
@@ -142,14 +144,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     get ``und``, score 0 and no spans. Existing columns of these names are
     replaced.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    shared = sent(docs, model)
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "spans")]
     docs = docs.select(*kept)
     span = pa.struct([("lang", pa.string()), ("first_word", pa.int32()), ("n_words", pa.int32())])
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages = shared.value
+        languages = pickle.loads(shared.value)
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
             found = [row for group in _groups(texts, languages) for row in _labelled(*group, languages)]

@@ -1,9 +1,10 @@
-"""Intermediate tables in the session's shared checkpoint folder."""
+"""Intermediate tables in the session's shared checkpoint folder, and models sent to executors."""
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 
 from orderstar.session import ensure_checkpoint_dir
@@ -19,3 +20,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def sent(df: DataFrame, model: object) -> Broadcast:
+    """``model`` as bytes for ``pickle.loads`` on the executors, which need not have this package."""
+    return df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))

@@ -77,16 +77,22 @@ def best_in_block(
     most = turned_queries[:, :head] @ turned[:, :head].T + np.outer(query_rest, rest)
     slack = 1 + 1e-9 * np.outer(query_lengths[live], lengths)
     near = (most + slack >= required[live, None]) & (query_ids[live, None] != ids)
-    place, other = np.nonzero(near)
-    place = live[place]
+    row, other = np.nonzero(near)
+    place = live[row]
     scores = np.empty(len(place), np.int64)
-    for begin in range(0, len(place), 1 << 16):
-        part = slice(begin, begin + (1 << 16))
-        scores[part] = np.einsum("ij,ij->i", queries[place[part]], block[other[part]])
+    if len(place) * 16 > near.size and (query_lengths.max() + 1) * (lengths.max() + 1) < 2**52:
+        # Most pairs are left: one product of matrices is cheaper. Whole numbers below 2**53 are exact in doubles.
+        scores = (queries[live].astype(float) @ block.T.astype(float))[row, other].astype(np.int64)
+    else:
+        for begin in range(0, len(place), 1 << 16):
+            part = slice(begin, begin + (1 << 16))
+            scores[part] = np.einsum("ij,ij->i", queries[place[part]], block[other[part]])
+    reached = scores >= required[place]
+    place, other, scores = place[reached], other[reached], scores[reached]
     order = np.lexsort((ids[other], -scores, place))
     place, other, scores = place[order], other[order], scores[order]
     rank = np.arange(len(place)) - np.searchsorted(place, place)
-    kept = (rank < k) & (scores >= required[place])
+    kept = rank < k
     return place[kept], ids[other[kept]], scores[kept]
 
 

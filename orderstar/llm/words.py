@@ -19,6 +19,8 @@ _GENERATOR = np.random.Generator(np.random.PCG64(20240611))
 BYTE_CODES = _GENERATOR.integers(0, 2**64, 256, dtype=np.uint64)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 IS_SPACE = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
+#: Everything but letters and digits; all bytes of non-ASCII characters count as letters.
+IS_MARK = ~np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -65,8 +67,11 @@ class Words:
         return mix(np.add.reduceat(codes, first) + sizes.astype(np.uint64))
 
 
-def column_words(texts: pa.Array) -> Iterator[Words]:
-    """The words of a string column, in groups of rows; NULL counts as an empty text."""
+def column_words(texts: pa.Array, between: np.ndarray = IS_SPACE) -> Iterator[Words]:
+    """The words of a string column, in groups of rows; NULL counts as an empty text.
+
+    ``between`` tells for each byte value whether it separates words.
+    """
     texts = texts.cast(pa.large_string())
     if texts.null_count:
         texts = texts.fill_null("")
@@ -80,12 +85,12 @@ def column_words(texts: pa.Array) -> Iterator[Words]:
         end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + GROUP_BYTES, side="right")) - 1)
         edges = offsets[begin : end + 1] - offsets[begin]
         data = whole[offsets[begin] : offsets[end]]
-        yield _split(slice(begin, end), data, edges)
+        yield _split(slice(begin, end), data, edges, between)
         begin = end
 
 
-def _split(rows: slice, data: np.ndarray, edges: np.ndarray) -> Words:
-    filled = ~IS_SPACE[data]
+def _split(rows: slice, data: np.ndarray, edges: np.ndarray, between: np.ndarray) -> Words:
+    filled = ~between[data]
     opens = filled.copy()
     opens[1:] &= ~filled[:-1]
     closes = filled.copy()
