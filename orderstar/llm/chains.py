@@ -66,3 +66,38 @@ def marginals(scores: np.ndarray, offsets: np.ndarray, moves: np.ndarray) -> tup
         behind[at - 1] = there / there.sum(1, keepdims=True)
     shares = ahead * behind
     return shares / shares.sum(1, keepdims=True), counts
+
+
+def learn_field(
+    cells: np.ndarray, first: np.ndarray, labels: np.ndarray, offsets: np.ndarray, size: int, steps: int = 60, decay: float = 0.1
+) -> tuple[np.ndarray, float, np.ndarray]:
+    """The conditional random field over two labels that makes ``labels`` most likely: weights, bias and (from, to) moves.
+
+    ``cells`` are the features, below ``size``, of all items, and ``first``
+    the place of each item's first one; every item needs one at least. Weights
+    and bias speak for label 1. They are found by gradient steps that are
+    scaled per weight (Adam); ``decay`` keeps them small.
+    """
+    x, slope, spread = np.zeros(size + 5), np.zeros(size + 5), np.zeros(size + 5)  # the weights, the bias and the moves
+    used = np.append(np.unique(cells), np.arange(size, size + 5))
+    if not len(labels):
+        return x[:size].astype(np.float32), 0.0, np.zeros((2, 2))
+    inside = np.ones(len(labels), bool)
+    inside[offsets[:-1][np.diff(offsets) > 0]] = False
+    at = np.flatnonzero(inside)
+    seen = np.bincount(labels[at - 1] * 2 + labels[at], minlength=4)
+    counts = np.diff(np.append(first, len(cells)))
+    x[size] = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
+    for step in range(1, steps + 1):
+        scores = np.zeros((len(labels), 2))
+        scores[:, 1] = np.add.reduceat(x[cells], first) + x[size]
+        shares, moves = marginals(scores, offsets, x[size + 1 :].reshape(2, 2))
+        miss = shares[:, 1] - labels
+        gradient = np.bincount(cells, weights=np.repeat(miss, counts), minlength=size + 5)
+        gradient[size] = miss.sum()
+        gradient[size + 1 :] = moves.ravel() - seen
+        gradient = (gradient + decay * x)[used]
+        slope[used] = 0.9 * slope[used] + 0.1 * gradient
+        spread[used] = 0.99 * spread[used] + 0.01 * gradient**2
+        x[used] -= 0.2 * (slope[used] / (1 - 0.9**step)) / (np.sqrt(spread[used] / (1 - 0.99**step)) + 1e-6)
+    return x[:size].astype(np.float32), float(x[size]), x[size + 1 :].reshape(2, 2)

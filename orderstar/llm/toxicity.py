@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.llm.chains import marginals
+from orderstar.llm.chains import learn_field, marginals
 from orderstar.llm.language_id import in_training
 from orderstar.llm.storage import sent, stored
 from orderstar.llm.words import IS_MARK, Words, column_words, mix
@@ -129,31 +129,6 @@ def training_passages(labelled: DataFrame, known: np.ndarray) -> tuple[np.ndarra
     return cells, labels, np.concatenate([[0], np.cumsum([len(r["labels"]) for r in rows])]).astype(np.int64)
 
 
-def train_field(cells: np.ndarray, labels: np.ndarray, offsets: np.ndarray, steps: int = 60) -> tuple[np.ndarray, float, np.ndarray]:
-    """Weights, bias and moves that make the labels likely, by gradient steps scaled per weight (Adam)."""
-    size = CELLS + 5  # then the bias and the four moves
-    x, slope, spread = np.zeros(size), np.zeros(size), np.zeros(size)
-    x[CELLS] = -4.0
-    inside = np.ones(len(labels), bool)
-    inside[offsets[:-1][np.diff(offsets) > 0]] = False
-    at = np.flatnonzero(inside)
-    seen = np.bincount(labels[at - 1] * 2 + labels[at], minlength=4)
-    flat = cells.ravel()
-    for step in range(1, steps + 1):
-        scores = np.zeros((len(cells), 2))
-        scores[:, 1] = x[cells].sum(1) + x[CELLS]
-        shares, counts = marginals(scores, offsets, x[CELLS + 1 :].reshape(2, 2))
-        miss = shares[:, 1] - labels
-        gradient = np.bincount(flat, weights=np.repeat(miss, 3), minlength=size)
-        gradient[CELLS] = miss.sum()
-        gradient[CELLS + 1 :] = counts.ravel() - seen
-        gradient += 0.1 * x
-        slope = 0.9 * slope + 0.1 * gradient
-        spread = 0.99 * spread + 0.01 * gradient**2
-        x -= 0.2 * (slope / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
-    return x[:CELLS].astype(np.float32), float(x[CELLS]), x[CELLS + 1 :].reshape(2, 2)
-
-
 def word_toxicity(words: Words, model: ToxicityModel) -> np.ndarray:
     """The probability of each word to be toxic."""
     edges, _ = passage_offsets(words.offsets)
@@ -200,7 +175,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, texts_per_class: int = TE
     # At most about 2 * texts_per_class ids, so the texts need no shuffle.
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled")
     cells, marks, offsets = training_passages(sample, toxic_words(sample))
-    model = ToxicityModel(*train_field(cells, marks, offsets), np.zeros(3))
+    field = learn_field(cells.ravel(), np.arange(0, cells.size, 3), marks, offsets, CELLS)
+    model = ToxicityModel(*field, np.zeros(3))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
