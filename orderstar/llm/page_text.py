@@ -46,6 +46,7 @@ ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "body": ({"head"}, set()),
 }
+END = "<!---->"
 NAME_WORDS = re.compile("[a-z]+")
 
 
@@ -159,12 +160,10 @@ class BlockReader(HTMLParser):
 def page_blocks(html: str | None) -> list[Block]:
     """The blocks of a page in page order."""
     reader = BlockReader()
-    html = html or ""
-    if html.rfind("<!--") > html.rfind("-->"):
-        # This ends a comment that the page leaves open; the parser would otherwise try each "<!--" up to the end.
-        html += "<!---->"
-    reader.feed(html)
+    # The empty comment ends a tag or comment that the page leaves open; the parser would otherwise try each one up to the end.
+    reader.feed((html or "") + END)
     reader.close()
+    reader.pieces = [piece.removesuffix(END) for piece in reader.pieces]
     reader.end_block()
     return reader.blocks
 
