@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +65,11 @@ class LeakModel:
     latent: np.ndarray
 
 
+def read_words(texts: pa.Array) -> Iterator[Words]:
+    """The lower-case words of each text, without punctuation."""
+    return column_words(pc.utf8_lower(texts), IS_MARK)
+
+
 def word_places(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     """The place of each word in the vocabulary, or its length for other words."""
     at = np.searchsorted(vocabulary, hashes)
@@ -77,7 +83,7 @@ def item_passages(items: pa.Table) -> list[Passage]:
     answers = [a or re.split(r"(?<=[.!?:])\s+", (t or "").strip())[-1] for a, t in zip(items.column("answer").to_pylist(), texts)]
     hashes = []
     for column in (texts, answers):
-        found = [(words.hashes(lower=True), words.offsets) for words in column_words(pa.array(column, pa.string()), IS_MARK)]
+        found = [(words.hashes(), words.offsets) for words in read_words(pa.array(column, pa.string()))]
         hashes.append([h[a:b].tolist() for h, offsets in found for a, b in zip(offsets, offsets[1:])])
     passages = []
     for item_id, words, answer in zip(items.column("item_id").to_pylist(), *hashes):
@@ -94,9 +100,9 @@ def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int,
         size = len(vocabulary) + 1
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for words in column_words(batch.column(0), IS_MARK):
+            for words in read_words(batch.column(0)):
                 n = len(words.offsets) - 1
-                places = word_places(words.hashes(lower=True), vocabulary)
+                places = word_places(words.hashes(), vocabulary)
                 pairs = np.unique(np.repeat(np.arange(n), np.diff(words.offsets)) * size + places)
                 total += np.bincount(pairs % size, minlength=size)
                 total[-1] += n - np.count_nonzero(pairs % size == size - 1)
@@ -221,7 +227,7 @@ def places_as_bits(words: list[int]) -> dict[int, int]:
 
 def text_leaks(words: Words, model: LeakModel, masks: list[tuple[dict[int, int], dict[int, int]]]) -> list[dict[int, tuple]]:
     """Per text, the best leak of each item: (item_id, share, first word, end)."""
-    hashes = words.hashes(lower=True)
+    hashes = words.hashes()
     found: list[dict[int, tuple]] = [{} for _ in range(len(words.offsets) - 1)]
     for text, start, end, place in near_passages(words, hashes, model):
         passage = model.passages[place]
@@ -270,7 +276,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             model = pickle.loads(shared.value)
             masks = [(places_as_bits(p.words), places_as_bits(p.answer)) for p in model.passages]
             for batch in batches:
-                found = [list(x.values()) for words in column_words(batch.column(at), IS_MARK) for x in text_leaks(words, model, masks)]
+                found = [list(x.values()) for words in read_words(batch.column(at)) for x in text_leaks(words, model, masks)]
                 before = batch.column(len(kept)).to_pylist()
                 leaks = [[*map(lambda x: tuple(x.values()), old), *new] for old, new in zip(before, found)]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(leaks, pa.list_(leak))], batch.schema.names)
