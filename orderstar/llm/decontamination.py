@@ -64,6 +64,9 @@ class LeakModel:
     basis: np.ndarray
     latent: np.ndarray
 
+    def placed(self, words: list[int]) -> list[int]:
+        return np.searchsorted(self.vocabulary, np.array(words, np.uint64)).tolist()
+
 
 def read_words(texts: pa.Array) -> Iterator[Words]:
     """The lower-case words of each text, without punctuation."""
@@ -148,7 +151,7 @@ def learn_leaks(docs: DataFrame, items: pa.Table) -> LeakModel | None:
     passages = item_passages(items)
     if not passages:
         return None
-    vocabulary = np.unique(np.array([word for p in passages for word in p.words], np.uint64))
+    vocabulary = np.unique(np.array([word for p in passages for word in p.words + p.answer], np.uint64))
     n, found = document_frequencies(docs, vocabulary)
     weights = np.log((n + 2) / (found + 1))
     rows = [np.searchsorted(vocabulary, np.array(p.words, np.uint64)).tolist() for p in passages]
@@ -159,9 +162,11 @@ def learn_leaks(docs: DataFrame, items: pa.Table) -> LeakModel | None:
     return LeakModel(passages, vocabulary, np.append(weights, np.median(weights)), basis, latent.astype(np.float32))
 
 
-def near_passages(words: Words, hashes: np.ndarray, model: LeakModel) -> Iterator[tuple[int, int, int, int]]:
-    """(text, first word, end, passage) of the stretches whose cosine with a passage reaches LEAST_COSINE."""
-    places = word_places(hashes, model.vocabulary)
+def near_passages(words: Words, places: np.ndarray, model: LeakModel) -> Iterator[tuple[int, int, int, int]]:
+    """(text, first word, end, passage) of the stretches whose cosine with a passage is high enough.
+
+    ``places`` are the places of the words in the vocabulary.
+    """
     lengths = np.array([-(-(len(p.words) - 1) // STRIDE) + 1 for p in model.passages])
     longest = int(lengths.max())
     sizes = np.diff(words.offsets)
@@ -180,11 +185,15 @@ def near_passages(words: Words, hashes: np.ndarray, model: LeakModel) -> Iterato
     before = np.concatenate([[0], np.cumsum(known)])
     places = places[known]
     edges = before[edges]
-    filled = np.flatnonzero(np.diff(edges))
-    for begin in range(0, len(filled), 4096):
-        part = filled[begin : begin + 4096]
-        low = edges[part[0]]
-        sums[row[part]] = np.add.reduceat(model.basis[places[low : edges[part[-1] + 1]]], edges[part] - low)
+    counts = np.diff(edges)
+    for begin in range(0, len(counts), 2048):
+        part = slice(begin, begin + 2048)
+        total = np.zeros((len(counts[part]), sums.shape[1]), np.float32)
+        # The k-th known word of every block at once; far faster than one sum per block.
+        for k in range(int(counts[part].max())):
+            more = np.flatnonzero(counts[part] > k)
+            total[more] += model.basis[places[edges[:-1][part][more] + k]]
+        sums[row[part]] = total
     least = LEAST_COSINE * (model.latent**2).sum(1)
     stretch, square = sums, squares
     for length in range(2, longest + 1):
@@ -198,12 +207,12 @@ def near_passages(words: Words, hashes: np.ndarray, model: LeakModel) -> Iterato
         for begin in range(0, len(live), 8192):
             part = live[begin : begin + 8192]
             near = stretch[part] @ model.latent[asked].T >= least[asked] * np.sqrt(square[part])[:, None]
-            for at, passage in np.argwhere(near).tolist():
-                block = int(np.searchsorted(row, part[at]))
-                if block < len(row) and row[block] == part[at]:
-                    owner = int(text[block])
-                    start = int(first[block])
-                    yield owner, start, min(start + length * STRIDE, int(words.offsets[owner + 1])), int(asked[passage])
+            at, passage = np.nonzero(near)
+            block = np.minimum(np.searchsorted(row, part[at]), len(row) - 1)
+            filled = row[block] == part[at]
+            block, passage = block[filled], asked[passage[filled]]
+            ends = np.minimum(first[block] + length * STRIDE, words.offsets[text[block] + 1])
+            yield from zip(text[block].tolist(), first[block].tolist(), ends.tolist(), passage.tolist(), strict=True)
 
 
 def common_length(masks: dict[int, int], words: list[int]) -> int:
@@ -227,17 +236,24 @@ def places_as_bits(words: list[int]) -> dict[int, int]:
 
 def text_leaks(words: Words, model: LeakModel, masks: list[tuple[dict[int, int], dict[int, int]]]) -> list[dict[int, tuple]]:
     """Per text, the best leak of each item: (item_id, share, first word, end)."""
-    hashes = words.hashes()
+    places = word_places(words.hashes(), model.vocabulary)
+    # Only words of the vocabulary can be part of a passage or an answer.
+    known = np.flatnonzero(places < len(model.vocabulary))
+    before = np.searchsorted(known, np.arange(0, len(places) + 1))
+    tokens = places[known]
     found: list[dict[int, tuple]] = [{} for _ in range(len(words.offsets) - 1)]
-    for text, start, end, place in near_passages(words, hashes, model):
+    for text, start, end, place in near_passages(words, places, model):
         passage = model.passages[place]
-        stretch = hashes[start:end].tolist()
-        share = common_length(masks[place][0], stretch) / len(passage.words)
+        stretch = tokens[before[start] : before[end]].tolist()
+        bits = masks[place][0]
+        if sum(bits[word].bit_count() for word in bits.keys() & set(stretch)) < PARTIAL * len(passage.words):
+            continue  # too few words in common, in whatever order
+        share = common_length(bits, stretch) / len(passage.words)
         if PARTIAL <= share < VERBATIM:
             size = end - start
             start, end = max(start - size, int(words.offsets[text])), min(end + size, int(words.offsets[text + 1]))
-            stretch = hashes[start:end].tolist()
-            share = common_length(masks[place][0], stretch) / len(passage.words)
+            stretch = tokens[before[start] : before[end]].tolist()
+            share = common_length(bits, stretch) / len(passage.words)
         if share < PARAPHRASE:
             continue
         if share < VERBATIM and common_length(masks[place][1], stretch) < VERBATIM * max(1, len(passage.answer)):
@@ -274,7 +290,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             model = pickle.loads(shared.value)
-            masks = [(places_as_bits(p.words), places_as_bits(p.answer)) for p in model.passages]
+            masks = [tuple(places_as_bits(model.placed(part)) for part in (p.words, p.answer)) for p in model.passages]
             for batch in batches:
                 found = [list(x.values()) for words in read_words(batch.column(at)) for x in text_leaks(words, model, masks)]
                 before = batch.column(len(kept)).to_pylist()
