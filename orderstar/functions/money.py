@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_SCALE = 4
+# Doubles of money size carry at most this many decimals, so none is rounded away before adding.
+MONEY_SCALE = 18
 MONEY_PRECISION = 38
 
 

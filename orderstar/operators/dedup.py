@@ -31,8 +31,12 @@ def first_row_per_key(
     ``payload`` columns travel with the row and break remaining ties.
     Output columns: keys, order, payload.
     """
-    picked = nulls_last_key(list(order) + list(payload))
-    agg = df.groupBy(*keys).agg(F.min(picked).alias("_first"))
+    columns = list(dict.fromkeys([*keys, *order, *payload]))
+    # Lines of one key mostly agree. Counting equal ones first leaves few rows for the minimum, whose
+    # aggregation sorts; the count has to take part in it, or the optimizer would drop this step.
+    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    picked = nulls_last_key([*order, *payload, "_copies"])
+    agg = distinct.groupBy(*keys).agg(F.min(picked).alias("_first"))
     return agg.select(*keys, *[F.col("_first")[c].alias(c) for c in list(order) + list(payload)])
 
 

@@ -7,19 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that lookups ship to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension, in bytes, that lookups ship to every task.
+BROADCAST_LIMIT = 256 << 20
+# Bytes assumed for a text and for any other value.
+TEXT_BYTES, VALUE_BYTES = 64, 8
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(dim: DataFrame, max_bytes: int = BROADCAST_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast when its rows take about ``max_bytes`` at most.
 
     The count is an action; call this on stored or checkpointed dimensions,
     where it reads metadata or a small materialised result. Larger
     dimensions are returned unmarked and joined by shuffle, where adaptive
     execution can still split skewed keys.
     """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
+    row = sum(TEXT_BYTES if kind == "string" else VALUE_BYTES for _, kind in dim.dtypes)
+    return F.broadcast(dim) if dim.count() * row <= max_bytes else dim
 
 
 def lookup_left(
@@ -27,7 +30,7 @@ def lookup_left(
     dim: DataFrame,
     keys: Sequence[tuple[str, str]],
     values: Sequence[str],
-    max_rows: int = BROADCAST_ROW_LIMIT,
+    max_bytes: int = BROADCAST_LIMIT,
 ) -> DataFrame:
     """Left-join ``values`` of ``dim`` onto ``fact`` by equal keys.
 
@@ -37,7 +40,7 @@ def lookup_left(
     """
     renamed = [(f, d, f"_k{i}") for i, (f, d) in enumerate(keys)]
     side = dim.select(*[F.col(d).alias(alias) for _, d, alias in renamed], *values)
-    side = broadcast_if_small(side, max_rows)
+    side = broadcast_if_small(side, max_bytes)
     cond = None
     for f, _, alias in renamed:
         term = fact[f] == side[alias]

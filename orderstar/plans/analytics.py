@@ -17,7 +17,9 @@ from orderstar.functions.dates import month_start, order_calendar_date
 from orderstar.functions.formatting import count_label, money_label
 from orderstar.functions.money import MONEY_PRECISION, MONEY_SCALE, exact_sum, to_double
 from orderstar.functions.ordering import sort_spec
+from orderstar.operators.lookup import broadcast_if_small
 from orderstar.plans.warehouse import build_dim_category, build_dim_customer, build_dim_product, fact_lines
+from orderstar.session import ensure_checkpoint_dir
 from orderstar.sources.extract import read_extract
 
 _DEC = f"decimal({MONEY_PRECISION},{MONEY_SCALE})"
@@ -214,13 +216,15 @@ def category_performance(lines: DataFrame, dim_category: DataFrame) -> DataFrame
 
 def department_performance(lines: DataFrame, dim_category: DataFrame) -> DataFrame:
     """Per (department_id, department_name) of the matched categories."""
+    ensure_checkpoint_dir(lines.sparkSession)
+    departments = dim_category.select("category_id", "department_id", "department_name")
     per_order = (
         lines.where(F.col("category_id").isNotNull())
         .groupBy("category_id", "order_id")
         .agg(exact_sum("sales").alias("_rev"), exact_sum("profit").alias("_prof"), F.count(F.lit(1)).alias("_n"))
     )
     return (
-        per_order.join(dim_category.select("category_id", "department_id", "department_name"), "category_id")
+        per_order.join(broadcast_if_small(departments.checkpoint(eager=True)), "category_id")
         .groupBy("department_id", "department_name")
         .agg(
             to_double(_dsum("_rev")).alias("revenue"),

@@ -12,11 +12,12 @@ the batch touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import order_calendar_date
 from orderstar.operators.dedup import latest_row_per_key
+from orderstar.operators.lookup import broadcast_if_small
 from orderstar.plans.warehouse import (
     build_dim_category,
     build_dim_customer,
@@ -30,10 +31,10 @@ from orderstar.plans.warehouse import (
     shipping_pairs,
     store_star_dimensions,
 )
-from orderstar.session import ensure_checkpoint_dir, staging_buckets
+from orderstar.session import ensure_checkpoint_dir
 from orderstar.schema import STAGING_NAMES
 from orderstar.sources.extract import read_deltas, read_extract
-from orderstar.sources.tables import TableStore
+from orderstar.sources.tables import TableStore, ledger_of
 
 # Order of recency among delta rows, most significant first.
 RECENCY = ["extract_date", "loaded_at", "file_name", "line_no"]
@@ -80,6 +81,9 @@ def newer_delta_rows(applied: DataFrame | None, deltas: DataFrame) -> tuple[Data
         previous = applied.select("order_item_id", F.struct(*RECENCY).alias("_prev"))
         candidates = latest.join(previous, "order_item_id", "left")
         newer = candidates.where(F.col("_prev").isNull() | (F.struct(*RECENCY) > F.col("_prev"))).drop("_prev")
+    ensure_checkpoint_dir(deltas.sparkSession)
+    newer = newer.checkpoint(eager=True)
+    if applied is not None:
         applied_rest = applied.join(newer.select("order_item_id"), "order_item_id", "left_anti")
     versions = newer.select("order_item_id", *RECENCY)
     applied_new = versions if applied_rest is None else applied_rest.select(*versions.columns).unionByName(versions)
@@ -87,7 +91,8 @@ def newer_delta_rows(applied: DataFrame | None, deltas: DataFrame) -> tuple[Data
 
 
 def _replace_items(staging: DataFrame, newer: DataFrame) -> DataFrame:
-    kept = staging.join(newer.select("order_item_id"), "order_item_id", "left_anti").select(*STAGING_NAMES)
+    # A batch is small beside staging, so its ids travel and staging stays where it is.
+    kept = staging.join(broadcast_if_small(newer.select("order_item_id")), "order_item_id", "left_anti").select(*STAGING_NAMES)
     return kept.unionByName(newer.select(*STAGING_NAMES))
 
 
@@ -101,7 +106,7 @@ def merge_into_staging(store: TableStore, deltas: DataFrame, table: str = "stg_s
     already there and recomputes the same ones, so a restart, a repeated
     batch or batches in another order all give the same table.
     """
-    ledger = f"{table}__applied"
+    ledger = ledger_of(table)
     applied = store.read(ledger) if store.exists(ledger) else None
     merged, applied_new = merge_delta_batch(store.read(table), applied, deltas)
     result = store.reload(table, merged)
@@ -179,46 +184,70 @@ def update_star_dimensions(store: TableStore, merged: DataFrame, changed: DataFr
 def apply_delta_batch(store: TableStore, deltas: DataFrame, table: str = "stg_supply_chain") -> DataFrame:
     """Apply one batch of delta files to the stored star; returns the new fact table.
 
-    The batch's newer rows and the staging rows they replace are
-    materialised first. Dimensions are updated for the touched keys only and
+    The batch's newer rows, the staging rows they replace and the merged
+    staging rows are written first, the latter as a version that nobody reads yet. Dimensions are updated for the touched keys only and
     the fact is rebuilt map-only from the merged rows; staging and its
     applied-version ledger are switched last. A stop at any point leaves the
     ledger unchanged, so a rerun recomputes the same batch and ends with the
     same tables; a batch already applied changes nothing.
     """
-    ensure_checkpoint_dir(store.spark)
-    ledger = f"{table}__applied"
+    ledger = ledger_of(table)
     applied = store.read(ledger) if store.exists(ledger) else None
     staging = store.read(table)
     newer, applied_new = newer_delta_rows(applied, deltas)
-    newer = newer.checkpoint(eager=True)
-    removed = staging.join(newer.select("order_item_id"), "order_item_id", "left_semi").select(*STAGING_NAMES)
+    removed = staging.join(broadcast_if_small(newer.select("order_item_id")), "order_item_id", "left_semi").select(*STAGING_NAMES)
     changed = removed.unionByName(newer.select(*STAGING_NAMES)).checkpoint(eager=True)
-    merged = _replace_items(staging, newer)
+    version = store.write_version(table, _replace_items(staging, newer))
+    merged = store.spark.read.schema(staging.schema).parquet(version)
     dims = update_star_dimensions(store, merged, changed)
     fact = store.reload("fact_orders", build_fact_orders(merged, dims["dim_shipping"], dims["dim_region"]))
-    store.reload(table, merged)
+    store.switch(table, version)
     store.reload(ledger, applied_new)
     return fact
 
 
+# Attributes of the customer dimension, by the staging column that delivers them.
+CUSTOMER_ATTRIBUTES = {
+    "customer_fname": "first_name", "customer_lname": "last_name", "customer_segment": "segment",
+    "customer_city": "city", "customer_state": "state", "customer_country": "country",
+    "customer_zipcode": "zipcode",
+}
+
+
 def upsert_customers(dim_customer: DataFrame, deltas: DataFrame) -> DataFrame:
     """Customers seen in the deltas take the attributes of their latest delta row.
 
     Other customers, and the NULL-key row, keep theirs; delta rows with a
     NULL customer_id change nothing.
     """
-    attrs = {
-        "customer_fname": "first_name", "customer_lname": "last_name", "customer_segment": "segment",
-        "customer_city": "city", "customer_state": "state", "customer_country": "country",
-        "customer_zipcode": "zipcode",
-    }
-    latest = latest_delta_rows(deltas, "customer_id", ["customer_id", *attrs])
-    updates = latest.select("customer_id", *[F.col(src).alias(dst) for src, dst in attrs.items()])
+    latest = latest_delta_rows(deltas, "customer_id", ["customer_id", *CUSTOMER_ATTRIBUTES])
+    updates = latest.select("customer_id", *[F.col(src).alias(dst) for src, dst in CUSTOMER_ATTRIBUTES.items()])
     kept = dim_customer.join(updates.select("customer_id"), "customer_id", "left_anti")
     return kept.select(*updates.columns).unionByName(updates)
 
 
+def customer_history(dim_customer: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Every version of each customer's attributes, with the days on which it held.
+
+    The dimension's row comes first, valid since ever. A day's last delta row
+    starts a new version if any attribute differs from the version before.
+    Each customer has one row per day at most, so the window stays small
+    even for a customer with a large share of all lines.
+    """
+    names = list(CUSTOMER_ATTRIBUTES.values())
+    days = latest_row_per_key(
+        deltas.where("customer_id is not null"), ["customer_id", "extract_date"], RECENCY[1:], list(CUSTOMER_ATTRIBUTES))
+    later = days.select("customer_id", *[F.col(src).alias(dst) for src, dst in CUSTOMER_ATTRIBUTES.items()],
+                        F.col("extract_date").alias("valid_from"))
+    rows = dim_customer.select("customer_id", *names, F.lit(None).cast("date").alias("valid_from")).unionByName(later)
+    in_time = Window.partitionBy("customer_id").orderBy(F.col("valid_from").asc_nulls_first())
+    before = F.lag(F.struct(*names)).over(in_time)
+    versions = rows.withColumn("_before", before).where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(F.struct(*names)))
+    ends = F.lead("valid_from").over(in_time)
+    return versions.select("customer_id", F.row_number().over(in_time).alias("version"), *names, "valid_from",
+                           ends.alias("valid_to"), ends.isNull().alias("is_current"))
+
+
 def _distinct_landings(deltas: DataFrame, columns: list[str]) -> DataFrame:
     """One row per landed (file_name, line_no) with ``columns`` and its copy count.
 
@@ -306,8 +335,8 @@ def run_incremental_staging_merge(spark: SparkSession, source_dir: str) -> DataF
     """
     store = TableStore(spark)
     merged, applied = merge_delta_batch(read_extract(spark, source_dir), None, read_deltas(spark, source_dir))
-    result = store.reload("stg_supply_chain", merged, bucket_by=staging_buckets(spark))
-    store.replace("stg_supply_chain__applied", applied)
+    result = store.replace("stg_supply_chain", merged)
+    store.replace(ledger_of("stg_supply_chain"), applied)
     return result
 
 
@@ -318,9 +347,7 @@ def run_incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFr
     equals a full rebuild over merged staging, ids included.
     """
     store = TableStore(spark)
-    staging = store.replace("stg_supply_chain", read_extract(spark, source_dir), bucket_by=staging_buckets(spark))
-    if store.exists("stg_supply_chain__applied"):
-        store.spark.sql(f"DROP TABLE {store.name('stg_supply_chain__applied')}")
+    staging = store.replace("stg_supply_chain", read_extract(spark, source_dir))
     store_star_dimensions(store, staging)
     return apply_delta_batch(store, read_deltas(spark, source_dir))
 
@@ -332,6 +359,12 @@ def run_customer_dimension_upsert(spark: SparkSession, source_dir: str) -> DataF
     return store.reload("dim_customer", upsert_customers(current, read_deltas(spark, source_dir)))
 
 
+def run_customer_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every version of each customer as dim_customer_history."""
+    history = customer_history(build_dim_customer(read_extract(spark, source_dir)), read_deltas(spark, source_dir))
+    return TableStore(spark).replace("dim_customer_history", history)
+
+
 def run_late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return late_arrival_report(read_deltas(spark, source_dir))
 

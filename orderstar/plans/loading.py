@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderstar.sources.csv_lines import header_audit, inferred_types, load_staging
+from orderstar.sources.csv_lines import header_audit, inferred_types, load_report, load_staging
 from orderstar.sources.extract import read_csv_lines
 from orderstar.sources.tables import TableStore
 
@@ -22,3 +22,8 @@ def run_schema_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_csv_header_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per extract file: encoding, record count and header mapping."""
     return header_audit(read_csv_lines(spark, source_dir))
+
+
+def run_csv_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per extract file: values that reached staging and values lost because they do not fit their column."""
+    return load_report(read_csv_lines(spark, source_dir), TableStore(spark))

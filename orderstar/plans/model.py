@@ -52,21 +52,21 @@ def model_input(extract: DataFrame) -> DataFrame:
         F.coalesce(F.dayofweek(ts).cast("double"), F.lit(0.0)).alias("order_weekday"),
         F.coalesce(F.hour(ts).cast("double"), F.lit(0.0)).alias("order_hour"),
     ]
-    return extract.where(F.col("late_delivery_risk").isNotNull()).select(*cols)
+    return extract.select(*cols)
 
 
 def late_delivery_pipeline(max_iter: int = 50, reg: float = 0.05) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg,
                             standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def train_late_delivery_model(data: DataFrame) -> PipelineModel:
-    return late_delivery_pipeline().fit(data.where(F.col("split") == "train"))
+    return late_delivery_pipeline().fit(data.where((F.col("split") == "train") & F.col("label").isNotNull()))
 
 
 def score_lines(model: PipelineModel, data: DataFrame) -> DataFrame:

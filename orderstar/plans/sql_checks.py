@@ -28,7 +28,7 @@ def _isnan(c: str) -> str:
 
 def _money(c: str) -> str:
     """Exact decimal sum of an amount, NaN and NULL skipped, as a double."""
-    return f"CAST(SUM(TRY_CAST(CASE WHEN {_isnan(c)} THEN NULL ELSE {c} END AS DECIMAL(38,4))) AS DOUBLE)"
+    return f"CAST(SUM(TRY_CAST(CASE WHEN {_isnan(c)} THEN NULL ELSE {c} END::VARCHAR AS DECIMAL(38,18))) AS DOUBLE)"
 
 
 def _month(c: str) -> str:
@@ -114,8 +114,8 @@ FROM fact_orders f JOIN dim_shipping s ON f.shipping_id = s.shipping_id
 GROUP BY s.shipping_mode ORDER BY revenue DESC NULLS FIRST, shipping_mode ASC NULLS LAST"""
 
 KPI_TOTALS = f"""
-SELECT CAST(COALESCE(SUM(CAST(total_sales AS DECIMAL(38,4))), 0) AS DOUBLE) AS total_sales,
-       CAST(COALESCE(SUM(CAST(total_profit AS DECIMAL(38,4))), 0) AS DOUBLE) AS total_profit,
+SELECT CAST(COALESCE(SUM(CAST(total_sales::VARCHAR AS DECIMAL(38,18))), 0) AS DOUBLE) AS total_sales,
+       CAST(COALESCE(SUM(CAST(total_profit::VARCHAR AS DECIMAL(38,18))), 0) AS DOUBLE) AS total_profit,
        CAST(COALESCE(SUM(total_orders), 0) AS BIGINT) AS total_orders
 FROM ({SALES_SUMMARY})"""
 
@@ -362,6 +362,45 @@ cust_latest AS (
                                      ORDER BY extract_date DESC, loaded_at DESC, file_name DESC, line_no DESC) AS _rn
         FROM extract_deltas WHERE customer_id IS NOT NULL) WHERE _rn = 1)"""
 
+CUSTOMER_DIMENSION_HISTORY = """
+SELECT customer_id, CAST(row_number() OVER w AS INT) AS version, first_name, last_name, segment, city, state, country,
+       zipcode, valid_from, lead(valid_from) OVER w AS valid_to, lead(valid_from) OVER w IS NULL AS is_current
+FROM (SELECT *, row_number() OVER v AS _n, lag(_text) OVER v AS _before
+      FROM (SELECT *, CAST(row(first_name, last_name, segment, city, state, country, zipcode) AS VARCHAR) AS _text
+            FROM (SELECT *, CAST(NULL AS DATE) AS valid_from FROM dim_customer UNION ALL
+                  SELECT customer_id, customer_fname, customer_lname, customer_segment, customer_city, customer_state,
+                         customer_country, customer_zipcode, extract_date
+                  FROM extract_deltas WHERE customer_id IS NOT NULL
+                  QUALIFY row_number() OVER (PARTITION BY customer_id, extract_date
+                                             ORDER BY loaded_at DESC, file_name DESC, line_no DESC) = 1))
+      WINDOW v AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST))
+WHERE _n = 1 OR _text <> _before
+WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)"""
+
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH b AS (SELECT DISTINCT order_id, product_card_id AS p FROM supply_extract
+           WHERE order_id IS NOT NULL AND product_card_id IS NOT NULL),
+n AS (SELECT p, COUNT(*) AS orders FROM b GROUP BY p)
+SELECT x.p AS product_a, y.p AS product_b, COUNT(*) AS orders_together, ANY_VALUE(nx.orders) AS orders_a,
+       ANY_VALUE(ny.orders) AS orders_b,
+       COUNT(*) * (SELECT COUNT(DISTINCT order_id) FROM b)::DOUBLE / (ANY_VALUE(nx.orders) * ANY_VALUE(ny.orders)) AS lift
+FROM b x JOIN b y ON x.order_id = y.order_id AND x.p < y.p JOIN n nx ON nx.p = x.p JOIN n ny ON ny.p = y.p
+GROUP BY x.p, y.p"""
+
+OFF_LIST_PRICE_SALES = """
+WITH l AS (SELECT rowid_, product_card_id AS product_id, order_item_quantity AS q, order_item_product_price AS price,
+                  CASE WHEN regexp_full_match(order_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+                       THEN try_strptime(order_date, '%m/%d/%Y %H:%M') END AS t
+           FROM (SELECT *, row_number() OVER () AS rowid_ FROM supply_extract)),
+v AS (SELECT l.*, c.product_price AS list_price FROM l JOIN product_catalog c
+      ON c.product_id = l.product_id AND CAST(c.updated_at AS TIMESTAMP) <= l.t
+      QUALIFY row_number() OVER (PARTITION BY rowid_ ORDER BY c.updated_at DESC, c.product_name NULLS LAST,
+                                 c.category_id NULLS LAST, c.product_price NULLS LAST, c.product_status NULLS LAST) = 1)
+SELECT product_id, COUNT(*) AS lines, COUNT(*) FILTER (WHERE price <> list_price) AS off_list_lines,
+       CAST(SUM((price::VARCHAR::DECIMAL(18,6) - list_price::VARCHAR::DECIMAL(18,6)) * q) AS DOUBLE) AS price_gap
+FROM v WHERE lower(price::VARCHAR) NOT LIKE '%nan' AND lower(list_price::VARCHAR) NOT LIKE '%nan' AND q IS NOT NULL
+GROUP BY product_id"""
+
 LANDED = "landed AS (SELECT DISTINCT ON (file_name, line_no) * FROM extract_deltas)"
 
 LATE_ARRIVAL_REPORT = f"""
@@ -493,6 +532,9 @@ STATEMENTS: dict[str, str] = {
     "incremental_staging_merge": f"WITH {MERGED} SELECT * FROM merged",
     "incremental_fact_refresh": _with(f"SELECT {_FACT_COLS} FROM fact_orders", src="merged", extra=MERGED),
     "customer_dimension_upsert": _with(CUSTOMER_DIMENSION_UPSERT, extra=CUST_LATEST),
+    "customer_dimension_history": _with(CUSTOMER_DIMENSION_HISTORY),
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
+    "off_list_price_sales": OFF_LIST_PRICE_SALES,
     "late_arrival_report": _with(LATE_ARRIVAL_REPORT, extra=LANDED),
     "delta_file_audit": _with(DELTA_FILE_AUDIT),
     "shipping_outcome_changes": _with(SHIPPING_OUTCOME_CHANGES, extra=LATEST_DELTAS),

@@ -1,23 +1,24 @@
 """Streaming jobs over the delta files of a source folder.
 
-Each run uses a new output and checkpoint folder under the session's
-warehouse, so a run always streams the whole delta table from the start;
-to resume a stream, call the functions of :mod:`orderstar.streaming` with
-the same checkpoint instead.
+Each job keeps its output and its progress in folders of its own per source,
+under the session's warehouse. Running it again picks up the files landed
+since, and neither repeats nor loses rows.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.session import warehouse_root
+from orderstar.sources.tables import TableStore
 from orderstar.streaming.deltas import delivery_status_by_day_stream, ingest_deltas_stream, monthly_sales_stream
 
 
-def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = f"{warehouse_root(spark)}/streams/{name}-{uuid.uuid4().hex}"
+def _folders(spark: SparkSession, name: str, source_dir: str) -> tuple[str, str]:
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    base = f"{warehouse_root(spark)}/streams/{name}-{source}"
     return f"{base}/data", f"{base}/checkpoint"
 
 
@@ -27,15 +28,17 @@ def _source(source_dir: str) -> str:
 
 
 def run_stream_deltas_to_staging(spark: SparkSession, source_dir: str) -> DataFrame:
-    sink, checkpoint = _folders(spark, "delta_staging")
-    return ingest_deltas_stream(spark, _source(source_dir), sink, checkpoint)
+    """Append newly landed rows to the table stg_deltas."""
+    sink, checkpoint = _folders(spark, "delta_staging", source_dir)
+    ingest_deltas_stream(spark, _source(source_dir), sink, checkpoint)
+    return TableStore(spark).register("stg_deltas", sink)
 
 
 def run_stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    sink, checkpoint = _folders(spark, "monthly_sales")
+    sink, checkpoint = _folders(spark, "monthly_sales", source_dir)
     return monthly_sales_stream(spark, _source(source_dir), sink, checkpoint)
 
 
 def run_stream_delivery_status_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    sink, checkpoint = _folders(spark, "delivery_status_by_day")
+    sink, checkpoint = _folders(spark, "delivery_status_by_day", source_dir)
     return delivery_status_by_day_stream(spark, _source(source_dir), sink, checkpoint)

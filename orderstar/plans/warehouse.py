@@ -150,7 +150,7 @@ def build_fact_orders(
     lines = staging
     if dim_product is not None:
         known = dim_product.select(F.col("product_id").alias("_pid"), F.col("product_id").alias("_found"))
-        lines = lookup_left(lines, known, [("product_card_id", "_pid")], ["_found"], max_rows=10_000_000)
+        lines = lookup_left(lines, known, [("product_card_id", "_pid")], ["_found"])
         product = F.col("_found")
     else:
         product = F.col("product_card_id")

@@ -33,12 +33,3 @@ def warehouse_root(spark: SparkSession) -> str:
     """Folder under the session's warehouse where the job stores its tables."""
     base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/") + "/orderstar"
-
-
-def staging_buckets(spark: SparkSession) -> tuple[int, str]:
-    """Bucket layout of the staging table: by order_item_id, one bucket per shuffle partition.
-
-    Delta merges join staging with delta rows on order_item_id; with staging
-    bucketed on that key only the delta side is shuffled.
-    """
-    return int(spark.conf.get("spark.sql.shuffle.partitions")), "order_item_id"

@@ -28,14 +28,15 @@ from pyspark.sql import functions as F
 
 from orderstar.operators.lookup import broadcast_if_small
 from orderstar.schema import HEADER_MAP, STAGING_COLUMNS, STAGING_NAMES
-from orderstar.session import ensure_checkpoint_dir, staging_buckets
+from orderstar.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
 # One field of a record, preceded by its separator: a quoted field that ends at a
 # field boundary, or an unquoted run without commas. A comma is put in front of
 # each record so that every field, the first included, has a separator.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# The possessive quantifier keeps the matcher from recursing once per character of a long field.
+FIELD_PATTERN = r',("(?:[^"]|"")*+"(?=,|$)|[^,]*)'
 
 
 def header_map_column() -> Column:
@@ -90,28 +91,80 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 def record_fields(lines: DataFrame) -> DataFrame:
     """Record lines with their raw field values per staging column (strings, NULL when absent).
 
+    ``_record`` is the line as text; ``_misshapen`` tells whether its number of
+    fields differs from the header's.
+
     The per-file layouts (one small row per file) are materialised once and
     broadcast when their size allows, so record lines are never shuffled by
     file and a file holding most of the lines does not land in one task.
     """
     ensure_checkpoint_dir(lines.sparkSession)
-    layouts = file_layouts(lines).select("file_name", "utf8", *[f"pos_{n}" for n in STAGING_NAMES])
+    layouts = file_layouts(lines).select(
+        "file_name", "utf8", F.size("header_fields").alias("_columns"), *[f"pos_{n}" for n in STAGING_NAMES])
     layouts = broadcast_if_small(layouts.checkpoint(eager=True))
     records = lines.where(F.col("line_no") > 1).join(layouts, "file_name")
-    fields = split_record(decode(F.col("line"), F.col("utf8")))
-    with_fields = records.select("file_name", "line_no", fields.alias("_fields"), *[f"pos_{n}" for n in STAGING_NAMES])
+    text = decode(F.col("line"), F.col("utf8"))
+    with_fields = records.select("file_name", "line_no", text.alias("_record"), "_columns", split_record(text).alias("_fields"), *[f"pos_{n}" for n in STAGING_NAMES])
     values = [
         F.when(F.col(f"pos_{n}") > 0, F.try_element_at("_fields", F.col(f"pos_{n}"))).alias(n)
         for n in STAGING_NAMES
     ]
-    return with_fields.select("file_name", "line_no", *values)
+    misshapen = (F.size("_fields") != F.col("_columns")).alias("_misshapen")
+    return with_fields.select("file_name", "line_no", "_record", misshapen, *values)
+
+
+# Shapes a value must have to count as an integer or a decimal number.
+INTEGER_TEXT = r"^[+-]?[0-9]+$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+EXPONENT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)[eE][+-]?[0-9]+$"
+
+
+def typed_value(name: str, kind: str) -> Column:
+    """The text in column ``name`` as a value of type ``kind``; NULL when it does not fit, blanks around numbers included."""
+    text = F.col(name)
+    if kind == "string":
+        return text
+    shaped = text.rlike(INTEGER_TEXT)
+    if kind == "double":
+        shaped = shaped | text.rlike(DECIMAL_TEXT) | text.rlike(EXPONENT_TEXT) | (text == "NaN")
+    return F.when(shaped, text.try_cast(kind))
 
 
 def parse_extract_lines(lines: DataFrame) -> DataFrame:
     """The staging rows of all record lines, typed as the staging columns."""
     raw = record_fields(lines)
-    typed = [F.col(n) if t == "string" else F.col(n).try_cast(t).alias(n) for n, t in STAGING_COLUMNS]
-    return raw.select(*typed)
+    return raw.select(*[typed_value(n, t).alias(n) for n, t in STAGING_COLUMNS])
+
+
+def load_report(lines: DataFrame, store, rejects: str = "stg_rejected_values") -> DataFrame:
+    """Per file: records, misshapen_records, and the values of all others that fit their column or do not.
+
+    What did not fit is stored as the table ``rejects``: file_name, line_no,
+    column_name and value; for a misshapen record column_name is NULL and
+    value is the whole record.
+    """
+    raw = record_fields(lines)
+    lost = [F.when(F.col(n).isNotNull() & typed_value(n, t).isNull(), F.struct(F.lit(n).alias("column_name"), F.col(n).alias("value")))
+            for n, t in STAGING_COLUMNS if t != "string"]
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("column_name"), F.col("_record").alias("value")))
+    rejected = F.when(F.col("_misshapen"), whole).otherwise(F.filter(F.array(*lost), lambda x: x.isNotNull()))
+    stored = store.replace(rejects, raw.select("file_name", "line_no", F.inline(rejected)))
+    values = F.size(F.filter(F.array(*STAGING_NAMES), lambda x: x.isNotNull()))
+    per_file = raw.groupBy("file_name").agg(
+        F.count(F.when(F.col("_misshapen"), 1)).alias("misshapen_records"),
+        F.sum(F.when(~F.col("_misshapen"), values)).alias("values"),
+    )
+    losses = stored.where("column_name is not null").groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected_values"))
+    none = F.lit(0).cast("bigint")
+    lost_values = F.coalesce("rejected_values", none)
+    return (
+        file_layouts(lines).select("file_name", "records").join(per_file, "file_name", "left").join(losses, "file_name", "left")
+        .select(
+            "file_name", "records", F.coalesce("misshapen_records", none).alias("misshapen_records"),
+            (F.coalesce("values", none) - lost_values).alias("stored_values"), lost_values.alias("rejected_values"),
+        )
+        .orderBy("file_name")
+    )
 
 
 def ingest_shape(df: DataFrame) -> DataFrame:
@@ -126,17 +179,12 @@ def load_staging(lines: DataFrame, store, table: str = "stg_supply_chain") -> Da
     table, whose Parquet footers hold the counts, so the records are not
     parsed twice.
     """
-    stored = store.replace(table, parse_extract_lines(lines), bucket_by=staging_buckets(lines.sparkSession))
+    stored = store.replace(table, parse_extract_lines(lines))
     shape = ingest_shape(stored).first()
     log.info("read %s rows and %s columns", shape["rows"], shape["columns"])
     return stored
 
 
-# Shapes a value must have to count as an integer or a decimal number.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-
-
 def inferred_types(lines: DataFrame) -> DataFrame:
     """The type each staging column supports over all records.
 

@@ -9,12 +9,6 @@ store's root; only then does the catalog entry change:
 * ``reload`` keeps the table's definition: it checks that the new rows fit
   it *before* writing anything, then points the existing table at them.
 
-A table may be bucketed by a key (``bucket_by``): its files are laid out by
-the hash of the key, so joins and aggregations on that key read it without
-shuffling it. Rows are hash-partitioned by the key before writing, so each
-task writes one file per bucket it holds, and a reload writes the new rows
-with the table's own bucket layout.
-
 Readers therefore see either the old rows or the new ones, never a half
 written table; a job stopped before the switch leaves the table as it was;
 and the new rows may be computed from the table itself. Nothing is deleted:
@@ -31,6 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from orderstar.session import warehouse_root
 
 
+def ledger_of(table: str) -> str:
+    """The table that records which deltas were merged into ``table``."""
+    return f"{table}__applied"
+
+
 class SchemaMismatchError(ValueError):
     """New rows do not fit the definition of the table they should reload."""
 
@@ -70,45 +69,23 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def bucket_spec(self, table: str) -> tuple[int, str] | None:
-        """(number of buckets, key column) of a bucketed table, else None."""
-        info = {r.col_name: r.data_type for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()}
-        if "Num Buckets" not in info:
-            return None
-        column = info["Bucket Columns"].strip("[]").strip("`")
-        return int(info["Num Buckets"]), column
-
-    def _write_bucketed(self, df: DataFrame, location: str, spec: tuple[int, str]) -> str:
-        """Write ``df`` bucketed at ``location`` under a new catalog name; returns that name."""
-        buckets, column = spec
-        scratch = f"{self.database + '.' if self.database else ''}_writing_{uuid.uuid4().hex}"
-        (df.repartition(buckets, column).write.mode("errorifexists").format("parquet")
-         .option("path", location).bucketBy(buckets, column).sortBy(column).saveAsTable(scratch))
-        return scratch
-
-    def replace(
-        self, table: str, df: DataFrame, partition_by: list[str] | None = None,
-        bucket_by: tuple[int, str] | None = None,
-    ) -> DataFrame:
-        """Define ``table`` anew, holding the rows of ``df``; returns the stored table."""
+    def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Define ``table`` anew, holding the rows of ``df``; returns the stored table.
+
+        Its ledger of applied deltas, if any, goes first: the new rows hold none of them.
+        """
         existed = self.exists(table)
         if existed:
             kind = self.spark.catalog.getTable(self._plain_name(table)).tableType
             if kind != "EXTERNAL":
                 raise ValueError(f"{table} is a {kind.lower()} table; the store only replaces its own external tables")
         location = self._new_version(table)
-        if bucket_by:
-            scratch = self._write_bucketed(df, location, bucket_by)
-            if existed:
-                # Dropping an external table removes its catalog entry only; its files stay.
-                self.spark.sql(f"DROP TABLE {self.name(table)}")
-            self.spark.sql(f"ALTER TABLE {scratch} RENAME TO {self._plain_name(table)}")
-            return self.read(table)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
         parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(ledger_of(table))}")
         if existed:
             # Dropping an external table removes its catalog entry only; its files stay.
             self.spark.sql(f"DROP TABLE {self.name(table)}")
@@ -119,6 +96,13 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
         return self.read(table)
 
+    def register(self, table: str, location: str) -> DataFrame:
+        """Give the Parquet rows that a stream appends to ``location`` the name ``table``."""
+        if self.exists(table):
+            self.spark.sql(f"DROP TABLE {self.name(table)}")
+        self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{location}'")
+        return self.read(table)
+
     def _fitted(self, table: str, df: DataFrame) -> DataFrame:
         """``df`` in the table's column order; raises when names or types differ."""
         current = self.read(table).schema
@@ -130,27 +114,30 @@ class TableStore:
             raise SchemaMismatchError(f"rows {_shape(ordered.schema)} do not fit table {table} {_shape(current)}")
         return ordered
 
-    def reload(self, table: str, df: DataFrame, bucket_by: tuple[int, str] | None = None) -> DataFrame:
-        """Replace the rows of ``table``, keeping its definition.
+    def write_version(self, table: str, df: DataFrame) -> str:
+        """Write ``df`` as a version of the existing ``table`` that nobody reads yet; returns its folder.
 
-        Creates the table when it does not exist, bucketed by ``bucket_by``
-        when given. When it exists, the new rows must have the table's
-        column names and types, in any order; otherwise
-        :class:`SchemaMismatchError` is raised before anything is written,
-        and the table keeps its rows. A bucketed table keeps its bucket
-        layout.
+        The rows must have the table's column names and types, in any order;
+        otherwise :class:`SchemaMismatchError` is raised before anything is
+        written.
         """
-        if not self.exists(table):
-            return self.replace(table, df, bucket_by=bucket_by)
         fitted = self._fitted(table, df)
         location = self._new_version(table)
-        spec = self.bucket_spec(table)
-        if spec:
-            scratch = self._write_bucketed(fitted, location, spec)
-            # The scratch entry only named the write; dropping it keeps its files.
-            self.spark.sql(f"DROP TABLE {scratch}")
-        else:
-            fitted.write.mode("errorifexists").parquet(location)
+        fitted.write.mode("errorifexists").parquet(location)
+        return location
+
+    def switch(self, table: str, location: str) -> DataFrame:
+        """Point ``table`` at a version made by :meth:`write_version`."""
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self._plain_name(table))
         return self.read(table)
+
+    def reload(self, table: str, df: DataFrame) -> DataFrame:
+        """Replace the rows of ``table``, keeping its definition; creates the table when it does not exist.
+
+        Rows that do not fit the table raise :class:`SchemaMismatchError`,
+        and the table keeps its rows.
+        """
+        if not self.exists(table):
+            return self.replace(table, df)
+        return self.switch(table, self.write_version(table, df))

@@ -7,15 +7,11 @@ aggregation state lives in the query's checkpoint folder together with the
 progress log, so a query stopped at any point and restarted from the same
 checkpoint neither loses nor repeats rows.
 
-By default no watermark is used: a line may land again long after its
+No watermark is used: a line may land again long after its
 first landing, in any order, and must still be recognised; the dedup state
 therefore keeps every key seen. For very large streams, configure the
 RocksDB state store (``spark.sql.streaming.stateStore.providerClass``) so
-that state lives on local disk rather than in executor memory. When files
-land roughly in ``loaded_at`` order and copies of a line are known to land
-within a horizon, pass ``dedup_horizon`` (e.g. ``"14 days"``): keys older
-than the horizon leave the state, at the price that a row arriving more
-than the horizon behind the newest landing is dropped as late.
+that state lives on local disk rather than in executor memory.
 
 Rollups run in update mode: each batch appends the groups it changed,
 tagged with the batch id, and the current totals are the latest row of each
@@ -45,12 +41,6 @@ def read_delta_stream(spark: SparkSession, source: str, files_per_batch: int | N
     return reader.parquet(source)
 
 
-def _deduplicated(stream: DataFrame, dedup_horizon: str | None) -> DataFrame:
-    if dedup_horizon is None:
-        return stream.dropDuplicates(DEDUP_KEY)
-    return stream.withWatermark("loaded_at", dedup_horizon).dropDuplicatesWithinWatermark(DEDUP_KEY)
-
-
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception():
@@ -59,14 +49,13 @@ def _run(query) -> None:
 
 def ingest_deltas_stream(
     spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None,
-    dedup_horizon: str | None = None,
 ) -> DataFrame:
     """Append each landed row to the Parquet table at ``sink`` once per (file_name, line_no).
 
     Processes everything available, then stops; call again with the same
     checkpoint to pick up newly landed files. Returns the sink table.
     """
-    stream = _deduplicated(read_delta_stream(spark, source, files_per_batch), dedup_horizon)
+    stream = read_delta_stream(spark, source, files_per_batch).dropDuplicates(DEDUP_KEY)
     query = (
         stream.writeStream.format("parquet")
         .option("path", sink)
@@ -106,14 +95,13 @@ def _rollup_stream(spark: SparkSession, rolled: DataFrame, keys: list[str], sink
 
 def monthly_sales_stream(
     spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None,
-    dedup_horizon: str | None = None,
 ) -> DataFrame:
     """Running landed lines and exact sales per order month, late rows included.
 
     Lines whose order date is missing or does not parse count in the NULL
     month. A restated line counts again; a repeated landing does not.
     """
-    stream = _deduplicated(read_delta_stream(spark, source, files_per_batch), dedup_horizon)
+    stream = read_delta_stream(spark, source, files_per_batch).dropDuplicates(DEDUP_KEY)
     rolled = (
         stream.groupBy(month_start(order_calendar_date("order_date")).alias("month"))
         .agg(F.count(F.lit(1)).alias("landed_lines"), exact_sum("sales").alias("_sales"))
@@ -124,10 +112,9 @@ def monthly_sales_stream(
 
 def delivery_status_by_day_stream(
     spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None,
-    dedup_horizon: str | None = None,
 ) -> DataFrame:
     """Running landed and late lines per (extract_date, delivery_status)."""
-    stream = _deduplicated(read_delta_stream(spark, source, files_per_batch), dedup_horizon)
+    stream = read_delta_stream(spark, source, files_per_batch).dropDuplicates(DEDUP_KEY)
     rolled = stream.groupBy("extract_date", "delivery_status").agg(
         F.count(F.lit(1)).alias("landed_lines"),
         F.sum("late_delivery_risk").cast("bigint").alias("late_lines"),

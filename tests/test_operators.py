@@ -69,7 +69,7 @@ def test_lookup_beyond_the_broadcast_limit_joins_by_shuffle(spark):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        joined = lookup_left(fact, dim, [("m", "m"), ("s", "s")], ["id"], max_rows=1)
+        joined = lookup_left(fact, dim, [("m", "m"), ("s", "s")], ["id"], max_bytes=1)
         plan = joined._jdf.queryExecution().executedPlan().toString()
         rows = sorted((r.m or "", r.id or 0) for r in joined.collect())
     finally:

@@ -49,23 +49,17 @@ def test_top_products_per_category_limits_groups_before_the_shuffle(spark, small
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_merge_does_not_shuffle_bucketed_staging(spark, small_dir, scratch_dir):
-    from orderstar.plans.incremental import merge_delta_batch
-    from orderstar.session import staging_buckets
+def test_merge_does_not_shuffle_staging(spark, small_dir):
+    from orderstar.plans.incremental import merge_deltas
     from orderstar.sources.extract import read_deltas
-    from orderstar.sources.tables import TableStore
-
-    store = TableStore(spark, database="bucket_plan", root=scratch_dir)
-    staging = store.replace("stg", read_extract(spark, small_dir), bucket_by=staging_buckets(spark))
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        merged, _ = merge_delta_batch(staging, None, read_deltas(spark, small_dir))
-        plan = plan_text(merged)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    lines = plan.splitlines()
-    join = next(i for i, line in enumerate(lines) if "LeftAnti" in line)
-    scan = next(i for i, line in enumerate(lines) if "bucket_plan" in line and "FileScan" in line)
-    assert "Bucketed: true" in lines[scan]
-    assert join < scan and not any("Exchange" in line for line in lines[join:scan])
+
+    plan = plan_text(merge_deltas(read_extract(spark, small_dir), read_deltas(spark, small_dir)))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_dimension_rows_are_picked_without_sorting_every_line(spark, small_dir):
+    from orderstar.plans.warehouse import build_dim_customer
+
+    lines = plan_text(build_dim_customer(read_extract(spark, small_dir))).splitlines()
+    above_scan = [line for line in lines[: next(i for i, line in enumerate(lines) if "FileScan" in line)] if "Aggregate" in line]
+    assert "HashAggregate" in above_scan[-1]

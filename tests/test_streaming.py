@@ -45,15 +45,3 @@ def test_streams_restart_from_checkpoint(spark, odd_dir, scratch_dir):
     for name, fn in runs.items():
         result = fn(spark, landing, f"{scratch_dir}/{name}/out", f"{scratch_dir}/{name}/ck", files_per_batch=2)
         assert_same_rows([tuple(r) for r in result.collect()], _expected(odd_dir, name))
-
-
-def test_bounded_dedup_state_gives_the_same_totals_in_landing_order(spark, odd_dir, scratch_dir):
-    import os
-
-    table = pq.read_table(f"{odd_dir}/extract_deltas.parquet").sort_by("loaded_at")
-    landing = f"{scratch_dir}/landing"
-    os.makedirs(landing)
-    _land(table, landing, 4, 0)
-    result = monthly_sales_stream(spark, landing, f"{scratch_dir}/out", f"{scratch_dir}/ck",
-                                  files_per_batch=1, dedup_horizon="30 days")
-    assert_same_rows([tuple(r) for r in result.collect()], _expected(odd_dir, "stream_monthly_sales"))
