@@ -2,8 +2,9 @@
 
 The label is the line's late-delivery flag. Features are what is known when
 the order is placed -- shipping mode and its scheduled days, market,
-region, customer segment, payment type, quantity, amounts and the order's
-calendar position. Outcome columns (real shipping days, delivery status,
+region, customer segment, payment type, quantity, amounts, the order's
+calendar position and its dispatch plan (carrier, warehouse, distance, days
+until the promised delivery). Outcome columns (real shipping days, delivery status,
 order status, shipping date) are left out: they determine the label.
 
 Lines are split into training and held-out sets by a hash of the order id,
@@ -23,19 +24,31 @@ from pyspark.sql import functions as F
 
 from orderstar.functions.dates import parse_order_timestamp
 from orderstar.functions.money import finite_or_null
-from orderstar.sources.extract import read_extract
+from orderstar.sources.extract import read_extract, read_source
 
-CATEGORICAL = ["shipping_mode", "market", "order_region", "customer_segment", "type"]
+CATEGORICAL = ["shipping_mode", "market", "order_region", "customer_segment", "type", "carrier", "warehouse"]
 NUMERIC = [
     "days_for_shipment_scheduled", "order_item_quantity", "sales", "order_item_discount_rate",
     "product_price", "order_month", "order_weekday", "order_hour",
+    "distance_km", "promised_days",
 ]
 # Share of orders held out for evaluation, in twentieths.
 HELD_OUT_TWENTIETHS = 4
 
 
-def model_input(extract: DataFrame) -> DataFrame:
-    """Lines with the label, the split and plain-valued features (no NULL or NaN)."""
+def dispatch_plans(dispatch: DataFrame) -> DataFrame:
+    """One plan per order, with carriers and warehouses spelled alike."""
+    return dispatch.where("order_id is not null").select(
+        "order_id", *[F.lower(F.trim(c)).alias(c) for c in ("carrier", "warehouse")], "distance_km", "promised_date",
+    ).dropDuplicates(["order_id"])
+
+
+def model_input(extract: DataFrame, dispatch: DataFrame) -> DataFrame:
+    """Lines with the label, the split and plain-valued features (no NULL or NaN).
+
+    Orders without a dispatch plan take part with unknown carrier and warehouse.
+    """
+    lines = extract.join(dispatch_plans(dispatch), "order_id", "left")
     ts = parse_order_timestamp("order_date")
     held_out = F.pmod(F.xxhash64(F.coalesce(F.col("order_id"), F.col("order_item_id"))), F.lit(20)) < HELD_OUT_TWENTIETHS
     cols = [
@@ -51,8 +64,10 @@ def model_input(extract: DataFrame) -> DataFrame:
         F.coalesce(F.month(ts).cast("double"), F.lit(0.0)).alias("order_month"),
         F.coalesce(F.dayofweek(ts).cast("double"), F.lit(0.0)).alias("order_weekday"),
         F.coalesce(F.hour(ts).cast("double"), F.lit(0.0)).alias("order_hour"),
+        F.coalesce(finite_or_null("distance_km"), F.lit(0.0)).alias("distance_km"),
+        F.coalesce(F.date_diff("promised_date", F.to_date(ts)).cast("double"), F.lit(0.0)).alias("promised_days"),
     ]
-    return extract.select(*cols)
+    return lines.select(*cols)
 
 
 def late_delivery_pipeline(max_iter: int = 50, reg: float = 0.05) -> Pipeline:
@@ -83,6 +98,6 @@ def score_lines(model: PipelineModel, data: DataFrame) -> DataFrame:
 
 def run_late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on the training orders of the extract and score every line."""
-    data = model_input(read_extract(spark, source_dir))
+    data = model_input(read_extract(spark, source_dir), read_source(spark, source_dir, "order_dispatch"))
     model = train_late_delivery_model(data)
     return score_lines(model, data)

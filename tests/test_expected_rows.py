@@ -117,6 +117,7 @@ def test_model_learns_a_planted_signal_and_scores_unlabelled_lines(spark):
     # Late exactly when sent by "slow"; every tenth line has no flag.
     lines = [{"order_item_id": k, "order_id": k, "shipping_mode": ["slow", "fast"][k % 2],
               "late_delivery_risk": None if k % 10 == 0 else 1 - k % 2} for k in range(400)]
-    data = model_input(extract(spark, *lines))
+    plans = spark.createDataFrame([], "order_id long, carrier string, warehouse string, distance_km double, promised_date date")
+    data = model_input(extract(spark, *lines), plans)
     scored = score_lines(train_late_delivery_model(data), data).collect()
     assert len(scored) == 400 and all(r.predicted_late == 1 - r.order_item_id % 2 for r in scored)

@@ -2,7 +2,7 @@
 
 Only order-time features are used, so the score is compared with the
 constant predictor of the training late rate: on held-out orders it must be
-calibrated to that rate and lose no more than that predictor does.
+calibrated to that rate and lose clearly less than that predictor does.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ import math
 from pyspark.sql import functions as F
 
 from orderstar.plans.model import model_input, score_lines, train_late_delivery_model
-from orderstar.sources.extract import read_extract
+from orderstar.sources.extract import read_extract, read_source
 
 
 def test_model_scores_all_lines_and_matches_base_rate_on_held_out(spark, data_root):
     extract = read_extract(spark, f"{data_root}/sf0.1")
-    data = model_input(extract).cache()
+    data = model_input(extract, read_source(spark, f"{data_root}/sf0.1", "order_dispatch")).cache()
     model = train_late_delivery_model(data)
     scored = score_lines(model, data).cache()
     assert scored.count() == extract.count()
@@ -37,7 +37,7 @@ def test_model_scores_all_lines_and_matches_base_rate_on_held_out(spark, data_ro
                    log_loss(F.lit(base)).alias("base_loss")).first()
     assert abs(row.mean_score - base) < 0.02
     assert abs(row.rate - base) < 0.03
-    assert row.model_loss <= row.base_loss + 0.005
+    assert row.model_loss < row.base_loss - 0.01
     assert math.isfinite(row.model_loss)
 
 
@@ -47,5 +47,5 @@ def test_model_trains_after_staging_load_in_the_same_session(spark, small_dir, s
     from orderstar.sources.tables import TableStore
 
     load_staging(read_csv_lines(spark, small_dir), TableStore(spark, database="load_model", root=scratch_dir))
-    data = model_input(read_extract(spark, small_dir))
+    data = model_input(read_extract(spark, small_dir), read_source(spark, small_dir, "order_dispatch"))
     assert score_lines(train_late_delivery_model(data), data).count() == data.count()
