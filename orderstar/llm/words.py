@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are tokenised together up to this many bytes, which bounds a worker's memory.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 _GENERATOR = np.random.Generator(np.random.PCG64(20240611))
 BYTE_CODES = _GENERATOR.integers(0, 2**64, 256, dtype=np.uint64)
