@@ -19,6 +19,15 @@ from orderstar.llm.substring_dedup import remove_repeats
 
 #: Documents go if less than this share of their letters belongs to one language.
 LEAST_LANGUAGE_SHARE = 0.5
+#: Documents that a Python worker gets at once. Texts are long, so Spark's usual 10,000 would fill much memory.
+BATCH_ROWS = 2500
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Lets the session send at most BATCH_ROWS rows to a Python worker at once."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting, "10000")) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -27,6 +36,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     Texts that are NULL or have no letters go. If no document names its
     language, all others stay.
     """
+    bound_batches(spark)
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -36,6 +46,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near-copies, once. Documents without a doc_id stay."""
+    bound_batches(spark)
     groups = near_duplicates(docs, shingle=3, max_bits=2)
     first = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "first_copies")
     kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -44,6 +55,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those of which nothing is left go."""
+    bound_batches(spark)
     cut = remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
     length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
@@ -51,12 +63,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that leak no benchmark item."""
+    bound_batches(spark)
     found = find_leaks(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
     return found.where(F.size("leaks") == 0).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Training sequences: which part of which document goes into which."""
+    bound_batches(spark)
     return pack(word_lengths(docs))
 
 
