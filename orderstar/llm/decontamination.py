@@ -125,7 +125,8 @@ def latent_basis(spark: SparkSession, rows: list[list[int]], weights: np.ndarray
     rows and back, and the sums are made orthogonal for the next round.
     """
     rank = min(rank, len(rows), len(weights))
-    table = spark.createDataFrame([(row,) for row in rows], "places array<int>").repartition(max(1, len(rows) // 2048)).persist()
+    # An Arrow table needs no Python workers besides those that the tasks use anyway.
+    table = spark.createDataFrame(pa.table({"places": pa.array(rows, pa.list_(pa.int32()))})).repartition(max(1, len(rows) // 2048)).persist()
     directions = np.random.Generator(np.random.PCG64(7)).standard_normal((len(weights), rank))
     for _ in range(rounds):
         shared = sent(table, (directions * weights[:, None]).astype(np.float32))
