@@ -17,8 +17,6 @@ from orderstar.llm.simhash import near_duplicates
 from orderstar.llm.storage import stored
 from orderstar.llm.substring_dedup import remove_repeats
 
-#: Documents go if less than this share of their letters belongs to one language.
-LEAST_LANGUAGE_SHARE = 0.5
 #: Documents that a Python worker gets at once. Texts are long, so Spark's usual 10,000 would fill much memory.
 BATCH_ROWS = 2500
 
@@ -31,7 +29,7 @@ def bound_batches(spark: SparkSession) -> None:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents written mainly in one of the languages that the table names; a missing ``lang`` is filled in.
+    """Documents written in one or more of the languages that the table names; a missing ``lang`` becomes the main one.
 
     Texts that are NULL or have no letters go. If no document names its
     language, all others stay.
@@ -40,7 +38,7 @@ def keep_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SHARE))
+    found = identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from orderstar.llm.language_id import identify_languages, learn_languages
 from tests.llm.samples import documents, words
 
 
@@ -33,5 +34,15 @@ def test_stages_keep_clean_documents(spark, scratch_dir):
     assert all(texts[k].text == text for k, text, _ in clean)
 
 
+def test_texts_in_several_languages_stay(spark, scratch_dir):
+    rng = random.Random(10)
+    rows = [(k, words(rng, 60, lang), lang) for k, lang in enumerate(["aa", "bb", "cc"] * 10)]
+    mixed = "\n".join([words(rng, 40, "cc"), words(rng, 60, "aa"), words(rng, 45, "bb")])
+    docs = documents(spark, [*rows, (30, mixed), (31, "12 !?")])
+    score = {r.doc_id: r.score for r in identify_languages(docs, learn_languages(docs)).collect()}[30]
+    assert 0 < score < 0.5
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, scratch_dir).collect()) == list(range(31))
+
+
 def test_run_over_an_odd_table(spark, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
