@@ -39,6 +39,8 @@ LEAST_COSINE = 0.3
 #: Share of a passage's words that must stand in a document in order: by themselves, and together with the answer.
 VERBATIM = 0.8
 PARAPHRASE = 0.65
+#: Where an item has no answer of its own, so many of its words stand for it: the closing ones or the rarest ones.
+KEY_WORDS = 5
 #: From this share on, the words around are looked at too: repeated lines or insertions may stretch the passage.
 PARTIAL = 0.5
 #: Bytes of benchmark text that are searched for in one pass over the documents.
@@ -47,11 +49,11 @@ PASS_BYTES = 4 << 20
 
 @dataclass
 class Passage:
-    """Part of a benchmark item as word hashes; ``answer`` is how the item ends."""
+    """Part of a benchmark item as word hashes; any of ``answers`` confirms a paraphrase."""
 
     item_id: int
     words: list[int]
-    answer: list[int]
+    answers: list[list[int]]
 
 
 @dataclass
@@ -81,7 +83,11 @@ def word_places(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
 
 
 def item_passages(items: pa.Table) -> list[Passage]:
-    """Passages of (item_id, text, answer); without an answer, the last sentence counts as such."""
+    """Passages of (item_id, text, answer); without an answer, the last sentence counts as such.
+
+    A last sentence that is most of the item says no more than the item itself,
+    so such passages get no answers here.
+    """
     texts = items.column("text").to_pylist()
     answers = [a or re.split(r"(?<=[.!?:])\s+", (t or "").strip())[-1] for a, t in zip(items.column("answer").to_pylist(), texts)]
     hashes = []
@@ -89,10 +95,12 @@ def item_passages(items: pa.Table) -> list[Passage]:
         found = [(words.hashes(), words.offsets) for words in read_words(pa.array(column, pa.string()))]
         hashes.append([h[a:b].tolist() for h, offsets in found for a, b in zip(offsets, offsets[1:])])
     passages = []
-    for item_id, words, answer in zip(items.column("item_id").to_pylist(), *hashes):
+    given = items.column("answer").to_pylist()
+    for item_id, words, answer, own in zip(items.column("item_id").to_pylist(), *hashes, given):
         if len(words) >= LEAST_WORDS:
             starts = [*range(0, len(words) - PASSAGE, PASSAGE), max(0, len(words) - PASSAGE)]
-            passages += [Passage(item_id, words[a : a + PASSAGE], answer) for a in starts]
+            answers = [answer] if answer and (own or 2 * len(answer) <= len(words)) else []
+            passages += [Passage(item_id, words[a : a + PASSAGE], answers) for a in starts]
     return passages
 
 
@@ -152,10 +160,14 @@ def learn_leaks(docs: DataFrame, items: pa.Table) -> LeakModel | None:
     passages = item_passages(items)
     if not passages:
         return None
-    vocabulary = np.unique(np.array([word for p in passages for word in p.words + p.answer], np.uint64))
+    vocabulary = np.unique(np.array([word for p in passages for part in (p.words, *p.answers) for word in part], np.uint64))
     n, found = document_frequencies(docs, vocabulary)
     weights = np.log((n + 2) / (found + 1))
     rows = [np.searchsorted(vocabulary, np.array(p.words, np.uint64)).tolist() for p in passages]
+    for passage, row in zip(passages, rows, strict=True):
+        if not passage.answers:
+            rarest = np.sort(np.argsort(-weights[row], kind="stable")[:KEY_WORDS])
+            passage.answers = [passage.words[-KEY_WORDS:], [passage.words[k] for k in rarest]]
     basis = latent_basis(docs.sparkSession, rows, weights, RANK) * weights[:, None]
     latent = np.stack([basis[row].sum(0) / np.sqrt((weights[row] ** 2).sum()) for row in rows])
     # A place after the last one stands for all words that no item has.
@@ -235,7 +247,7 @@ def places_as_bits(words: list[int]) -> dict[int, int]:
     return masks
 
 
-def text_leaks(words: Words, model: LeakModel, masks: list[tuple[dict[int, int], dict[int, int]]]) -> list[dict[int, tuple]]:
+def text_leaks(words: Words, model: LeakModel, masks: list[list[dict[int, int]]]) -> list[dict[int, tuple]]:
     """Per text, the best leak of each item: (item_id, share, first word, end)."""
     places = word_places(words.hashes(), model.vocabulary)
     # Only words of the vocabulary can be part of a passage or an answer.
@@ -257,7 +269,8 @@ def text_leaks(words: Words, model: LeakModel, masks: list[tuple[dict[int, int],
             share = common_length(bits, stretch) / len(passage.words)
         if share < PARAPHRASE:
             continue
-        if share < VERBATIM and common_length(masks[place][1], stretch) < VERBATIM * max(1, len(passage.answer)):
+        answers = zip(masks[place][1:], passage.answers, strict=True)
+        if share < VERBATIM and not any(common_length(mask, stretch) >= VERBATIM * len(answer) for mask, answer in answers):
             continue
         if share > found[text].get(passage.item_id, (0, 0.0))[1]:
             base = int(words.offsets[text])
@@ -291,7 +304,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             model = pickle.loads(shared.value)
-            masks = [tuple(places_as_bits(model.placed(part)) for part in (p.words, p.answer)) for p in model.passages]
+            masks = [[places_as_bits(model.placed(part)) for part in (p.words, *p.answers)] for p in model.passages]
             for batch in batches:
                 found = [list(x.values()) for words in read_words(batch.column(at)) for x in text_leaks(words, model, masks)]
                 before = batch.column(len(kept)).to_pylist()

@@ -55,3 +55,16 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert {k: v for k, v in found.items() if v} == {k: {v} for k, v in leaked.items()}
     assert find_leaks(documents(spark, rows), benchmark.where("false")).where("size(leaks) > 0").count() == 0
     assert find_leaks(documents(spark, []), benchmark).count() == 0
+
+
+def test_paraphrases_of_one_sentence_are_found(spark):
+    rng = random.Random(11)
+    items = [words(rng, 24).split() for _ in range(8)]
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    rows = [(100 + k, words(rng, 200)) for k in range(20)]
+    for k, item in enumerate(items):
+        # Every third word but the closing ones is another: three quarters stay.
+        changed = ["other" if i % 3 == 0 and i < 18 else word for i, word in enumerate(item)]
+        rows.append((k, " ".join([words(rng, 50), *changed, words(rng, 50)])))
+    found = {r.doc_id: [x.item_id for x in r.leaks] for r in find_leaks(documents(spark, rows), benchmark).collect()}
+    assert found == {k: [k] if k < 100 else [] for k, _ in rows}
