@@ -6,7 +6,8 @@ gives the latent space of these passages. Every stretch of every document is
 projected into it and compared with the passages by cosine. Where that is high
 enough, the longest common subsequence of words decides: most of the passage
 must stand there in order, or a good part of it together with the answer, as in
-a paraphrase.
+a paraphrase. Items of a few words have too little to compare; they are searched
+for word by word, together with their answer.
 """
 
 from __future__ import annotations
@@ -24,12 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderstar.llm.storage import sent
-from orderstar.llm.words import IS_MARK, Words, column_words
+from orderstar.llm.words import IS_MARK, Words, column_words, window_hashes
 
 #: Words of a benchmark passage; longer items are several passages.
 PASSAGE = 48
-#: Items with fewer words are too common to prove a leak.
+#: Items with fewer words must stand in a document exactly.
 LEAST_WORDS = 8
+#: Characters of scripts that put no spaces between words. Each counts as a word, but says about half as much.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+#: The punctuation of these scripts.
+WIDE_MARKS = r"[\x{3001}-\x{3003}\x{3008}-\x{3011}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
 #: Documents are compared in stretches that begin at every such number of words.
 STRIDE = 16
 #: Dimensions of the latent space.
@@ -56,10 +61,20 @@ class Passage:
     answers: list[list[int]]
 
 
+@dataclass
+class ShortItem:
+    """A benchmark item of a few words; ``answer`` is the hash of its answer, which has ``answer_words`` words, if any."""
+
+    item_id: int
+    answer: int
+    answer_words: int
+
+
 @dataclass
 class LeakModel:
-    """The latent space: ``vocabulary`` (sorted word hashes), their ``weights``, ``basis`` (word, dimension), and the passages in it."""
+    """``short`` items by their number of words and hash, and the latent space: ``vocabulary`` (sorted word hashes), their ``weights``, ``basis`` (word, dimension), and the passages in it."""
 
+    short: dict[int, dict[int, list[ShortItem]]]
     passages: list[Passage]
     vocabulary: np.ndarray
     weights: np.ndarray
@@ -71,8 +86,9 @@ class LeakModel:
 
 
 def read_words(texts: pa.Array) -> Iterator[Words]:
-    """The lower-case words of each text, without punctuation."""
-    return column_words(pc.utf8_lower(texts), IS_MARK)
+    """The lower-case words of each text, without punctuation; in scripts without spaces, the characters."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), UNSPACED, r" \1 ")
+    return column_words(pc.replace_substring_regex(spaced, WIDE_MARKS, " "), IS_MARK)
 
 
 def word_places(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
@@ -82,26 +98,36 @@ def word_places(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == hashes, at, len(vocabulary)) if len(vocabulary) else at
 
 
-def item_passages(items: pa.Table) -> list[Passage]:
-    """Passages of (item_id, text, answer); without an answer, the last sentence counts as such.
+def sequence_hash(words: list[int]) -> int:
+    return int(window_hashes(np.array(words, np.uint64), len(words))[0]) if words else 0
+
 
-    A last sentence that is most of the item says no more than the item itself,
+def item_passages(items: pa.Table) -> tuple[dict[int, dict[int, list[ShortItem]]], list[Passage]]:
+    """The short items and the passages of all others, from (item_id, text, answer).
+
+    In passages without an answer, the last sentence counts as such. A last sentence that is most of the item says no more than the item itself,
     so such passages get no answers here.
     """
     texts = items.column("text").to_pylist()
-    answers = [a or re.split(r"(?<=[.!?:])\s+", (t or "").strip())[-1] for a, t in zip(items.column("answer").to_pylist(), texts)]
+    answers = [a or re.split(r"(?<=[.!?:])\s+|(?<=[。！？])(?=.)", (t or "").strip())[-1] for a, t in zip(items.column("answer").to_pylist(), texts)]
     hashes = []
     for column in (texts, answers):
         found = [(words.hashes(), words.offsets) for words in read_words(pa.array(column, pa.string()))]
         hashes.append([h[a:b].tolist() for h, offsets in found for a, b in zip(offsets, offsets[1:])])
+    short: dict[int, dict[int, list[ShortItem]]] = {}
     passages = []
     given = items.column("answer").to_pylist()
-    for item_id, words, answer, own in zip(items.column("item_id").to_pylist(), *hashes, given):
-        if len(words) >= LEAST_WORDS:
+    characters = pc.count_substring_regex(pa.array(texts, pa.string()), UNSPACED).to_pylist()
+    for item_id, words, answer, own, unspaced in zip(items.column("item_id").to_pylist(), *hashes, given, characters):
+        if words and len(words) - unspaced / 2 < LEAST_WORDS:
+            answer = answer if own else []
+            item = ShortItem(item_id, sequence_hash(answer), len(answer))
+            short.setdefault(len(words), {}).setdefault(sequence_hash(words), []).append(item)
+        elif words:
             starts = [*range(0, len(words) - PASSAGE, PASSAGE), max(0, len(words) - PASSAGE)]
             answers = [answer] if answer and (own or 2 * len(answer) <= len(words)) else []
             passages += [Passage(item_id, words[a : a + PASSAGE], answers) for a in starts]
-    return passages
+    return short, passages
 
 
 def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[int, np.ndarray]:
@@ -156,10 +182,11 @@ def latent_basis(spark: SparkSession, rows: list[list[int]], weights: np.ndarray
 
 
 def learn_leaks(docs: DataFrame, items: pa.Table) -> LeakModel | None:
-    """The latent space of ``items`` (item_id, text, answer); None if none of them has enough words."""
-    passages = item_passages(items)
+    """The latent space of ``items`` (item_id, text, answer); None if none of them has words."""
+    short, passages = item_passages(items)
     if not passages:
-        return None
+        nothing = np.empty(0)
+        return LeakModel(short, [], nothing.astype(np.uint64), nothing, nothing, nothing) if short else None
     vocabulary = np.unique(np.array([word for p in passages for part in (p.words, *p.answers) for word in part], np.uint64))
     n, found = document_frequencies(docs, vocabulary)
     weights = np.log((n + 2) / (found + 1))
@@ -172,7 +199,7 @@ def learn_leaks(docs: DataFrame, items: pa.Table) -> LeakModel | None:
     latent = np.stack([basis[row].sum(0) / np.sqrt((weights[row] ** 2).sum()) for row in rows])
     # A place after the last one stands for all words that no item has.
     basis = np.concatenate([basis, np.zeros((1, basis.shape[1]))]).astype(np.float32)
-    return LeakModel(passages, vocabulary, np.append(weights, np.median(weights)), basis, latent.astype(np.float32))
+    return LeakModel(short, passages, vocabulary, np.append(weights, np.median(weights)), basis, latent.astype(np.float32))
 
 
 def near_passages(words: Words, places: np.ndarray, model: LeakModel) -> Iterator[tuple[int, int, int, int]]:
@@ -247,14 +274,40 @@ def places_as_bits(words: list[int]) -> dict[int, int]:
     return masks
 
 
+def short_leaks(words: Words, hashes: np.ndarray, model: LeakModel) -> Iterator[tuple[int, int, int, int]]:
+    """(text, first word, end, item_id) of the short items that stand in a text, with their answer near by."""
+    for length, items in model.short.items():
+        windows = window_hashes(hashes, length)
+        hits = np.flatnonzero(np.isin(windows, np.array(list(items), np.uint64)))
+        texts = np.searchsorted(words.offsets, hits, side="right") - 1
+        inside = hits + length <= words.offsets[texts + 1]
+        for text, start in zip(texts[inside].tolist(), hits[inside].tolist(), strict=True):
+            for item in items[int(windows[start])]:
+                first, end = start, start + length
+                if item.answer_words:
+                    reach = PASSAGE + item.answer_words
+                    low, high = max(start - reach, int(words.offsets[text])), min(end + reach, int(words.offsets[text + 1]))
+                    at = np.flatnonzero(window_hashes(hashes[low:high], item.answer_words) == np.uint64(item.answer))
+                    if not len(at):
+                        continue
+                    first, end = min(first, low + int(at[0])), max(end, low + int(at[0]) + item.answer_words)
+                yield text, first, end, item.item_id
+
+
 def text_leaks(words: Words, model: LeakModel, masks: list[list[dict[int, int]]]) -> list[dict[int, tuple]]:
     """Per text, the best leak of each item: (item_id, share, first word, end)."""
-    places = word_places(words.hashes(), model.vocabulary)
+    hashes = words.hashes()
+    found: list[dict[int, tuple]] = [{} for _ in range(len(words.offsets) - 1)]
+    for text, start, end, item_id in short_leaks(words, hashes, model):
+        base = int(words.offsets[text])
+        found[text].setdefault(item_id, (item_id, 1.0, start - base, end - base))
+    if not model.passages:
+        return found
+    places = word_places(hashes, model.vocabulary)
     # Only words of the vocabulary can be part of a passage or an answer.
     known = np.flatnonzero(places < len(model.vocabulary))
     before = np.searchsorted(known, np.arange(0, len(places) + 1))
     tokens = places[known]
-    found: list[dict[int, tuple]] = [{} for _ in range(len(words.offsets) - 1)]
     for text, start, end, place in near_passages(words, places, model):
         passage = model.passages[place]
         stretch = tokens[before[start] : before[end]].tolist()
@@ -283,9 +336,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Each leak names the ``item_id`` of ``benchmark`` (item_id, text, and
     optionally answer), the ``share`` of its passage found, and the stretch of
-    words (``first_word`` to ``end_word``) that holds it. Items without text
-    or with fewer than LEAST_WORDS words are not searched for. NULL texts are
-    clean. A large benchmark takes several passes over the documents.
+    words (``first_word`` to ``end_word``) that holds it. Characters of scripts
+    without spaces count as words. Every item that has words is searched for,
+    even a single word: a benchmark should hold nothing shorter than what must
+    not be in a document. NULL texts are clean. A large benchmark takes several passes over the documents.
     """
     kept = [c for c in docs.columns if c != "leaks"]
     docs = docs.select(*kept)
