@@ -1,12 +1,11 @@
-"""Removal of passages that earlier documents already hold, by relative Lempel-Ziv factors.
+"""Removal of passages that earlier documents already hold, by matching blocks of words.
 
-Every document is parsed against all documents with a smaller doc_id: a factor
-is a stretch of words that one of them holds too, and factors of at least
-``window`` words are removed. The reference is indexed in blocks. A block is
-the stretch of windows that share the smallest hash among their short word
+Every stretch of at least ``window`` words that a document with a smaller
+doc_id holds too is removed. Texts are compared in blocks. A block is the
+stretch of windows that share the smallest hash among their short word
 sequences, so equal passages are cut into equal blocks wherever they stand. A
-block that an earlier document holds whole extends a factor at once. Only at
-factor boundaries, where blocks agree in part, are single windows compared.
+block that an earlier document holds whole is removed at once. Only at the ends
+of repeated stretches, where blocks agree in part, are single windows compared.
 
 All comparisons are joins and grouped minima over hashes. No group is ever
 gathered: a passage shared by any number of documents costs one row per
