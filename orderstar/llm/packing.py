@@ -34,30 +34,46 @@ def best_fit(sizes: np.ndarray, lengths: tuple[int, ...]) -> tuple[np.ndarray, l
     open_bins: list[list[int]] = [[] for _ in range(lengths[-1] + 1)]
     spaces = 0
     order = np.argsort(-sizes, kind="stable")
-    smallest = int(sizes.min(initial=1))
-    for piece, size in zip(order.tolist(), sizes[order].tolist(), strict=True):
+    # Tokens of the pieces from each place in the order on, and the first place whose piece fits into each space.
+    tokens = np.append(np.cumsum(sizes[order][::-1])[::-1], 0).tolist()
+    fits = np.searchsorted(-sizes[order], -np.arange(lengths[-1] + 1)).tolist()
+    free = np.zeros(lengths[-1] + 1, np.int64)  # tokens that the open bins have left, by the space of each
+    for done, (piece, size) in enumerate(zip(order.tolist(), sizes[order].tolist(), strict=True), 1):
         fitting = spaces >> size
         if fitting:
             space = size + (fitting & -fitting).bit_length() - 1
             place = open_bins[space].pop()
             if not open_bins[space]:
                 spaces ^= 1 << space
+            free[space] -= space
         else:
-            space = min((n for n in lengths if n >= size), key=lambda n: _cost_per_token(n, size, smallest))
+            costs = {}
+            for length in (n for n in lengths if n >= size):
+                coming = tokens[max(done, fits[length - size])]
+                # Larger pieces fill greater spaces first; only what they leave there takes its share.
+                narrow, wide = int(free[: length - size + 1].sum()), int(free[length - size + 1 :].sum())
+                costs[length] = _cost_per_token(length, size, coming, narrow + max(0, wide - (tokens[done] - coming)))
+            space = min(costs, key=costs.get)
             place = len(filled)
             filled.append(0)
         bins[piece] = place
         filled[place] += size
         left = space - size
+        free[left] += left
         if left:
             open_bins[left].append(place)
             spaces |= 1 << left
     return bins, [next(n for n in lengths if n >= size) for size in filled]
 
 
-def _cost_per_token(length: int, size: int, smallest: int) -> float:
-    """The cost of a new bin per token that it will hold: the space that the piece leaves fills up but for a small rest."""
-    later = max(0, length - size - smallest)
+def _cost_per_token(length: int, size: int, coming: int, free: int) -> float:
+    """The cost of a new bin per token that it will hold.
+
+    ``coming`` tokens are in pieces that fit beside the first one of ``size``.
+    The bin shares them with the ``free`` space of other open bins.
+    """
+    left = length - size
+    later = left * min(1.0, coming / max(1, free + left))
     return length * (1 + length / BALANCED_LENGTH) / (size + later)
 
 

@@ -47,3 +47,15 @@ def test_bins_shrink_to_their_contents():
     bins, lengths = best_fit(np.array([900, 100, 24, 3000, 1000]), (1024, 2048, 4096))
     assert bins[3] == bins[4] and lengths[bins[3]] == 4096
     assert bins[0] == bins[1] == bins[2] and lengths[bins[0]] == 1024
+
+
+def test_longer_bins_where_too_few_small_pieces_are_left():
+    import numpy as np
+
+    # Two pieces of 600 share a bin of 2048 with one of 700; a tiny piece does not make bins of 1024 fill up.
+    sizes = np.array([700, 600, 600] * 50 + [2])
+    bins, lengths = best_fit(sizes, (1024, 2048, 4096))
+    assert np.all(np.bincount(bins, weights=sizes) <= lengths)
+    assert sum(lengths) < 1.2 * sizes.sum()
+    # The last bin was opened for more than came.
+    assert best_fit(np.array([600, 300, 2]), (1024, 2048))[1] == [1024]
