@@ -191,6 +191,27 @@ def test_files_on_storage_read_like_their_lines(spark, made_up, scratch_dir):
     assert_same_rows(actual, brute_force_staging(rows))
 
 
+def test_large_files_are_read_by_several_tasks(spark, scratch_dir):
+    from orderstar.sources.csv_files import read_file_lines
+
+    # Made-up lines, some of them Latin-1.
+    files = {f"{name}.csv": [b"%d caf\xe9 " % k + b"x" * (k % 50) for k in range(n)] for name, n in (("a b+c", 300), ("d%20e", 70))}
+    for name, lines in files.items():
+        with open(f"{scratch_dir}/{name}", "wb") as fh:
+            fh.write(b"\r\n".join(lines))
+    setting = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "1000")
+    try:
+        read = read_file_lines(spark, scratch_dir)
+        tasks = read.rdd.getNumPartitions()
+        found = sorted((r.file_name, r.line_no, bytes(r.line)) for r in read.collect())
+    finally:
+        spark.conf.set(setting, usual)
+    assert tasks > len(files)
+    assert found == sorted((name, k, line) for name, lines in files.items() for k, line in enumerate(lines, 1))
+
+
 def test_ingest_shape_counts_rows_and_columns(made_up):
     from orderstar.sources.csv_lines import ingest_shape
 
