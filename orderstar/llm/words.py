@@ -56,15 +56,23 @@ class Words:
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """One 64-bit hash per word; ``lower`` first lower-cases A-Z."""
-        if not len(self.starts):
-            return np.empty(0, np.uint64)
         sizes = self.ends - self.starts
-        first = np.cumsum(sizes) - sizes
-        place = np.arange(int(sizes.sum()), dtype=np.int64) - np.repeat(first, sizes)
-        letters = self.data[place + np.repeat(self.starts, sizes)]
-        codes = BYTE_CODES[LOWER[letters] if lower else letters]
-        codes *= powers(BASE, int(sizes.max()))[place]
-        return mix(np.add.reduceat(codes, first) + sizes.astype(np.uint64))
+        total = np.cumsum(sizes)
+        result = np.empty(len(sizes), np.uint64)
+        begin = 0
+        # A long text is hashed in pieces, since each letter takes several numbers on the way.
+        while begin < len(sizes):
+            done = total[begin] - sizes[begin]
+            end = max(begin + 1, int(np.searchsorted(total, done + GROUP_BYTES, side="right")))
+            part = sizes[begin:end]
+            first = total[begin:end] - part - done
+            place = np.arange(int(part.sum()), dtype=np.int64) - np.repeat(first, part)
+            letters = self.data[place + np.repeat(self.starts[begin:end], part)]
+            codes = BYTE_CODES[LOWER[letters] if lower else letters]
+            codes *= powers(BASE, int(part.max()))[place]
+            result[begin:end] = mix(np.add.reduceat(codes, first) + part.astype(np.uint64))
+            begin = end
+        return result
 
 
 def column_words(texts: pa.Array, between: np.ndarray = IS_SPACE) -> Iterator[Words]:
