@@ -14,6 +14,7 @@ tells known pairs from others.
 
 from __future__ import annotations
 
+import json
 import os
 import pickle
 import re
@@ -31,11 +32,13 @@ from pyspark.sql import functions as F
 from orderstar.llm.storage import sent, stored
 from orderstar.llm.words import BASE, mix
 
+#: How byte-level BPE cuts texts into words.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: From a space that follows no other white space up to the next such space.
 UNIT = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*)*")
 CUT = re.compile(r"(?<=\S) ")
-#: Characters tokenised together, and units and tokens that a task remembers. They bound a worker's memory.
-GROUP_CHARS, KNOWN_UNITS, KNOWN_TOKENS = 1 << 20, 400_000, 4_000_000
+#: Characters tokenised together, and units and links that a task remembers. They bound a worker's memory.
+GROUP_CHARS, KNOWN_UNITS, KNOWN_LINKS = 1 << 18, 200_000, 2_000_000
 #: Pairs that a task counts before it passes them on.
 COUNTED_PAIRS = 4_000_000
 #: Blocks of pairs that get a hash function of their own.
@@ -54,25 +57,25 @@ class Aligner:
 
     def __init__(self, byte_level: bytes, pieces: bytes, measure: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a = Tokenizer.from_str(byte_level.decode())
-        self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=pieces)
         # Byte-level vocabularies write printable bytes as themselves and the others as characters from 256 on.
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         octets = {chr(c): c for c in plain} | {chr(256 + k): c for k, c in enumerate(sorted(set(range(256)) - set(plain)))}
-        vocabulary = self.a.get_vocab(with_added_tokens=True)
-        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
-        for token, number in vocabulary.items():
-            self.bytes_a[number] = bytes(octets[c] for c in token)
+        description = json.loads(byte_level)
+        special = {token["content"] for token in description["added_tokens"]}
+        vocabulary = {bytes(octets[c] for c in token): k for token, k in description["model"]["vocab"].items() if token not in special}
+        # Merges are numbered in their order, so the numbers do as ranks. Special tokens are left out: in texts they are plain.
+        self.a = Encoding("a", pat_str=WORDS, mergeable_ranks=vocabulary, special_tokens={})
         self.bytes_b = [
             bytes([int(self.b.id_to_piece(k)[3:5], 16)]) if self.b.is_byte(k) else self.b.id_to_piece(k).replace("▁", " ").encode()
             for k in range(self.b.get_piece_size())
         ]
         self.size_b = len(self.bytes_b)
-        self.lengths_a, self.lengths_b = (np.array([len(t) for t in table]) for table in (self.bytes_a, self.bytes_b))
-        digits = np.array([str(k).encode() for k in range(max(len(self.bytes_a), self.size_b))])
+        self.lengths_a, self.lengths_b = np.zeros(max(vocabulary.values()) + 1, np.int64), np.array([len(t) for t in self.bytes_b])
+        self.lengths_a[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        digits = np.array([str(k).encode() for k in range(max(len(self.lengths_a), self.size_b))])
         self.digits = digits.view(np.uint8).reshape(len(digits), -1)
         self.measure = measure
         self.forget()
@@ -86,22 +89,23 @@ class Aligner:
 
     def learn(self, units: list[str]) -> None:
         """Adds units that are not known yet."""
-        a = [found.ids for found in self.a.encode_batch(units, add_special_tokens=False)]
+        a = [self.a.encode_ordinary(unit) for unit in units]
         # It adds a space to every text but an empty one.
         lone = [self.b.piece_to_id("▁")]
         b = [ids or lone for ids in self.b.encode([unit[1:] for unit in units], num_threads=1)]
         wrong = np.zeros(len(units), bool)
-        for k, unit in enumerate(units):
-            text = unit.encode()
-            if b"".join([self.bytes_a[t] for t in a[k]]) != text or b"".join([self.bytes_b[t] for t in b[k]]) != text:
-                wrong[k], a[k], b[k] = True, [], []
+        # Byte-level tokens always give back the text. The others mostly do, so all are compared at once first.
+        if b"".join(map(self.bytes_b.__getitem__, chain.from_iterable(b))) != "".join(units).encode():
+            for k, unit in enumerate(units):
+                if b"".join([self.bytes_b[t] for t in b[k]]) != unit.encode():
+                    wrong[k], a[k], b[k] = True, [], []
         (ids_a, edge_a), (ids_b, edge_b) = _flat(a), _flat(b)
         ends_a, ends_b = np.cumsum(self.lengths_a[ids_a]), np.cumsum(self.lengths_b[ids_b])
         unit_ends = np.append(0, ends_a)[edge_a]
         # Two tokens overlap in exactly one stretch between neighbouring token ends.
-        ends = np.union1d(ends_a, ends_b)
+        ends = distinct(np.concatenate([ends_a, ends_b]))
         pairs = ids_a[np.searchsorted(ends_a, ends)] * self.size_b + ids_b[np.searchsorted(ends_b, ends)]
-        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        common = ends_a[_is_in(ends_a, ends_b)]
         groups = np.searchsorted(common, unit_ends, side="right")
         text, text_edges = self._group_text(ids_a, ids_b, ends_a, ends_b, common)
         cuts = text_edges[edge_a + edge_b].tolist()
@@ -123,7 +127,7 @@ class Aligner:
         letters = np.zeros((len(ids_a) + len(ids_b), self.digits.shape[1] + 1), np.uint8)
         for ids, ends, place, last in ((ids_a, ends_a, place_a, "|"), (ids_b, ends_b, place_b, ";")):
             letters[place, :-1] = self.digits[ids]
-            letters[place, -1] = np.where(np.isin(ends, common, assume_unique=True), ord(last), ord(","))
+            letters[place, -1] = np.where(_is_in(ends, common), ord(last), ord(","))
         used = letters != 0
         return letters[used].tobytes(), np.append(0, np.cumsum(used.sum(1)))
 
@@ -143,7 +147,7 @@ class Aligner:
             if group and (size + len(text) > GROUP_CHARS or row == len(texts)):
                 yield row - len(group), self.numbers(group)
                 group, size = [], 0
-            if not group and (len(self.known) > KNOWN_UNITS or len(self.pairs) > KNOWN_TOKENS):
+            if not group and (len(self.known) > KNOWN_UNITS or len(self.pairs) > KNOWN_LINKS):
                 self.forget()
             if len(text) > GROUP_CHARS:
                 yield row, [np.concatenate([self.numbers([UNIT.findall(part)])[0] for part in _parts(" " + text)])]
@@ -160,6 +164,19 @@ class Aligner:
         return result.hexdigest()
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
+def _is_in(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each value is among the ``others``, which must be sorted."""
+    if not len(others):
+        return np.zeros(len(values), bool)
+    return others[np.minimum(np.searchsorted(others, values), len(others) - 1)] == values
+
+
 def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     edges = np.append(0, np.cumsum([len(part) for part in lists], dtype=np.int64))
     return np.fromiter(chain.from_iterable(lists), np.int64, int(edges[-1])), edges
@@ -238,9 +255,13 @@ def pair_counts(docs: DataFrame, tokenizers) -> DataFrame:
         pairs, counts, new, size = np.empty(0, np.int64), np.empty(0, np.int64), [], 0
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
-            every, place = np.unique(np.concatenate([pairs, *new]), return_inverse=True)
-            total = np.bincount(place, np.concatenate([counts, np.ones(len(place) - len(counts))]), len(every))
-            return every, total.astype(np.int64)
+            fresh = np.sort(np.concatenate([pairs[:0], *new]))
+            first = np.flatnonzero(np.append(True, fresh[1:] != fresh[:-1])[: len(fresh)])
+            every = distinct(np.concatenate([pairs, fresh[first]]))
+            total = np.zeros(len(every), np.int64)
+            total[np.searchsorted(every, pairs)] += counts
+            total[np.searchsorted(every, fresh[first])] += np.diff(np.append(first, len(fresh)))
+            return every, total
 
         def rows() -> pa.RecordBatch:
             columns = [block_of(pairs), np.full(len(pairs), part), pairs, counts]
@@ -299,11 +320,11 @@ def _document_pairs(aligner: Aligner, texts: list[np.ndarray]) -> np.ndarray:
     units = np.concatenate(texts)
     wrong = np.zeros(len(texts), bool)
     wrong[owners[aligner.values[units, 0] > 0]] = True
-    kept = np.unique(((owners << 32) | units)[~wrong[owners]])
+    kept = distinct(((owners << 32) | units)[~wrong[owners]])
     owners, units = kept >> 32, kept & 0xFFFFFFFF
     sizes = aligner.edges[units + 1] - aligner.edges[units]
     place = np.arange(sizes.sum()) + np.repeat(aligner.edges[units] - (np.cumsum(sizes) - sizes), sizes)
-    return np.unique((np.repeat(owners, sizes) << 42) | aligner.pairs[place]) & ((1 << 42) - 1)
+    return distinct((np.repeat(owners, sizes) << 42) | aligner.pairs[place]) & ((1 << 42) - 1)
 
 
 class PairTable:
