@@ -43,3 +43,16 @@ def order_calendar_date(text: Column | str, strict: bool = False) -> Column:
 def month_start(date: Column | str) -> Column:
     """First day of the date's calendar month, as a date."""
     return F.trunc(_col(date), "month")
+
+
+def wall_clock_micros(time: Column | str) -> Column:
+    """Microseconds from 1970 to a time without zone, whatever the session's zone."""
+    time = _col(time)
+    minutes = (F.unix_date(time.cast("date")) * 24 + F.hour(time)) * F.lit(60).cast("bigint") + F.minute(time)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("bigint")
+
+
+def wall_clock(micros: Column | str) -> Column:
+    """The time without zone that lies so many microseconds after 1970."""
+    seconds = _col(micros).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))

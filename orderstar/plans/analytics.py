@@ -165,6 +165,35 @@ def monthly_region_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
+# Reports within the report of subtotals, and what each groups by.
+SUBTOTALS = {
+    "total": [],
+    "market": ["market"],
+    "region": ["market", "region"],
+    "month": ["month"],
+    "market_month": ["market", "month"],
+    "region_month": ["market", "region", "month"],
+}
+
+
+def sales_with_subtotals(lines: DataFrame) -> DataFrame:
+    """Revenue, profit and distinct orders at each level of SUBTOTALS, in one pass.
+
+    Columns that a level does not group by are NULL. At the levels with months,
+    a NULL month stands for lines without a readable date.
+    """
+    # An order has few lines, but adding them up first leaves one row per order and group to repeat for each level.
+    per_order = _with_region(lines).groupBy("market", "region", month_start("order_date").alias("month"), "order_id").agg(
+        exact_sum("sales").alias("sales"), exact_sum("profit").alias("profit"))
+    keys = ["market", "region", "month"]
+    grouped = per_order.groupingSets([[F.col(c) for c in level] for level in SUBTOTALS.values()], *keys).agg(
+        F.grouping_id().alias("left_out"), to_double(F.sum("sales")).alias("revenue"), to_double(F.sum("profit")).alias("profit"),
+        F.count_distinct("order_id").alias("orders"))
+    level = F.coalesce(*(
+        F.when(F.col("left_out") == sum(4 >> k for k, c in enumerate(keys) if c not in columns), name) for name, columns in SUBTOTALS.items()))
+    return grouped.select(level.alias("level"), *keys, "revenue", "profit", "orders")
+
+
 def monthly_shipping_late_rate(lines: DataFrame) -> DataFrame:
     """Per (month, shipping mode): lines, late lines and late rate."""
     return (
@@ -489,6 +518,10 @@ def run_monthly_region_revenue(spark: SparkSession, source_dir: str) -> DataFram
     return monthly_region_revenue(_lines(spark, source_dir))
 
 
+def run_sales_with_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_with_subtotals(_lines(spark, source_dir))
+
+
 def run_monthly_shipping_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_shipping_late_rate(_lines(spark, source_dir))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,19 +10,25 @@ from orderstar.functions.dates import parse_order_timestamp
 from orderstar.functions.money import finite_or_null, to_double
 from orderstar.operators.dedup import first_row_per_key
 from orderstar.operators.lookup import broadcast_if_small
+from orderstar.session import ensure_checkpoint_dir
 from orderstar.sources.extract import read_catalog, read_extract
 
 # Prices keep this shape through the product with a quantity, so nothing is rounded.
 PRICE = "decimal(22,10)"
 
 
+def ordered_products(extract: DataFrame) -> DataFrame:
+    """(order_id, product): what each order holds, once."""
+    lines = extract.where("order_id is not null and product_card_id is not null")
+    return lines.select("order_id", F.col("product_card_id").alias("product")).distinct()
+
+
 def products_bought_together(extract: DataFrame) -> DataFrame:
     """Per pair of products that some order holds: orders with both, with each, and the lift.
 
     A lift of 1 means that the two meet as often as chance would have it.
     """
-    baskets = extract.where("order_id is not null and product_card_id is not null") \
-        .select("order_id", F.col("product_card_id").alias("product")).distinct()
+    baskets = ordered_products(extract)
     orders = baskets.agg(F.count_distinct("order_id")).first()[0]
     per_product = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
     pairs = (
@@ -37,6 +44,22 @@ def products_bought_together(extract: DataFrame) -> DataFrame:
     return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
 
 
+def frequent_product_sets(extract: DataFrame, one_in: int = 20_000) -> DataFrame:
+    """(products, orders): every set of three or more products that at least one order ``one_in`` so many holds.
+
+    A frequent-pattern tree grows larger sets from smaller ones, so no order is joined with itself.
+    """
+    ensure_checkpoint_dir(extract.sparkSession)
+    baskets = ordered_products(extract).groupBy("order_id").agg(F.collect_list("product").alias("items")).select("items").checkpoint()
+    orders = baskets.count()
+    if not orders:
+        return baskets.select(F.col("items").alias("products"), F.lit(0).cast("bigint").alias("orders"))
+    least = -(-orders // one_in)
+    # Half an order below the limit, so that rounding cannot move it.
+    sets = FPGrowth(minSupport=(least - 0.5) / orders).fit(baskets).freqItemsets
+    return sets.where(F.size("items") >= 3).select(F.sort_array("items").alias("products"), F.col("freq").alias("orders"))
+
+
 def list_prices(catalog: DataFrame) -> DataFrame:
     """Per product and version: list_price, and from when (inclusive) until when (exclusive) it holds."""
     versions = first_row_per_key(
@@ -73,5 +96,9 @@ def run_products_bought_together(spark: SparkSession, source_dir: str) -> DataFr
     return products_bought_together(read_extract(spark, source_dir))
 
 
+def run_frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return frequent_product_sets(read_extract(spark, source_dir))
+
+
 def run_off_list_price_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return off_list_price_sales(read_extract(spark, source_dir), read_catalog(spark, source_dir))

@@ -476,6 +476,62 @@ FROM (SELECT customer_id, COUNT(DISTINCT {_month('order_date')}) AS months FROM
 JOIN dim_customer c ON p.customer_id = c.customer_id
 GROUP BY c.segment ORDER BY segment ASC NULLS LAST"""
 
+SALES_WITH_SUBTOTALS = f"""
+SELECT CASE GROUPING(market, region, month) WHEN 7 THEN 'total' WHEN 3 THEN 'market' WHEN 1 THEN 'region'
+            WHEN 6 THEN 'month' WHEN 2 THEN 'market_month' WHEN 0 THEN 'region_month' END AS level,
+       market, region, month, {_money('sales')} AS revenue, {_money('profit')} AS profit, COUNT(DISTINCT order_id) AS orders
+FROM (SELECT r.market, r.region, {_month('f.order_date')} AS month, f.sales, f.profit, f.order_id
+      FROM fact_orders f JOIN dim_region r ON f.region_id = r.region_id)
+GROUP BY GROUPING SETS ((), (market), (market, region), (month), (market, month), (market, region, month))"""
+
+REORDER_WAITING_TIME = f"""
+WITH days AS (SELECT DISTINCT customer_id, {_date('order_date')} AS day FROM supply_extract WHERE customer_id IS NOT NULL),
+waits AS (SELECT day, lead(day) OVER (PARTITION BY customer_id ORDER BY day) AS following, max(day) OVER () AS last
+          FROM days WHERE day IS NOT NULL),
+lengths AS (SELECT date_diff('day', day, coalesce(following, last)) AS days, following IS NOT NULL AS returned FROM waits),
+rows AS (SELECT l.days, (SELECT COUNT(*) FROM lengths w WHERE w.days >= l.days) AS waiting, COUNT(*) AS returned
+         FROM lengths l WHERE returned GROUP BY l.days)
+SELECT days, waiting, returned, (SELECT product(1 - r.returned / r.waiting) FROM rows r WHERE r.days <= rows.days) FROM rows"""
+
+FREQUENT_PRODUCT_SETS = """
+WITH RECURSIVE baskets AS (SELECT DISTINCT order_id, product_card_id AS product FROM supply_extract
+                           WHERE order_id IS NOT NULL AND product_card_id IS NOT NULL),
+sets AS (SELECT order_id, [product] AS products FROM baskets
+         UNION ALL SELECT s.order_id, list_append(s.products, b.product) FROM sets s JOIN baskets b
+         ON s.order_id = b.order_id AND b.product > s.products[-1])
+SELECT products, COUNT(*) FROM sets WHERE len(products) >= 3 GROUP BY products
+HAVING COUNT(*) * 20000 >= (SELECT COUNT(DISTINCT order_id) FROM baskets)"""
+
+CARRIER_PROMISE_SCORECARD = f"""
+WITH lines AS (SELECT order_id, {_date('order_date')} + days_for_shipping_real AS arrived FROM supply_extract
+               WHERE delivery_status IS DISTINCT FROM 'Cancelled'),
+orders AS (SELECT upper(trim(carrier, ' ')) AS carrier, coalesce(warehouse, '-') AS warehouse, max(arrived) > any_value(promised_date) AS broken
+           FROM lines JOIN order_dispatch USING (order_id) WHERE arrived IS NOT NULL AND promised_date IS NOT NULL
+           GROUP BY order_id, carrier, warehouse),
+rates AS (SELECT warehouse, avg(broken::INT) AS rate FROM orders GROUP BY warehouse)
+SELECT carrier, COUNT(*), SUM(broken::INT)::BIGINT, SUM(rate), SUM(broken::INT) / nullif(SUM(rate), 0)
+FROM orders JOIN rates USING (warehouse) GROUP BY carrier"""
+
+PURCHASE_FUNNEL = """
+WITH steps AS (SELECT DISTINCT user_id, event_type, ts FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL AND event_type IS NOT NULL),
+clicks AS (SELECT v.user_id, v.ts AS viewed, c.ts AS clicked FROM steps v JOIN steps c ON v.user_id = c.user_id
+           AND v.event_type = 'view' AND c.event_type = 'click' AND c.ts > v.ts AND c.ts <= v.ts + INTERVAL 24 HOUR),
+buys AS (SELECT c.user_id, min(date_diff('microsecond', viewed, p.ts)) AS micros FROM clicks c JOIN steps p ON c.user_id = p.user_id
+         AND p.event_type = 'purchase' AND p.ts > clicked AND p.ts <= viewed + INTERVAL 24 HOUR GROUP BY c.user_id)
+SELECT user_id, CASE WHEN user_id IN (SELECT user_id FROM buys) THEN 3 WHEN user_id IN (SELECT user_id FROM clicks) THEN 2
+                     WHEN bool_or(event_type = 'view') THEN 1 ELSE 0 END, any_value(micros) / 1e6
+FROM steps LEFT JOIN buys USING (user_id) GROUP BY user_id"""
+
+STREAM_USER_SESSIONS = """
+WITH marked AS (SELECT user_id, ts, coalesce(ts - lag(ts) OVER w >= INTERVAL 30 MINUTE, true) AS opens
+                FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+numbered AS (SELECT user_id, ts, SUM(opens::INT) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit FROM marked)
+SELECT user_id, min(ts), max(ts), COUNT(*) FROM numbered GROUP BY user_id, visit"""
+
+STREAM_CLICK_PURCHASES = """
+SELECT c.user_id, c.event_id, c.ts, p.event_id, p.ts, p.value FROM events c JOIN events p
+ON c.user_id = p.user_id AND c.event_type = 'click' AND p.event_type = 'purchase' AND p.ts > c.ts AND p.ts <= c.ts + INTERVAL 1 HOUR"""
+
 STATEMENTS: dict[str, str] = {
     "build_dim_customer": _with("SELECT * FROM dim_customer"),
     "build_dim_category": _with("SELECT * FROM dim_category"),
@@ -543,4 +599,11 @@ STATEMENTS: dict[str, str] = {
     "stream_delivery_status_by_day": _with(STREAM_DELIVERY_STATUS_BY_DAY, extra=LANDED),
     "shipping_mode_monthly_delay": _with(SHIPPING_MODE_MONTHLY_DELAY),
     "customer_repeat_rate": _with(CUSTOMER_REPEAT_RATE),
+    "sales_with_subtotals": _with(SALES_WITH_SUBTOTALS),
+    "reorder_waiting_time": REORDER_WAITING_TIME,
+    "frequent_product_sets": FREQUENT_PRODUCT_SETS,
+    "carrier_promise_scorecard": CARRIER_PROMISE_SCORECARD,
+    "purchase_funnel": PURCHASE_FUNNEL,
+    "stream_user_sessions": STREAM_USER_SESSIONS,
+    "stream_click_purchases": STREAM_CLICK_PURCHASES,
 }

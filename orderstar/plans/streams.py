@@ -1,4 +1,4 @@
-"""Streaming jobs over the delta files of a source folder.
+"""Streaming jobs over the delta files and event files of a source folder.
 
 Each job keeps its output and its progress in folders of its own per source,
 under the session's warehouse. Running it again picks up the files landed
@@ -10,10 +10,13 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderstar.session import warehouse_root
+from orderstar.sources.extract import read_source
 from orderstar.sources.tables import TableStore
 from orderstar.streaming.deltas import delivery_status_by_day_stream, ingest_deltas_stream, monthly_sales_stream
+from orderstar.streaming.events import click_purchases_stream, user_sessions_stream
 
 
 def _folders(spark: SparkSession, name: str, source_dir: str) -> tuple[str, str]:
@@ -42,3 +45,16 @@ def run_stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_stream_delivery_status_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     sink, checkpoint = _folders(spark, "delivery_status_by_day", source_dir)
     return delivery_status_by_day_stream(spark, _source(source_dir), sink, checkpoint)
+
+
+def _events(spark: SparkSession, source_dir: str) -> tuple[str, StructType]:
+    """Landed event files of the folder, and their columns."""
+    return f"{source_dir.rstrip('/')}/events*.parquet", read_source(spark, source_dir, "events").schema
+
+
+def run_stream_user_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return user_sessions_stream(spark, *_events(spark, source_dir), *_folders(spark, "user_sessions", source_dir))
+
+
+def run_stream_click_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return click_purchases_stream(spark, *_events(spark, source_dir), *_folders(spark, "click_purchases", source_dir))
