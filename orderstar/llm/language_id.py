@@ -155,11 +155,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             texts = batch.column(batch.schema.get_field_index("text"))
             found = [row for group in _groups(texts, languages) for row in _labelled(*group, languages)]
             for place, text in enumerate(texts):
-                if found[place] is None:
-                    value = text.as_py() or ""
+                # Signs may have bytes that letters have too, so characters decide.
+                if not languages.languages or not any(map(str.isalpha, text.as_py() or "")):
+                    found[place] = (UNKNOWN, 0.0, [])
+                elif found[place] is None:
                     # Letters that the script table does not know still make it a text in some language.
-                    known = languages.languages and any(c.isalpha() for c in value)
-                    found[place] = (languages.languages[0], 0.0, []) if known else (UNKNOWN, 0.0, [])
+                    found[place] = (languages.languages[0], 0.0, [])
             columns = [pa.array([f[k] for f in found], kind) for k, kind in enumerate((pa.string(), pa.float64(), pa.list_(span)))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "lang_pred", "score", "spans"])
 

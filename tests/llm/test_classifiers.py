@@ -24,6 +24,14 @@ def test_languages_of_held_out_texts(spark):
     assert [found[k].lang_pred for k in (2, 3, 4, 5)] == ["und", "und", "und", "bb"]
 
 
+def test_texts_of_signs_have_no_language(spark):
+    rng = random.Random(3)
+    model = language_id.learn_languages(documents(spark, [(k, words(rng, 30, lang), lang) for k in range(20) for lang in ("aa", "bb")]))
+    signs = documents(spark, [(1, "—"), (2, "€ 12"), (3, "。、"), (4, "🙂👍"), (5, "— ka"), (6, "東京")])
+    found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(signs, model).collect()}
+    assert [found[k] for k in range(1, 5)] == ["und"] * 4 and found[5] == "aa" and found[6] != "und"
+
+
 def test_languages_without_training_texts(spark):
     model = language_id.learn_languages(documents(spark, [(1, "text", None)]))
     assert [r.lang_pred for r in language_id.identify_languages(documents(spark, [(1, "ab cd")]), model).collect()] == ["und"]
