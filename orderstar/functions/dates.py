@@ -22,6 +22,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_order_instant(text: Column | str) -> Column:
+    """Order-date text as a timestamp in UTC, whatever the session's zone; NULL when it does not parse."""
+    text = _col(text)
+    zoned = F.concat(text, F.lit(" +00:00"))
+    return F.when(text.rlike(ORDER_DATE_PATTERN), F.try_to_timestamp(zoned, F.lit(f"{ORDER_DATE_FORMAT} XXX")))
+
+
 def parse_order_timestamp(text: Column | str, strict: bool = False) -> Column:
     """Order-date text to a timestamp, NULL when it does not parse.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions.dates import order_calendar_date
+from orderstar.functions.money import exact_sum, to_double
 from orderstar.operators.dedup import latest_row_per_key
 from orderstar.operators.lookup import broadcast_if_small
 from orderstar.plans.warehouse import (
@@ -206,6 +207,46 @@ def apply_delta_batch(store: TableStore, deltas: DataFrame, table: str = "stg_su
     return fact
 
 
+DAY_COUNTS = ["dim_customer", "dim_product", "dim_category", "dim_shipping", "dim_region", "dim_date", "fact_orders"]
+DAY_SCHEMA = ", ".join(
+    ["extract_date date", "staging_rows bigint", *(f"{name}_rows bigint" for name in DAY_COUNTS),
+     "customers_changed bigint", "late_lines bigint", "sales double"])
+
+
+def apply_daily_deltas(store: TableStore, deltas: DataFrame, table: str = "stg_supply_chain") -> DataFrame:
+    """Apply the delta rows of each ``extract_date`` that is not finished yet to the stored star, in day order.
+
+    After each day the star equals a full rebuild, and ``<table>__days`` gets a
+    row that describes it; returns that table. A run stopped at any point goes
+    on with the day it was at: ``<table>__day_begun`` names the customer
+    dimension that this day began with, so its changes are counted in full. Rows
+    that land for a finished day only later go through :func:`apply_delta_batch`.
+    """
+    spark, log, begun = store.spark, f"{table}__days", f"{table}__day_begun"
+    finished = {row.extract_date for row in store.read(log).select("extract_date").collect()} if store.exists(log) else set()
+    days = {row.extract_date for row in deltas.select("extract_date").distinct().collect()}
+    for day in sorted(days - finished):
+        start = store.read(begun).first() if store.exists(begun) else None
+        if start is None or start.extract_date != day:
+            start = store.reload(begun, spark.createDataFrame(
+                [(day, store.location("dim_customer"))], "extract_date date, customers string")).first()
+        before = spark.read.schema(store.read("dim_customer").schema).parquet(start.customers)
+        apply_delta_batch(store, deltas.where(F.col("extract_date") == F.lit(day)), table)
+        row = spark.createDataFrame([(day, *_describe_day(store, before, table))], DAY_SCHEMA)
+        store.reload(log, store.read(log).union(row) if store.exists(log) else row)
+    return store.read(log)
+
+
+def _describe_day(store: TableStore, customers_before: DataFrame, table: str) -> tuple:
+    """The values of DAY_SCHEMA after the date."""
+    customers, fact = store.read("dim_customer"), store.read("fact_orders")
+    # Set operations take NULLs as equal, and so does the count of structs.
+    changed = customers.exceptAll(customers_before).union(customers_before.exceptAll(customers))
+    changes = changed.agg(F.count_distinct(F.struct("customer_id"))).first()[0]
+    late, sales = fact.agg(F.coalesce(F.sum("late_delivery_risk"), F.lit(0)), to_double(exact_sum("sales"))).first()
+    return (*(store.read(name).count() for name in (table, *DAY_COUNTS)), changes, late, sales)
+
+
 # Attributes of the customer dimension, by the staging column that delivers them.
 CUSTOMER_ATTRIBUTES = {
     "customer_fname": "first_name", "customer_lname": "last_name", "customer_segment": "segment",
@@ -352,6 +393,16 @@ def run_incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFr
     return apply_delta_batch(store, read_deltas(spark, source_dir))
 
 
+def run_daily_delta_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply all days that are not finished yet. The first run builds the star from the extract."""
+    store = TableStore(spark)
+    if not store.exists("stg_supply_chain__day_begun"):
+        staging = store.replace("stg_supply_chain", read_extract(spark, source_dir))
+        dims = store_star_dimensions(store, staging)
+        store.reload("fact_orders", build_fact_orders(staging, dims["dim_shipping"], dims["dim_region"]))
+    return apply_daily_deltas(store, read_deltas(spark, source_dir))
+
+
 def run_customer_dimension_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build dim_customer from the extract, then upsert the delta customers in place."""
     store = TableStore(spark)

@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderstar.functions.dates import parse_order_timestamp
+from orderstar.functions.dates import parse_order_instant
 from orderstar.functions.money import finite_or_null, to_double
 from orderstar.operators.dedup import first_row_per_key
 from orderstar.operators.lookup import broadcast_if_small
@@ -28,7 +28,8 @@ def products_bought_together(extract: DataFrame) -> DataFrame:
 
     A lift of 1 means that the two meet as often as chance would have it.
     """
-    baskets = ordered_products(extract)
+    ensure_checkpoint_dir(extract.sparkSession)
+    baskets = ordered_products(extract).checkpoint()
     orders = baskets.agg(F.count_distinct("order_id")).first()[0]
     per_product = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
     pairs = (
@@ -77,7 +78,7 @@ def off_list_price_sales(extract: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     lines = extract.select(
         F.col("product_card_id").alias("product_id"),
-        parse_order_timestamp("order_date").alias("ordered"),
+        parse_order_instant("order_date").alias("ordered"),
         finite_or_null("order_item_product_price").cast(PRICE).alias("price"),
         F.col("order_item_quantity").cast("decimal(10,0)").alias("quantity"),
     )

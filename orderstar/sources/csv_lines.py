@@ -204,7 +204,7 @@ def inferred_types(lines: DataFrame) -> DataFrame:
     ])))
     v = F.col("v")
     is_int = v.rlike(INTEGER_TEXT)
-    is_num = is_int | v.rlike(DECIMAL_TEXT) | (v == F.lit("NaN"))
+    is_num = is_int | v.rlike(DECIMAL_TEXT) | v.rlike(EXPONENT_TEXT) | (v == F.lit("NaN"))
     counts = cells.groupBy("position").agg(
         F.count(v).alias("_v"),
         F.count(F.when(~is_int, F.lit(1))).alias("_ni"),

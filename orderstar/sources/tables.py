@@ -5,7 +5,9 @@ Spark SQL views can be published over them and every job of the session
 finds them by name. Every write goes to a fresh version folder under the
 store's root; only then does the catalog entry change:
 
-* ``replace`` defines the table anew from the new rows' schema;
+* ``replace`` takes any rows. If they have the table's columns, the table is
+  pointed at them; only other columns make it define the table anew, for which
+  the catalog has no entry for a moment;
 * ``reload`` keeps the table's definition: it checks that the new rows fit
   it *before* writing anything, then points the existing table at them.
 
@@ -69,6 +71,11 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
+    def location(self, table: str) -> str:
+        """The folder of the version that ``table`` holds now. It stays readable after the table is switched."""
+        details = self.spark.sql(f"DESCRIBE FORMATTED {self.name(table)}")
+        return details.where("col_name = 'Location'").first().data_type
+
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Define ``table`` anew, holding the rows of ``df``; returns the stored table.
 
@@ -86,6 +93,8 @@ class TableStore:
         writer.parquet(location)
         parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(ledger_of(table))}")
+        if existed and not partition_by and self._has_columns(table, df):
+            return self.switch(table, location)
         if existed:
             # Dropping an external table removes its catalog entry only; its files stay.
             self.spark.sql(f"DROP TABLE {self.name(table)}")
@@ -96,6 +105,11 @@ class TableStore:
             self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
         return self.read(table)
 
+    def _has_columns(self, table: str, df: DataFrame) -> bool:
+        """Whether ``table`` has exactly the columns of ``df``, and no partitions."""
+        columns = self.spark.catalog.listColumns(self._plain_name(table))
+        return [(c.name, c.dataType, c.isPartition) for c in columns] == [(name, kind, False) for name, kind in df.dtypes]
+
     def register(self, table: str, location: str) -> DataFrame:
         """Give the Parquet rows that a stream appends to ``location`` the name ``table``."""
         if self.exists(table):

@@ -48,3 +48,22 @@ def test_strict_parsing_raises_on_malformed_text(spark):
     df = spark.createDataFrame([("junk",)], "t string")
     with pytest.raises(Exception):
         df.select(parse_order_timestamp(F.col("t"), strict=True)).collect()
+
+
+def test_order_instant_does_not_depend_on_the_zone(spark):
+    from orderstar.functions.dates import parse_order_instant, wall_clock, wall_clock_micros
+
+    # The clocks of New York skip from 2:00 to 3:00 on that day.
+    texts = ["3/10/2024 2:30", "03/10/2024 02:30", "2/30/2024 1:00", "3/10/2024 24:00", "3/10/24 2:30", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    clock = "timestamp_ntz'2024-03-10 02:30:00.000007'"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            found = [r[0] for r in df.select(F.unix_micros(parse_order_instant("t"))).collect()]
+            assert found == [1710037800000000] * 2 + [None] * 5
+            micros = wall_clock_micros(F.expr(clock))
+            assert spark.range(1).select(micros, wall_clock(micros) == F.expr(clock)).first()[:] == (1710037800000007, True)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -121,3 +121,9 @@ def test_model_learns_a_planted_signal_and_scores_unlabelled_lines(spark):
     data = model_input(extract(spark, *lines), plans)
     scored = score_lines(train_late_delivery_model(data), data).collect()
     assert len(scored) == 400 and all(r.predicted_late == 1 - r.order_item_id % 2 for r in scored)
+
+
+def test_numbers_with_exponents_are_numbers(spark):
+    lines = csv_lines(spark, "Sales,Market", "1.0E-4,1e", "2,EU")
+    assert rows(parse_extract_lines(lines).select("sales"))[0] == (0.0001,)
+    assert [r.data_type for r in inferred_types(lines).where("column_name IN ('sales', 'market')").orderBy("column_name").collect()] == ["string", "double"]

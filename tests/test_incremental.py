@@ -63,3 +63,49 @@ def test_delta_batches_update_the_star_like_a_full_rebuild(spark, odd_dir, scrat
                  "fact_orders"]:
         stored = store.read(name)
         assert_same_rows(_rows(stored), _rows(full[name].select(*stored.columns)))
+
+
+class Stop(Exception):
+    pass
+
+
+def test_days_apply_in_order_and_resume_after_a_stop(spark, odd_dir, scratch_dir, monkeypatch):
+    import pytest
+
+    from orderstar.plans.incremental import apply_daily_deltas
+    from orderstar.plans.refresh import refresh_warehouse
+    from orderstar.plans.warehouse import build_star
+
+    staging = read_extract(spark, odd_dir)
+    deltas = read_deltas(spark, odd_dir).where("extract_date < '2025-04-04'").repartition(3)
+    days = sorted(r.extract_date for r in deltas.select("extract_date").distinct().collect())
+    store = TableStore(spark, database="days_test", root=scratch_dir)
+    refresh_warehouse(staging, store)
+
+    switch, reload = store.switch, store.reload
+    # The first run stops after the fact, before staging; the second once all tables are written, before the day is logged.
+    monkeypatch.setattr(store, "switch", lambda name, folder: (_ for _ in ()).throw(Stop()) if name == "stg_supply_chain" else switch(name, folder))
+    with pytest.raises(Stop):
+        apply_daily_deltas(store, deltas)
+    monkeypatch.setattr(store, "switch", switch)
+    monkeypatch.setattr(store, "reload", lambda name, df: (_ for _ in ()).throw(Stop()) if name.endswith("__days") else reload(name, df))
+    with pytest.raises(Stop):
+        apply_daily_deltas(store, deltas)
+    monkeypatch.setattr(store, "reload", reload)
+    assert not store.exists("stg_supply_chain__days")
+    apply_daily_deltas(store, deltas.where(F.col("extract_date") <= days[0]))
+    found = {r.extract_date: r for r in apply_daily_deltas(store, deltas).collect()}
+    assert sorted(found) == days and len(days) > 1
+
+    before = {r.customer_id: r for r in build_star(staging).dim_customer.collect()}
+    for day in days:
+        full = build_star(merge_deltas(staging, deltas.where(F.col("extract_date") <= day)))
+        customers = {r.customer_id: r for r in full.dim_customer.collect()}
+        changed = sum(before.get(c) != customers.get(c) for c in before.keys() | customers.keys())
+        row = found[day]
+        assert (row.staging_rows, row.fact_orders_rows, row.dim_customer_rows) == (full.staging.count(), full.staging.count(), len(customers))
+        assert row.customers_changed == changed
+        before = customers
+    for name, table in full.tables().items():
+        stored = store.read(name)
+        assert_same_rows(_rows(stored), _rows(table.select(*stored.columns)))

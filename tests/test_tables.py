@@ -67,3 +67,30 @@ def test_refresh_can_fail_on_checks_after_storing_the_report(spark, small_dir, s
     with pytest.raises(QualityCheckError):
         refresh_warehouse(read_extract(spark, small_dir), store, fail_on_checks=True)
     assert store.read("quality_report").count() == 29
+
+
+def test_replacing_rows_never_hides_the_table(spark, store):
+    from threading import Event, Thread
+
+    def rows(n):
+        return spark.range(n).selectExpr("id AS k", "'x' AS name")
+
+    store.replace("t", rows(5))
+    done, missing = Event(), []
+
+    def look():
+        while not done.is_set():
+            if not store.exists("t"):
+                missing.append(True)
+
+    reader = Thread(target=look)
+    reader.start()
+    try:
+        for n in range(6, 12):
+            assert store.replace("t", rows(n)).count() == n
+    finally:
+        done.set()
+        reader.join()
+    assert not missing
+    # Other columns define the table anew.
+    assert store.replace("t", spark.range(3)).columns == ["id"]
