@@ -426,4 +426,5 @@ def run_align_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str
     """Aligns all documents. The tokenizer files lie in ``tokenizer_dir``, or where TOKENIZER_DIR says."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    return align_documents(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    found = align_documents(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
