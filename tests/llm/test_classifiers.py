@@ -4,10 +4,13 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from orderstar.llm import class_lm, language_id, quality, toxicity
+from orderstar.llm.words import column_words
 from tests.llm.samples import SYLLABLES, documents, words
 
 
@@ -87,3 +90,69 @@ def test_language_model_counts_and_gain(spark, monkeypatch, shared_counts):
         assert found[k].base_score == pytest.approx(sum(math.log10((counts[t] + 1) / total) for t in tokens))
     held_out = [found[k] for k in range(150, 200)]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + 0.2 * sum(r.n_tokens for r in held_out)
+
+
+@pytest.mark.parametrize("shared_counts", [1 << 19, 40])
+def test_language_model_scores_equal_brute_force(spark, monkeypatch, shared_counts):
+    monkeypatch.setattr(class_lm, "SHARED_COUNTS", shared_counts)
+    monkeypatch.setattr(class_lm, "SINGLE_WORDS", 20)
+    monkeypatch.setattr(class_lm, "ITEMS", 20 + class_lm.ENDINGS + 1)
+    monkeypatch.setattr(class_lm, "END", 20 + class_lm.ENDINGS)
+    rng = random.Random(13)
+    kinds = [[f"{kind}{k}" for k in range(60)] for kind in "nva"]
+    texts = [" ".join(kinds[i % 3][min(int(rng.expovariate(0.08)), 59)] for i in range(rng.randint(0, 60))) for _ in range(160)]
+    rows = list(enumerate(texts))
+    model, rare = class_lm.learn_classes(documents(spark, rows[:120]))
+    assert rare.isEmpty() == (shared_counts > 40)
+
+    hashes = {}
+    for token in {token for text in texts for token in text.split()}:
+        (found,) = column_words(pa.array([token]))
+        ending = int(class_lm.word_items(found, found.hashes(), np.empty(0, np.uint64), np.empty(0, np.int64))[0]) - 20
+        hashes[token] = (int(found.hashes(lower=True)[0]), ending)
+    hashes[""] = (int(class_lm.END_HASH), class_lm.ENDINGS)
+    carried = {int(w): (int(c), int(s)) for w, c, s in zip(model.words, model.classes, model.contexts, strict=True)}
+    joined = {r["word"] % 2**64: r["class"] for r in rare.collect()}
+
+    def classes(token):
+        word, ending = hashes[token]
+        own, before_next = carried.get(word, (int(model.ending_classes[ending]), int(model.ending_contexts[ending])))
+        return joined.get(word, own), before_next
+
+    def moves(text):
+        tokens = [*text.split(), ""]
+        return [(classes(a)[1], classes(b)[0], b) for a, b in zip(["", *tokens], tokens, strict=False)]
+
+    pairs, before, members, counts = Counter(), Counter(), Counter(), Counter()
+    for text in texts[:120]:
+        for a, b, token in moves(text):
+            pairs[a, b] += 1
+            before[a] += 1
+            members[b] += 1 + (not counts[token])
+            counts[token] += 1
+    scores = {r.doc_id: r.score for r in class_lm.score_documents(documents(spark, rows), model, rare).collect()}
+    for k, text in rows:
+        expected = sum(
+            math.log10((pairs[a, b] + 0.1) / (before[a] + 0.1 * class_lm.CLASSES) * (counts[token] + 1) / (members[b] + 1))
+            for a, b, token in moves(text)
+        )
+        assert scores[k] == pytest.approx(expected)
+
+
+def test_words_of_one_kind_share_classes(spark):
+    # Endings tell nothing here: what a word is follows only from the words around it.
+    rng = random.Random(14)
+    kinds = [[f"w{k}x{k % 7}" for k in range(start, 1500, 3)] for start in range(3)]
+    rows = [(k, " ".join(rng.choice(kinds[i % 3]) for i in range(60))) for k in range(900)]
+    model, _ = class_lm.learn_classes(documents(spark, rows))
+    assert len(model.words) == 1501
+    (found,) = column_words(pa.array([" ".join(word for kind in kinds for word in kind)]))
+    own = model.classes[np.searchsorted(model.words, found.hashes())].reshape(3, 500)
+    shares = np.array([np.bincount(kind, minlength=class_lm.CLASSES) for kind in own])
+    assert shares.max(0).sum() > 0.95 * 1500
+
+
+def test_language_model_without_texts(spark):
+    model, rare = class_lm.learn_classes(documents(spark, []))
+    found = class_lm.score_documents(documents(spark, [(1, "a b"), (2, None)]), model, rare).collect()
+    assert all(math.isfinite(r.score) and r.n_known == 0 for r in found) and len(found) == 2
