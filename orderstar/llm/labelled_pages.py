@@ -69,4 +69,43 @@ LABELLED_PAGES = [
     <ol><li keep>Wait for the zero.</li><li keep>Step on it with bare feet.</li></ol><h2 keep>First steps</h2><p keep>The scale remembers
     <a href=/u>eight people</a> by their weight.</p></section><div class="breadcrumb"><a href=/>Home</a> &gt; <a href=/m>Manuals</a></div>
     <div class="popup modal overlay"><p>Wait! Before you go, take this coupon for your next order.</p></div><footer class="site-footer"><p>Service line: 0800 12 34, daily from nine.</p></footer></body>""",
+    # The whole page lies in a form, as some servers write it; a paragraph and list items that are links belong to the text.
+    """<body><form id="page-form" method="post"><div class="menu"><a href=/>Start</a> <a href=/k>Catalogue</a></div><div><h1 keep>Opening of the reading room</h1>
+    <p keep>The library on Mill Lane opens its new reading room on the first of June, with eighty seats and a view of the river.</p>
+    <p keep>Entry is free.</p><p keep><a href=/plan>Floor plan of the new rooms</a></p><p keep>Please leave bags at the desk. Lockers take a coin.</p>
+    <p keep>Groups of more than ten should write to us two weeks ahead, so that somebody can show them around.</p></div>
+    <div class="footer">&copy; Town Library</div></form></body>""",
+    """<body class="with-sidebar two-columns"><div class="header"><a href=/>The Kiln</a></div><div class="sidebar-container layout-sidebar"><article>
+    <h1 keep>Glazes for beginners</h1><p keep>A glaze is glass that melts onto the clay. Three powders are enough for a first try.</p><ul><li keep><a href=/q>Quartz</a></li>
+    <li keep><a href=/f>Feldspar from the north</a></li><li keep>Chalk</li></ul><p keep>Weigh them dry</p><p keep>Stir the powders into water and let them stand overnight before you dip the first bowl.</p>
+    <p keep><a href=/t>Table of firing temperatures</a></p></article><div class="sidebar"><h3>Courses</h3><p>Learn to throw pots in a weekend, tea and clay included.</p>
+    <ul><li><a href=/c1>Spring course</a></li><li><a href=/c2>Summer course</a></li></ul></div></div><div class="footer">Imprint</div></body>""",
+    # Plain div elements with short paragraphs between long ones.
+    """<body><div><a href=/>Home</a> <a href=/w>Weather</a> <a href=/s>Sport</a></div><div><h1 keep>Snow closes the pass</h1><div keep>Forty centimetres fell in one night, and the
+    ploughs gave up at three in the morning.</div><div keep>Nobody was hurt.</div><div keep>Two lorries had to be left at the summit.</div><div keep>The road service hopes to clear
+    one lane by Thursday, if the wind drops as forecast.</div><div keep>Chains are required.</div></div><div>&copy; 2021 Valley News</div></body>""",
+    """<body><div><a href=/>Index</a> <a href=/b>Back</a></div><div><h1 keep>My grandmother's clock</h1><p keep>It stood in the hall and was always seven minutes slow.</p>
+    <p keep>We never set it.</p><p keep>Guests who did not know missed their trains, and had to stay for supper, which was perhaps the point.</p><p keep>It ticks in my kitchen now</p>
+    <p keep>Still slow.</p></div><div><a href=/p>Older</a> <a href=/n>Newer</a></div><div>&copy; 2018 Ida</div></body>""",
+    """<body><form action="/default"><header><a href=/>Rowing Club</a></header><div class="page sidebar-right"><main><h1 keep>Results of the regatta</h1>
+    <p keep>Eleven crews started in rain and a strong wind from the west.</p><p keep>Two sank.</p><ol><li keep>Old Bridge</li><li keep><a href=/u>University eight</a></li><li keep>Mill Lane</li></ol>
+    <p keep>The cup stays with Old Bridge for the third year, and the party lasted until the ferry left.</p></main><aside class="sidebar"><p>Become a member and row for free in your first month.</p></aside></div>
+    <footer>&copy; Rowing Club, all rights reserved.</footer></form></body>""",
+    """<body><nav><a href=/>Home</a> <a href=/j>Journal</a></nav><article><h1 keep>Seeds to sow in April</h1><p keep>The soil is warm enough when you can sit on it.</p>
+    <p keep><a href=/peas>How to sow peas in rows</a></p><p keep>Beans must wait until May, whatever the packet says.</p><ul><li keep><a href=/l>Lettuce</a></li><li keep><a href=/r>Radishes for the impatient</a></li></ul>
+    <p keep><a href=/m>Moon calendar</a></p></article><footer>&copy; Garden Journal. We answer letters in winter, when the ground is frozen and there is time.</footer></body>""",
+    # Articles with much between their paragraphs that is not theirs.
+    """<body><header class="header"><a href=/>Bird Post</a><p>All about birds, every Friday.</p></header><main class="main"><article class="post"><h1 keep>The swifts are back</h1>
+    <div class="meta byline author">Posted by Karl on 4 May</div><p keep>They came on the second of May, as they do each year, and screamed around the church tower.</p>
+    <div class="ad advertisement">Binoculars at half price until Sunday.</div><p keep>They sleep on the wing.</p><div class="newsletter subscribe"><p>Never miss a bird. Our letter comes every Friday.</p></div>
+    <p keep>A nest box costs little and lasts for twenty years, if it hangs in the shade.</p><aside class="related"><h3>Read more</h3><ul><li><a href=/o>Owls in the attic</a></li><li><a href=/s>Do storks return?</a></li></ul></aside>
+    <div class="share social">Tell your friends: <a href=/m>Mail</a></div><div class="tags">Tagged: <a href=/b>birds</a></div></article>
+    <section class="comments"><h3>2 comments</h3><p>Mine came a day later, but there are more of them this year.</p><p>Lovely.</p></section></main><footer>&copy; Bird Post &middot; Written by people who get up early, and printed in a barn between two lakes.</footer></body>""",
+    """<body><div class="notice cookie-notice"><p>This site stores cookies on your device. Is that fine with you?</p></div><div class="navigation menu"><ul><li><a href=/>Home</a></li><li><a href=/k>Kitchen</a></li></ul></div>
+    <article class="entry"><h1 keep>Soup from stale bread</h1><div class="alert notice"><p>This recipe was changed last week, after a reader found a mistake.</p></div><p keep>Cut the bread into cubes and roast them in butter until they smell of nuts.</p>
+    <div class="promo sponsored"><p>Our partner sells pots that never burn. Order one today.</p></div><p keep>Add broth.</p><ul><li keep>Salt</li><li keep>Nutmeg, freshly grated</li></ul><p keep>Serve it at once, since it thickens within minutes.</p>
+    <div class="banner advert"><p>Knives, sharpened while you wait.</p></div><div class="author-box author"><p>Mia cooks for six people every day and has never thrown bread away.</p></div><footer class="article-footer">Filed under soups.</footer></article>
+    <div class="discussion comments" id="comments"><div class="comment"><p>I used rye bread and it was even better, thank you.</p></div></div><div class="sidebar widget related"><h4>Popular</h4><p>Nine things to do with cold potatoes.</p></div><footer>Nothing here may be sold, but all of it may be cooked, eaten and passed on to friends.</footer></body>""",
+    """<body><table><tr><td><a href=/1>Engines</a><td><a href=/2>Parts</a></tr></table><h1 keep>Changing the belt</h1><p keep>Switch the engine off and let it cool for an hour.</p><p keep>Loosen both screws.</p>
+    <div class="ads sponsor"><p>Belts for all engines, sent on the same day.</p></div><p keep>The new belt should give way by a thumb's width when you press it in the middle.</p><p><a href=/o>Order a belt</a></p><div>&copy; 2016</div></body>""",
 ]

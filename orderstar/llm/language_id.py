@@ -38,7 +38,7 @@ DECODED_WORDS = 1 << 20
 SCRIPT_RANGES = [
     (0x61, 0x7A), (0xC3, 0xCA), (0xCD, 0xCF), (0xD0, 0xD3), (0xD4, 0xD7), (0xD8, 0xDF),
     (0xE0, 0xE0), (0xE1, 0xE1), (0xE3, 0xE3), (0xE4, 0xE9), (0xEA, 0xED),
-]
+]
 SCRIPT_BITS = np.zeros(256, np.uint16)
 for _bit, (_low, _high) in enumerate(SCRIPT_RANGES):
     SCRIPT_BITS[_low : _high + 1] = 1 << max(0, _bit - 1)

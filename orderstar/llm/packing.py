@@ -109,7 +109,7 @@ def pack(lengths: DataFrame, sequence_lengths: tuple[int, ...] = SEQUENCE_LENGTH
                     [pa.array(first_bin + bins), pa.array(np.array(final, np.int32)[bins]), pa.array(filled[bins].astype(np.int32)),
                      ids, pa.array(start), pa.array(size.astype(np.int32))],
                     ["bin_id", "sequence_length", "filled", "doc_id", "first_token", "n_tokens"],
-                )
+                )
                 first_bin += len(final)
                 waiting, count = [], 0
 

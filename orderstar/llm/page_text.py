@@ -3,7 +3,9 @@
 A page is cut into its leaf blocks: the text between the edges of paragraphs,
 headings, list items, cells and other block elements. Each block is described
 by the elements around it (tag names, words of class, id and role) and by its
-text (length, links, punctuation). The field, learned from labelled pages,
+text (length, links, punctuation). An element that holds most of the page's
+text counts apart, since a form or sidebar layout around the whole page says
+nothing about its parts. The field, learned from labelled pages,
 tells main text from everything else; since neighbouring blocks mostly belong
 together, Viterbi decoding judges all blocks of a page at once.
 """
@@ -50,11 +52,15 @@ END = "<!---->"
 NAME_WORDS = re.compile("[a-z]+")
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
-    """An open element: what it and those around it say about its text."""
+    """An element: what it and those around it say about its text, which runs from ``begin`` to ``end``."""
 
     tag: str
+    found: set[str] = field(default_factory=set)
+    above: Element | None = None
+    begin: int = 0
+    end: int | None = None
     cells: frozenset[int] = frozenset()
     silent: bool = False
     linked: bool = False
@@ -66,7 +72,8 @@ class Block:
     """A stretch of text with the features of its place."""
 
     text: str
-    cells: list[int] = field(default_factory=list)
+    cells: list[int]
+    place: Element
     kept: bool = False
 
 
@@ -80,6 +87,8 @@ class BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Element("")]
+        self.elements: list[Element] = []
+        self.length = 0
         self.depth: Counter[str] = Counter()
         self.blocks: list[Block] = []
         self.pieces: list[str] = []
@@ -102,9 +111,10 @@ class BlockReader(HTMLParser):
             if name in ("class", "id", "role") and value:
                 found |= {f"named {word}" for word in NAME_WORDS.findall(value.lower())}
         kept = above.kept or any(name == "keep" for name, _ in attrs)
-        cells = above.cells.union(map(cell, found)) if found else above.cells
         self.depth[tag] += 1
-        self.open.append(Element(tag, cells, above.silent or tag in SILENT, above.linked or tag == "a", kept))
+        silent, linked = above.silent or tag in SILENT, above.linked or tag == "a"
+        self.open.append(Element(tag, found, above, self.length, silent=silent, linked=linked, kept=kept))
+        self.elements.append(self.open[-1])
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # In HTML the slash of <p/> means nothing.
@@ -121,7 +131,9 @@ class BlockReader(HTMLParser):
             return
         for place in range(len(self.open) - 1, 0, -1):
             if self.open[place].tag in tags:
-                self.depth.subtract(element.tag for element in self.open[place:])
+                for element in self.open[place:]:
+                    self.depth[element.tag] -= 1
+                    element.end = self.length
                 del self.open[place:]
                 return
             if self.open[place].tag in limits:
@@ -134,6 +146,7 @@ class BlockReader(HTMLParser):
         if not self.pieces or self.at.tag in INLINE:
             self.at = here
         self.pieces.append(data)
+        self.length += len(data)
         if here.linked:
             self.linked += len(data)
 
@@ -144,7 +157,7 @@ class BlockReader(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append(Block(text, self.describe(text), self.at.kept))
+            self.blocks.append(Block(text, self.describe(text), self.at, self.at.kept))
         self.pieces.clear()
         self.linked = 0
 
@@ -154,7 +167,20 @@ class BlockReader(HTMLParser):
         ended = text[-1] in ".!?:\"'”»…"
         about = [f"words {words}", f"links {links}", f"ended {ended}", f"long {words > 3} ended {ended} links {links}"]
         about += ["copyright"] if "©" in text else []
-        return [*self.at.cells, *map(cell, about)]
+        return [*map(cell, about)]
+
+    def finish(self) -> list[Block]:
+        """All blocks, each with the features of the elements around it."""
+        self.end_block()
+        for element in self.elements:
+            element.cells = element.above.cells
+            if element.found:
+                size = (self.length if element.end is None else element.end) - element.begin
+                around = "most " if 2 * size > self.length else ""
+                element.cells = element.cells.union(cell(around + feature) for feature in element.found)
+        for block in self.blocks:
+            block.cells += block.place.cells
+        return self.blocks
 
 
 def page_blocks(html: str | None) -> list[Block]:
@@ -164,8 +190,7 @@ def page_blocks(html: str | None) -> list[Block]:
     reader.feed((html or "") + END)
     reader.close()
     reader.pieces = [piece.removesuffix(END) for piece in reader.pieces]
-    reader.end_block()
-    return reader.blocks
+    return reader.finish()
 
 
 @dataclass

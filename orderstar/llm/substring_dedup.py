@@ -74,7 +74,7 @@ def blocks(docs: DataFrame, window: int) -> DataFrame:
                     [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(start.astype(np.int32)),
                      pa.array(counts.astype(np.int32)), pa.array(keys.view(np.int64)), pa.array(content.view(np.int64))],
                     ["doc_id", "text_key", "start", "windows", "key", "content"],
-                )
+                )
 
     schema = "doc_id long, text_key long, start int, windows int, key long, content long"
     return docs.select(*IDENTITY, "text").mapInArrow(run, schema)
@@ -99,7 +99,7 @@ def boundary_windows(docs: DataFrame, partial: DataFrame, window: int) -> DataFr
                     [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(place.astype(np.int32)),
                      pa.array(np.repeat(keys, counts)), pa.array(hashes[words.offsets[text] + place].view(np.int64))],
                     ["doc_id", "text_key", "start", "key", "content"],
-                )
+                )
 
     schema = "doc_id long, text_key long, start int, key long, content long"
     return docs.select(*IDENTITY, "text").join(wanted, IDENTITY).mapInArrow(run, schema)

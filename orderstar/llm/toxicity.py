@@ -93,7 +93,7 @@ def toxic_words(labelled: DataFrame) -> np.ndarray:
         return np.empty(0, np.uint64)
     share = all_bad / (all_bad + all_good)
     n = F.col("bad") + F.col("good")
-    evidence = 2 * (F.col("bad") * F.log(F.col("bad") / (n * share)) + F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / (n * (1 - share)))).otherwise(0))
+    evidence = 2 * (F.col("bad") * F.log(F.col("bad") / (n * share)) + F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / (n * (1 - share)))).otherwise(0))
     ratio = (F.col("bad") / all_bad) / ((F.col("good") + 1) / all_good)
     found = counts.where("bad > 0").where((evidence >= LEAST_EVIDENCE) & (ratio >= LEAST_RATIO)).select("word").toArrow()
     return np.sort(found.column("word").to_numpy().view(np.uint64))
@@ -118,7 +118,7 @@ def training_passages(labelled: DataFrame, known: np.ndarray) -> tuple[np.ndarra
                      pa.array([cells[a:b].tobytes() for a, b in zip(edges, edges[1:])]),
                      pa.array([labels[a:b].tobytes() for a, b in zip(edges, edges[1:])])],
                     ["found", "order", "cells", "labels"],
-                )
+                )
 
     schema = "found boolean, order long, cells binary, labels binary"
     passages = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(run, schema)

@@ -140,7 +140,7 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataF
                      pa.array([float(reach.min())]), pa.array([query_ids[place].tolist()], pa.list_(pa.int64())),
                      pa.array([found.tolist()], pa.list_(pa.int64())), pa.array([scores.tolist()], pa.list_(pa.int64()))],
                     ["query_ids", "queries", "required", "reach", "query_id", "vec_id", "score"],
-                )
+                )
 
     schema = (
         "query_ids binary, queries binary, required binary, reach double, "

@@ -75,6 +75,6 @@ def test_removed_passages_of_odd_tables(spark):
     found = remove_repeats(docs).collect()
     assert sorted((r.doc_id or 0, r.n_removed, r.text) for r in found if r.doc_id != 3) == [
         (0, 0, passage), (1, 0, passage), (1, 0, passage), (2, 60, ""),
-    ]
+    ]
     assert [r.text for r in found if r.doc_id == 3] == [None]
     assert remove_repeats(documents(spark, [])).count() == 0

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from orderstar.llm.labelled_pages import LABELLED_PAGES
 from orderstar.llm.packing import best_fit, pack, word_lengths
 from orderstar.llm.page_text import extract_text, learn_pages, page_blocks
@@ -18,6 +20,45 @@ def test_pages_left_out_of_training():
     assert right / total > 0.85
 
 
+#: A made-up article, and the menu and footer around it.
+TITLE = "Herring in March"
+LINES = [
+    "The harbour master counted forty boats on the first morning, more than in any spring since the flood.",
+    "Nobody had expected the herring so early, and the nets were still being mended.",
+    "By noon the quay was full.",
+    "Prices fell twice before the evening came, said one buyer who had driven down from the hills.",
+]
+ARTICLE = f"<h1>{TITLE}</h1>" + "".join(f"<p>{line}</p>" for line in LINES)
+MENU = "<nav><a href=/>Home</a> <a href=/n>News</a></nav>"
+FOOTER = "<footer>&copy; Harbour Times. All rights reserved.</footer>"
+PLAIN_MENU = "<div><a href=/>Home</a> <a href=/n>News</a></div>"
+PLAIN_FOOTER = "<div>&copy; 2020 Harbour Times</div>"
+LINKED = "Read the full report of the harbour office"
+
+
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        (f"{MENU}<article><h1>{TITLE}</h1><p>{LINES[0]}</p><p><a href=/r>{LINKED}</a></p><p>{LINES[1]}</p></article>{FOOTER}",
+         [TITLE, LINES[0], LINKED, LINES[1]]),
+        (f"{MENU}<article><h1>{TITLE}</h1><p>{LINES[0]}</p><ul><li><a href=/a>Tide tables</a></li><li><a href=/b>Net makers</a></li><li>Salt</li></ul>"
+         f"<p>{LINES[1]}</p></article>{FOOTER}", [TITLE, LINES[0], "Tide tables", "Net makers", "Salt", LINES[1]]),
+        (PLAIN_MENU + f"<div><h1>{TITLE}</h1>" + "".join(f"<div>{line}</div>" for line in LINES) + f"</div>{PLAIN_FOOTER}", [TITLE, *LINES]),
+        (f"{PLAIN_MENU}<div>{ARTICLE}</div>{PLAIN_FOOTER}", [TITLE, *LINES]),
+        (f"<form id=aspnetForm action=/x>{MENU}<div id=content>{ARTICLE}</div>{FOOTER}</form>", [TITLE, *LINES]),
+        (f"{MENU}<div class='content-sidebar-wrap'><main class=content><article class=post>{ARTICLE}</article></main>"
+         f"<aside class=sidebar><h3>Popular</h3><p>Our ten best recipes for smoked fish, tested at home.</p></aside></div>{FOOTER}", [TITLE, *LINES]),
+        (f"<form method=post>{MENU}<div class=sidebar-layout><article>{ARTICLE}</article><div class=sidebar><p>Sign up for the weekly letter, it is free."
+         f"</p></div></div>{FOOTER}</form>", [TITLE, *LINES]),
+        (f"<header><h2>Harbour Times</h2></header><main>{ARTICLE}<section class=comments><p>I saw them too, a wonderful morning.</p></section></main>{FOOTER}",
+         [TITLE, *LINES]),
+    ],
+)
+def test_whole_article_of_other_layouts(html, blocks):
+    found = page_blocks(f"<html><body>{html}</body></html>")
+    assert [block.text for block, main in zip(found, learn_pages().choose([found]), strict=True) if main] == blocks
+
+
 def test_text_of_odd_pages(spark):
     page = "<nav><a href=/>Menu</a></nav><article><h1>A &amp; B</h1><p>One\n  <b>two</b><br>three.<p>&#8220;Four&#8221;</article><footer>&copy; x</footer>"
     rows = [(1, "u", page), (2, None, None), (3, "u", ""), (None, "u", "<script>var a = '<p>'</script>"), (5, "u", "<![if x]><p" * 9)]

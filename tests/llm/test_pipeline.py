@@ -16,7 +16,7 @@ def test_stages_keep_clean_documents(spark, scratch_dir):
     rows = clean + [
         (20, clean[3][1], None), (21, None, None), (22, "123", None), (23, f"{words(rng, 60)} {item}", None),
         (24, f"{passage} {words(rng, 80)}", "aa"), (None, words(rng, 40), None), (5, clean[5][1], "aa"),
-    ]
+    ]
     docs = documents(spark, rows)
     left = []
     for _, stage in corpus_pipeline.STAGES[:-1]:

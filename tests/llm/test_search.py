@@ -75,7 +75,7 @@ def test_short_items_and_scripts_without_spaces(spark):
     items = [
         (1, "Who built the moon gate?", "Old Arno"), (2, "Name the seventh river.", None), (3, "月の門を作ったのは誰ですか。", None),
         (4, "第七条河流从北方的雪山出发，穿过三座古老的城市，最后流进南边的大海。", None), (5, "แม่น้ำสายที่เจ็ด", None), (6, "?!", None),
-    ]
+    ]
     benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
     rng = random.Random(12)
     around = words(rng, 60)
@@ -84,7 +84,7 @@ def test_short_items_and_scripts_without_spaces(spark):
         (3, f"昔の話です。月の門を作ったのは誰ですか。{around}"), (4, f"他说{items[3][1].replace('古老', '美丽')}我们都知道。"),
         (5, f"ชื่อของ{items[4][1]}คือ {around}"), (11, f"{around} who built the moon gate? {around} Old Arno"), (12, "Name the river, the seventh."),
         (13, "月の光は誰のものですか。"), (14, "城市的大海很美丽，北方的河流很古老。"), (15, "?!"),
-    ]
+    ]
     for chosen in (benchmark, benchmark.where("item_id <> 4")):
         found = {r.doc_id: [x.item_id for x in r.leaks] for r in find_leaks(documents(spark, rows), chosen).collect()}
         ids = {r.item_id for r in chosen.collect()}
