@@ -14,7 +14,7 @@ from orderstar.llm.decontamination import find_leaks
 from orderstar.llm.language_id import UNKNOWN, identify_languages, learn_languages
 from orderstar.llm.packing import pack, word_lengths
 from orderstar.llm.simhash import near_duplicates
-from orderstar.llm.storage import stored
+from orderstar.llm.storage import set_aside, stored
 from orderstar.llm.substring_dedup import remove_repeats
 
 #: Documents that a Python worker gets at once. Texts are long, so Spark's usual 10,000 would fill much memory.
@@ -38,32 +38,39 @@ def keep_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    docs, given = set_aside(docs, ["lang_pred", "score", "spans"])
     found = identify_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(given)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-copies, once. Documents without a doc_id stay."""
+    """The document with the smallest doc_id of each group of near-copies, once.
+
+    Documents without a doc_id stay, and so do different texts that share one.
+    """
     bound_batches(spark)
     groups = near_duplicates(docs, shingle=3, max_bits=2)
     first = stored(groups.where("doc_id = component_id").select("doc_id").distinct(), "first_copies")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id is null"))
+    docs, given = set_aside(docs, ["text_key"])
+    kept = docs.join(first, "doc_id", "left_semi").withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"])
+    return kept.drop("text_key").unionByName(docs.where("doc_id is null")).select(given)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without the passages that earlier ones hold; those of which nothing is left go."""
     bound_batches(spark)
+    docs, given = set_aside(docs, ["n_words", "n_removed"])
     cut = remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
     length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return cut.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(given)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that leak no benchmark item."""
     bound_batches(spark)
+    docs, given = set_aside(docs, ["leaks"])
     found = find_leaks(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
-    return found.where(F.size("leaks") == 0).select(docs.columns)
+    return found.where(F.size("leaks") == 0).select(given)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

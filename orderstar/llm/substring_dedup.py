@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderstar.llm.storage import stored
+from orderstar.llm.storage import set_aside, stored
 from orderstar.llm.words import BASE, Words, column_words, mix, powers, window_hashes
 
 #: Words of the short sequences whose hashes cut the text into blocks.
@@ -160,7 +160,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     other.
     """
     names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    docs = docs.select(*names)
+    docs, given = set_aside(docs.select(*names), ["spans", "text_key"])
+    names = docs.columns
     keyed = docs.select("*", F.xxhash64("text").alias("text_key"))
     spans = repeated_spans(keyed.where("doc_id is not null and text is not null"), window)
     spans = spans.groupBy(*IDENTITY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
@@ -184,7 +185,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
 
     fields = T.StructType.fromDDL("n_words long, n_removed long").fields
     joined = keyed.join(stored(spans, "spans"), IDENTITY, "left").select(*[keyed[c] for c in names], "spans")
-    return joined.mapInArrow(cut, T.StructType(docs.schema.fields + fields))
+    return joined.mapInArrow(cut, T.StructType(docs.schema.fields + fields)).select(*given, "n_words", "n_removed")
 
 
 def run_remove_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

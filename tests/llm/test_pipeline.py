@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from orderstar.llm.language_id import identify_languages, learn_languages
 from tests.llm.samples import documents, words
@@ -46,3 +48,16 @@ def test_texts_in_several_languages_stay(spark, scratch_dir):
 
 def test_run_over_an_odd_table(spark, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
+
+
+def test_own_columns_and_texts_that_share_an_id_stay(spark, scratch_dir):
+    rng = random.Random(15)
+    spark.createDataFrame([(1, words(rng, 30))], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = documents(spark, [(k // 2, words(rng, 80), "aa") for k in range(12)])
+    names = ["lang_pred", "score", "spans", "text_key", "n_words", "n_removed", "leaks"]
+    docs = docs.select("*", *[F.concat(F.lit(name), F.lit(" of "), F.substring("text", 1, 9)).alias(name) for name in names])
+    given = sorted(map(tuple, docs.collect()))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, scratch_dir)
+        assert found.columns == docs.columns
+        assert sorted(map(tuple, found.collect())) == given
