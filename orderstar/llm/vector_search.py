@@ -153,9 +153,8 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataF
     is_top = (F.col("part") == top["part"]) & (F.col("place") == top["place"])
     started = asked.select("query_ids", "queries", F.lit(None).cast("binary").alias("required"), F.lit(top["part"]).alias("part"))
     first = stored(started.join(blocks.where(is_top), "part").select(*pair).mapInArrow(compare, schema), "first")
-    # Every partition of candidates gets a copy of the queries, whose blocks then meet the candidates block by block.
-    copies = first.select(*pair[:3], "reach", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    others = copies.join(blocks.where(~is_top), "part").where("longest >= reach")
+    # Blocks meet blocks as they are stored: copies of the queries for every partition could outgrow the memory.
+    others = first.select(*pair[:3], "reach").join(blocks.where(~is_top), F.col("longest") >= F.col("reach"))
     results = first.union(others.select(*pair).mapInArrow(compare, schema))
     rows = results.select(F.inline(F.arrays_zip("query_id", "vec_id", "score")))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

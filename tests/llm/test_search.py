@@ -37,6 +37,21 @@ def test_matches_of_few_or_no_vectors(spark):
     assert vector_search.top_matches(nothing, nothing).count() == 0
 
 
+def test_queries_are_not_copied_for_every_partition(spark):
+    rng = np.random.default_rng(2)
+    table = spark.createDataFrame([(i, rng.normal(size=16).tolist()) for i in range(600)], "vec_id long, embedding array<double>")
+    changed = {"spark.sql.shuffle.partitions": "300", "spark.sql.maxBroadcastTableSize": "8m"}
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        vectors = vector_search.whole_vectors(table)
+        assert vector_search.top_matches(vectors, vectors, 3).count() == 1800
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_leaks_are_found_and_clean_documents_left_alone(spark):
     rng = random.Random(7)
     items = [(k, words(rng, rng.randint(12, 150))) for k in range(40)] + [(40, None), (41, ""), (42, "too short")]
