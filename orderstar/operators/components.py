@@ -17,9 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     of links never grows, and the turns grow slowly with the longest chain.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    pairs = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near"))
+    # The links may be costly to find, so they are found once.
+    pairs = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("near")).distinct().checkpoint()
     nodes = pairs.select("node").union(pairs.select("near")).distinct()
-    pairs = pairs.where("node <> near").distinct().checkpoint()
+    pairs = pairs.where("node <> near")
     while True:
         both = pairs.union(pairs.select("near", "node"))
         least = both.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("least"))

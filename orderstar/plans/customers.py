@@ -25,32 +25,36 @@ def customer_texts(extract: DataFrame) -> DataFrame:
 
 
 def similar_texts(texts: DataFrame, max_edits: int = 2) -> DataFrame:
-    """Pairs (a, b) of ids of ``texts`` (id, text) whose texts are at most ``max_edits`` (0 to 2) single-character edits apart.
+    """Pairs (a, b) of ids of different ``texts`` (id, text) at most ``max_edits`` (0 to 2) single-character edits apart.
 
-    Two edits leave one of three parts of a text intact, moved by two places at
-    most. So each text is filed under its three parts, and looks up its own
-    stretches at the places where a similar text could have a part. Only texts
-    that share a part are compared.
+    Two edits leave one of three parts of a text intact: the first, the last,
+    or the middle one with at most one edit on either side. So each text is
+    filed under its three parts, and looks up its own stretches where a text of
+    its length or a shorter one could have that part. Only texts that share a
+    part are compared.
     """
     length = F.length("text")
 
     def cut(total, k):
         return F.floor(total * CUTS[k] / 100).cast("int")
 
-    filed = [F.struct(F.lit(k).alias("part"), length.alias("size"), F.substring("text", cut(length, k) + 1, cut(length, k + 1) - cut(length, k)).alias("stretch"))
-             for k in range(3)]
-    index = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"), F.inline(F.array(*filed)))
-    around = F.sequence(F.lit(-max_edits), F.lit(max_edits))
-    moved = texts.select("id", "text", F.explode(around).alias("longer")).select("*", F.explode(around).alias("moved"))
-    moved = moved.withColumn("size", length + F.col("longer")).where("size >= 0")
-    size = F.col("size")
-    wanted = [F.struct(F.lit(k).alias("part"), (cut(size, k) + F.col("moved")).alias("start"), (cut(size, k + 1) - cut(size, k)).alias("letters"))
-              for k in range(3)]
-    looked_up = moved.select("id", "text", "size", F.inline(F.array(*wanted))).where(
-        (F.col("start") >= 0) & (F.col("start") + F.col("letters") <= length))
-    looked_up = looked_up.select(F.col("id").alias("b"), F.col("text").alias("text_b"), "part", "size",
-                                 F.substring("text", F.col("start") + 1, F.col("letters")).alias("stretch"))
-    found = index.join(looked_up, ["part", "size", "stretch"]).where("a < b")
+    def key(size, part, start):
+        """A hash of a part of texts with ``size`` characters, as it stands at ``start`` of this text."""
+        stretch = F.substring("text", start + 1, cut(size, part + 1) - cut(size, part))
+        return F.xxhash64(F.lit(part), size, stretch)
+
+    filed = [key(length, part, cut(length, part)) for part in range(3)]
+    wanted = []
+    for longer in range(max_edits + 1):
+        size = length - longer
+        # The middle part moves by one place at most, seen from either end.
+        places = [(0, 0), *((1, moved) for moved in range(longer - 1, 2)), (2, longer)]
+        wanted += [F.when(size >= 0, key(size, part, cut(size, part) + moved)) for part, moved in places]
+    index = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"), F.explode(F.array_distinct(F.array(*filed))).alias("key"))
+    looked_up = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"), F.explode(F.array_distinct(F.array(*wanted))).alias("key"))
+    # Texts of one length find each other, so one of the two finds is enough.
+    once = (F.length("text_a") < F.length("text_b")) | ((F.length("text_a") == F.length("text_b")) & (F.col("text_a") < F.col("text_b")))
+    found = index.join(looked_up.where("key IS NOT NULL"), "key").where(once)
     return found.where(F.levenshtein("text_a", "text_b", max_edits) >= 0).select("a", "b").distinct()
 
 
@@ -62,10 +66,9 @@ def customer_identity_map(extract: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(extract.sparkSession)
     known = customer_texts(extract).checkpoint()
-    texts = known.groupBy("text").agg(F.min("customer_id").alias("owner")).select(F.xxhash64("text").alias("hash"), "text", "owner")
-    # A text's owner stands for all ids that share it. Texts, not owners, are compared: an owner may have several.
-    numbered = texts.select(F.struct("owner", "hash").alias("id"), "text")
-    near = similar_texts(numbered).select(F.col("a.owner").alias("a"), F.col("b.owner").alias("b"))
+    # A text's owner stands for all ids that share it.
+    texts = known.groupBy("text").agg(F.min("customer_id").alias("owner"))
+    near = similar_texts(texts.select(F.col("owner").alias("id"), "text"))
     same = known.join(texts, "text").select(F.col("customer_id").alias("a"), F.col("owner").alias("b"))
     persons = connected_components(near.union(same)).select(F.col("node").alias("customer_id"), F.col("component").alias("person_id"))
     ids = extract.where("customer_id IS NOT NULL").select("customer_id").distinct()

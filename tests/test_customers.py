@@ -8,7 +8,14 @@ import duckdb
 from pyspark.sql import functions as F
 
 from orderstar.operators.components import connected_components
-from orderstar.plans.customers import customer_identity_map, customer_texts, daily_customer_sketches, reorder_waiting_time, shared_customers
+from orderstar.plans.customers import (
+    customer_identity_map,
+    customer_texts,
+    daily_customer_sketches,
+    reorder_waiting_time,
+    shared_customers,
+    similar_texts,
+)
 from orderstar.schema import STAGING_SCHEMA
 from orderstar.sources.extract import read_extract
 
@@ -66,6 +73,29 @@ def test_misspelled_customers_are_one_person(spark):
     assert len(set(people)) < 120
 
 
+def test_similar_texts_equal_all_pairs(spark):
+    rng = random.Random(8)
+    texts = list(dict.fromkeys("".join(rng.choices("ab", k=rng.randint(0, 12))) for _ in range(250)))
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    for most in range(3):
+        found = [tuple(sorted(r)) for r in similar_texts(table, most).collect()]
+        expected = {(i, j) for j, b in enumerate(texts) for i, a in enumerate(texts[:j]) if edits(a, b) <= most}
+        assert set(found) == expected and len(found) == len(expected)
+
+
+def test_links_are_computed_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def link(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    links = spark.range(40).selectExpr("id AS a", "id + 1 AS b").mapInArrow(link, "a long, b long")
+    assert connected_components(links).where("component = 0").count() == 41
+    assert rows.value == 40
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(1).sample(range(300), 300)
     links = spark.createDataFrame([*zip(order, order[1:]), (500, 501), (501, 500), (700, 700)], "a long, b long")
