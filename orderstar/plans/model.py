@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from orderstar.functions.dates import parse_order_timestamp
 from orderstar.functions.money import finite_or_null
 from orderstar.sources.extract import read_extract, read_source
+from orderstar.sources.tables import TableStore
 
 CATEGORICAL = ["shipping_mode", "market", "order_region", "customer_segment", "type", "carrier", "warehouse"]
 NUMERIC = [
@@ -97,7 +98,11 @@ def score_lines(model: PipelineModel, data: DataFrame) -> DataFrame:
 
 
 def run_late_delivery_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train on the training orders of the extract and score every line."""
+    """Stores the features as late_delivery_lines, trains on the training orders and scores every line.
+
+    Training passes over the lines several times. Stored, they meet their dispatch plans only once.
+    """
     data = model_input(read_extract(spark, source_dir), read_source(spark, source_dir, "order_dispatch"))
+    data = TableStore(spark).replace("late_delivery_lines", data)
     model = train_late_delivery_model(data)
     return score_lines(model, data)

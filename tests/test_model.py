@@ -11,7 +11,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from orderstar.plans.model import model_input, score_lines, train_late_delivery_model
+from orderstar.plans.model import model_input, run_late_delivery_model, score_lines, train_late_delivery_model
 from orderstar.sources.extract import read_extract, read_source
 
 
@@ -49,3 +49,10 @@ def test_model_trains_after_staging_load_in_the_same_session(spark, small_dir, s
     load_staging(read_csv_lines(spark, small_dir), TableStore(spark, database="load_model", root=scratch_dir))
     data = model_input(read_extract(spark, small_dir), read_source(spark, small_dir, "order_dispatch"))
     assert score_lines(train_late_delivery_model(data), data).count() == data.count()
+
+
+def test_scores_read_the_stored_lines(spark, small_dir):
+    scored = run_late_delivery_model(spark, small_dir)
+    assert scored.count() == read_extract(spark, small_dir).count()
+    # One file set, and no second join with the dispatch plans.
+    assert all("late_delivery_lines" in name for name in scored.inputFiles())
