@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderstar.llm.components import connected_components
 from orderstar.llm.storage import stored
 from orderstar.llm.words import BASE, column_words, mix
 
@@ -106,11 +107,12 @@ class KeyGroup:
 
     They arrive first, then those that other tasks answer for, both by
     ascending id. The first close one is therefore the smallest, and whatever
-    has found it needs no further comparison.
+    has found it needs no further comparison. Besides, ``links`` joins all that
+    hang together as trees, with few links where many lie close together.
     """
 
     def __init__(self, max_bits: int):
-        self.max_bits, self.own, self.near = max_bits, [], None
+        self.max_bits, self.own, self.near, self.links = max_bits, [], None, []
 
     def add(self, own: np.ndarray, ids: np.ndarray, values: np.ndarray) -> None:
         if own.any():
@@ -118,6 +120,7 @@ class KeyGroup:
         if not own.all():
             self.compare_own()
             self.compare(ids[~own], values[~own])
+            self.join_others(ids[~own], values[~own])
 
     def compare_own(self) -> None:
         if self.near is None and self.own:
@@ -125,6 +128,33 @@ class KeyGroup:
             self.near, self.waiting = self.ids.copy(), np.arange(len(self.ids))
             self.compare(self.ids, self.values)
             self.waiting = np.arange(len(self.ids))
+            self.join_own()
+
+    def close(self, members: np.ndarray | slice, value: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(self.values[members] ^ value).sum(1) <= self.max_bits
+
+    def join_own(self) -> None:
+        self.tree, apart = np.arange(len(self.ids)), np.arange(len(self.ids))
+        while len(apart):
+            root, apart = apart[0], apart[1:]
+            front = [root]
+            while front and len(apart):
+                here = front.pop()
+                close = self.close(apart, self.values[here])
+                found, apart = apart[close], apart[~close]
+                self.tree[found] = root
+                self.links.append((np.full(len(found), self.ids[here]), self.ids[found]))
+                front.extend(found)
+
+    def join_others(self, ids: np.ndarray, values: np.ndarray) -> None:
+        """One link from each of the others to every tree that it is close to."""
+        if self.near is None:
+            return
+        for other, value in zip(ids, values, strict=True):
+            found = np.flatnonzero(self.close(slice(None), value))
+            if len(found):
+                found = found[np.unique(self.tree[found], return_index=True)[1]]
+                self.links.append((np.full(len(found), other), self.ids[found]))
 
     def compare(self, ids: np.ndarray, values: np.ndarray) -> None:
         if self.near is None:
@@ -133,22 +163,24 @@ class KeyGroup:
             self.waiting = self.waiting[self.near[self.waiting] > other]
             if not len(self.waiting):
                 return
-            close = np.bitwise_count(self.values[self.waiting] ^ value).sum(1) <= self.max_bits
+            close = self.close(self.waiting, value)
             self.near[self.waiting[close]] = other
 
     def found(self) -> tuple[np.ndarray, np.ndarray]:
-        """The ids that have a smaller one close by, and that one."""
+        """Pairs of an id and a smaller one close by: the smallest of each, and the links of the trees."""
         self.compare_own()
         if self.near is None:
             return np.empty(0, np.int64), np.empty(0, np.int64)
         closer = self.near < self.ids
-        return self.ids[closer], self.near[closer]
+        a, b = (np.concatenate(ends) for ends in zip((self.ids[closer], self.near[closer]), *self.links, strict=True))
+        return np.maximum(a, b), np.minimum(a, b)
 
 
 def first_near(prints: DataFrame, max_bits: int = 7, task_fingerprints: int = TASK_FINGERPRINTS) -> DataFrame:
-    """(doc_id, fingerprint, near_id) of ``prints`` (doc_id, fingerprint, ...): the smallest doc_id at most ``max_bits`` bits away.
+    """(doc_id, fingerprint, near_id, group_id) of ``prints`` (doc_id, fingerprint, ...).
 
-    Each document is near itself, so ``near_id`` is its own if no smaller one
+    ``near_id`` is the smallest doc_id at most ``max_bits`` bits away,
+    ``group_id`` the smallest that can be reached over any such links. Each document is near itself, so ``near_id`` is its own if no smaller one
     is close. Repeated doc_ids give a row each; rows without doc_id or
     fingerprint are left out. Every fingerprint is compared with all others
     that could be close. If many share a key, several tasks answer for a part
@@ -204,17 +236,21 @@ def first_near(prints: DataFrame, max_bits: int = 7, task_fingerprints: int = TA
         .select("key", F.explode(F.expr("sequence(1, tasks)")).alias("task"), "id", "fingerprint", "tasks")
         .select("key", "task", (F.pmod(F.xxhash64("id"), "tasks") + 1 == F.col("task")).alias("own"), "id", "fingerprint")
     )
-    near = (
+    links = stored(
         shared.repartition("key", "task")
         .sortWithinPartitions("key", "task", F.desc("own"), "id")
         .mapInArrow(compare, "id long, near long")
-        .groupBy("id")
-        .agg(F.min("near").alias("near"))
+        .distinct(),
+        "near_links",
+    )
+    near = links.groupBy("id").agg(F.min("near").alias("near"))
+    reached = connected_components(links.select(F.col("id").alias("a"), F.col("near").alias("b"))).withColumnRenamed("node", "id")
+    labels = groups.join(near, "id", "left").join(reached, "id", "left").select(
+        "fingerprint", F.coalesce("near", "id").alias("near_id"), F.coalesce("component", "id").alias("group_id")
     )
-    labels = groups.join(near, "id", "left").select("fingerprint", F.coalesce("near", "id").alias("near_id"))
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "near_id")
+    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "near_id", "group_id")
 
 
 def near_documents(docs: DataFrame, max_bits: int = 7) -> DataFrame:
-    """(doc_id, fingerprint, near_id) of every document of ``docs`` (doc_id, text, ...), as ``first_near`` finds them."""
+    """(doc_id, fingerprint, near_id, group_id) of every document of ``docs`` (doc_id, text, ...), as ``first_near`` finds them."""
     return first_near(stored(docs.select("doc_id", fingerprint("text").alias("fingerprint")), "prints"), max_bits)

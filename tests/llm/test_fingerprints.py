@@ -71,6 +71,23 @@ def test_first_near_equals_all_pairs(spark, task_fingerprints):
     assert {r.doc_id: r.near_id for r in found} == expected and len(found) == len(values)
 
 
+@pytest.mark.parametrize("task_fingerprints", [200_000, 3])
+def test_groups_follow_every_link(spark, task_fingerprints):
+    rng = random.Random(5)
+    values = []
+    for _ in range(12):
+        # Steps of 5 bits away from a start: only neighbours are close, and their ids come in any order.
+        value = rng.getrandbits(BITS)
+        for bits in np.array_split(rng.sample(range(BITS), 50), 10):
+            values.append(value)
+            for bit in bits.tolist():
+                value ^= 1 << bit
+    order = rng.sample(range(120), 120)
+    rows = [(i, np.frombuffer(v.to_bytes(BITS // 8, "little"), "<i8").tolist()) for i, v in zip(order, values, strict=True)]
+    found = first_near(spark.createDataFrame(rows, "doc_id long, fingerprint array<bigint>"), 7, task_fingerprints).collect()
+    assert {r.doc_id: r.group_id for r in found} == {i: min(order[k // 10 * 10 : k // 10 * 10 + 10]) for k, i in enumerate(order)}
+
+
 def test_odd_documents(spark):
     rng = random.Random(6)
     long = words(rng, 300_000)
