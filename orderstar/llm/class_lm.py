@@ -14,10 +14,11 @@ from __future__ import annotations
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderstar.llm.language_id import in_training
@@ -37,7 +38,10 @@ ITEMS = SINGLE_WORDS + ENDINGS + 1
 #: The end of a text is an item and has a class of its own; both also stand before its first word.
 END = ITEMS - 1
 END_CLASS = CLASSES - 1
-#: Counts and classes of this many frequent words (18 bytes each) travel to every executor; those of all others are joined.
+#: Stands for the class before or after a word where a row tells only of its other side.
+UNTOLD = CLASSES
+SIDES = CLASSES + 1
+#: Counts and classes of this many frequent words travel to every executor; those of all others are joined. Scores don't depend on it.
 SHARED_COUNTS = 1 << 19
 #: The hash that stands for the end of a text.
 END_HASH = np.uint64(1)
@@ -59,6 +63,14 @@ def with_ends(values: np.ndarray, offsets: np.ndarray, end: int) -> np.ndarray:
     return np.insert(values, offsets[1:], np.array(end, values.dtype))
 
 
+def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where one of each distinct key stands, and how often the key occurs."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(keys)])
+    return order[first], np.diff(np.append(first, len(keys)))
+
+
 def token_counts(docs: DataFrame) -> DataFrame:
     """(word hash, its count, item of its ending) over ``docs``; the end of each text is a token too."""
 
@@ -67,10 +79,11 @@ def token_counts(docs: DataFrame) -> DataFrame:
             for words in column_words(batch.column(0)):
                 hashes = words.hashes(lower=True)
                 items = word_items(words, hashes, np.empty(0, np.uint64), np.empty(0, np.int64))
-                found, first, n = np.unique(with_ends(hashes, words.offsets, END_HASH), return_index=True, return_counts=True)
+                hashes = with_ends(hashes, words.offsets, END_HASH)
+                first, n = tally(hashes)
                 endings = with_ends(items, words.offsets, END)[first]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(n), pa.array(endings.astype(np.int32))], ["word", "n", "item"]
+                    [pa.array(hashes[first].view(np.int64)), pa.array(n), pa.array(endings.astype(np.int32))], ["word", "n", "item"]
                 )
 
     return (
@@ -184,30 +197,67 @@ class ClassModel:
         return hashes, endings, counts, classes, np.concatenate([[END_CLASS], contexts])
 
 
-def word_surroundings(docs: DataFrame, model: ClassModel, fixed: np.ndarray) -> DataFrame:
-    """(word, around) of every word of ``docs``: how often it stands between which classes.
+def word_surroundings(docs: DataFrame, model: ClassModel, fixed: np.ndarray, joined: DataFrame | None) -> DataFrame:
+    """(word, code, n): how often each word of ``docs`` stands between which classes, in any number of rows a word.
 
-    ``around`` holds at most one entry (code, n) per pair of classes. Words in
-    ``fixed``, which no longer move, only tell the class before.
+    ``joined`` has the (word, class) of the words that ``model`` does not carry;
+    without it, the model tells the class of every word. Words in ``fixed``,
+    which no longer move, only tell the class before.
     """
-    shared = sent(docs, (model, fixed))
+    shared = sent(docs, (model, fixed, joined is not None))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, fixed = pickle.loads(shared.value)
+        model, fixed, some_joined = pickle.loads(shared.value)
+        settled, fixed_endings = np.zeros(len(fixed) * SIDES, np.int64), np.zeros(len(fixed), np.int64)
+
+        def rows(hashes: np.ndarray, endings: np.ndarray, sides: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            codes = (endings * SIDES**2 + sides).astype(np.int32)
+            return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(codes), pa.array(n)], ["word", "code", "n"])
+
         for batch in batches:
             for words in column_words(batch.column(0)):
-                hashes, endings, _, _, contexts = model.look_up(words)
-                after = np.append(contexts[2:], END_CLASS)
-                after[fixed[np.minimum(np.searchsorted(fixed, hashes), len(fixed) - 1)] == hashes] = 0
-                codes = (endings * CLASSES + contexts[:-1]) * CLASSES + after
-                _, first, n = np.unique(hashes ^ (codes.astype(np.uint64) << np.uint64(40)), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[first].view(np.int64)), pa.array(codes[first].astype(np.int32)), pa.array(n)], ["word", "code", "n"]
-                )
-
-    # Summed by word and code first, so that no task gathers all occurrences of a frequent word.
-    rows = docs.select("text").mapInArrow(count, "word long, code int, n long").groupBy("word", "code").agg(F.sum("n").alias("n"))
-    return rows.groupBy("word").agg(F.collect_list(F.struct("code", "n")).alias("around"))
+                hashes, endings, counts, _, contexts = model.look_up(words)
+                if some_joined:
+                    contexts[1:][is_open(hashes, counts)] = UNTOLD
+                before, after = contexts[:-1], np.append(contexts[2:], END_CLASS)
+                at = np.minimum(np.searchsorted(fixed, hashes), len(fixed) - 1)
+                stays = fixed[at] == hashes
+                settled += np.bincount(at[stays] * SIDES + before[stays], minlength=len(settled))
+                fixed_endings[at[stays]] = endings[stays]
+                hashes, endings, sides = hashes[~stays], endings[~stays], (before * SIDES + after)[~stays]
+                first, n = tally(hashes ^ (sides.astype(np.uint64) << np.uint64(40)))
+                yield rows(hashes[first], endings[first], sides[first], n)
+        cells = np.flatnonzero(settled)
+        at, before = np.divmod(cells, SIDES)
+        yield rows(fixed[at], fixed_endings[at], before * SIDES + UNTOLD, settled[cells])
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, fixed, _ = pickle.loads(shared.value)
+        for batch in batches:
+            for words in column_words(batch.column(0)):
+                hashes, _, counts, _, _ = model.look_up(words)
+                places = np.flatnonzero(is_open(hashes, counts))
+                # The end of a text is never open, so a word follows within the array, and what stands before the first is one.
+                earlier = places[places > 0]
+                earlier = earlier[~np.isin(hashes[earlier - 1], fixed)]
+                beside = np.concatenate([hashes[places + 1], hashes[earlier - 1]])
+                columns = [hashes[np.concatenate([places, earlier])].view(np.int64), beside.view(np.int64), np.arange(len(beside)) < len(places)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "beside", "follows"])
+
+    texts = docs.select("text")
+    found = texts.mapInArrow(count, "word long, code int, n long")
+    if joined is None:
+        return found
+    sides = F.when(F.col("follows"), F.col("class") * SIDES + UNTOLD).otherwise(F.col("class") + UNTOLD * SIDES)
+    others = texts.mapInArrow(neighbours, "word long, beside long, follows boolean").join(joined, "word")
+    # Summed first, so that no task gathers all rows of a frequent word.
+    others = others.groupBy(F.col("beside").alias("word"), sides.cast("int").alias("code")).agg(F.count("*").alias("n"))
+    return found.union(others)
+
+
+def is_open(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Which tokens are words that the model does not carry."""
+    return (counts == 0) & (hashes != END_HASH)
 
 
 def move_words(around: DataFrame, pairs: np.ndarray, leanings: np.ndarray, fixed: np.ndarray, places: np.ndarray) -> DataFrame:
@@ -218,38 +268,43 @@ def move_words(around: DataFrame, pairs: np.ndarray, leanings: np.ndarray, fixed
     ``places``. Rows without a word hold the new pair counts: n times, a word
     of ``class`` followed the class in ``ending``.
     """
-    before, after = class_gains(pairs)
+    weights = np.zeros((2 * SIDES, CLASSES))
+    weights[:CLASSES], weights[SIDES : SIDES + CLASSES] = class_gains(pairs)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["word", "n", "ending", "class"]
-        total = np.zeros(CLASSES * CLASSES, np.int64)
-        for batch in batches:
-            begin = 0
-            sizes = batch.column(1).value_lengths().to_numpy()
-            filled = np.cumsum(sizes)
-            while begin < len(sizes):
-                done = filled[begin] - sizes[begin]
-                end = max(begin + 1, int(np.searchsorted(filled, done + (1 << 16), side="right")))
-                words = batch.column(0).slice(begin, end - begin)
-                entries = batch.column(1).slice(begin, end - begin).flatten()
-                codes, n = entries.field(0).to_numpy(), entries.field(1).to_numpy()
-                first = filled[begin:end] - sizes[begin:end] - done
-                ahead = codes // CLASSES % CLASSES
-                endings = codes[first] // CLASSES**2
-                gains = np.add.reduceat(n[:, None] * (before[ahead] + after[codes % CLASSES]), first) + leanings[endings]
-                gains[:, END_CLASS] = -np.inf
-                hashes = words.to_numpy().view(np.uint64)
-                at = np.minimum(np.searchsorted(fixed, hashes), len(fixed) - 1)
-                classes = np.where(fixed[at] == hashes, places[at], gains.argmax(1))
-                total += np.bincount(ahead * CLASSES + np.repeat(classes, sizes[begin:end]), weights=n, minlength=len(total)).astype(np.int64)
-                columns = [words, pa.array(np.add.reduceat(n, first)), *(pa.array(x.astype(np.int32)) for x in (endings, classes))]
-                yield pa.RecordBatch.from_arrays(columns, names)
-                begin = end
-        cells = np.flatnonzero(total)
-        columns = [pa.nulls(len(cells), pa.int64()), pa.array(total[cells]), *(pa.array(x.astype(np.int32)) for x in np.divmod(cells, CLASSES))]
-        yield pa.RecordBatch.from_arrays(columns, names)
-
-    return around.mapInArrow(choose, "word long, n long, ending int, class int")
+        total = np.zeros((CLASSES, CLASSES))
+        # The last word so far, which may go on in the next batch: how often which classes stand before and after it.
+        words, endings, sides = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, 2 * SIDES))
+        for batch in chain(batches, [None]):
+            done = len(words)
+            if batch is not None:
+                if not batch.num_rows:
+                    continue
+                codes, n = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+                every = np.append(words, batch.column(0).to_numpy())
+                first = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+                owner = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(every))))[len(words) :] * 2 * SIDES
+                cells = np.concatenate([owner + codes // SIDES % SIDES, owner + SIDES + codes % SIDES])
+                counted = np.bincount(cells, weights=np.tile(n, 2), minlength=len(first) * 2 * SIDES).reshape(-1, 2 * SIDES)
+                counted[: len(words)] += sides
+                endings = np.maximum.reduceat(np.append(endings, codes // SIDES**2), first)
+                words, sides, done = every[first], counted, len(first) - 1
+            gains = sides[:done] @ weights + leanings[endings[:done]]
+            gains[:, END_CLASS] = -np.inf
+            hashes = words[:done].view(np.uint64)
+            at = np.minimum(np.searchsorted(fixed, hashes), len(fixed) - 1)
+            classes = np.where(fixed[at] == hashes, places[at], gains.argmax(1))
+            before = sides[:done, :CLASSES]
+            total += before.T @ np.eye(CLASSES)[classes]
+            columns = [words[:done], before.sum(1).astype(np.int64), endings[:done].astype(np.int32), classes.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+            words, endings, sides = words[done:], endings[done:], sides[done:]
+        before, after = np.nonzero(total)
+        columns = [pa.array(total[before, after].astype(np.int64)), pa.array(before.astype(np.int32)), pa.array(after.astype(np.int32))]
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(before), pa.int64()), *columns], names)
+
+    return around.repartition("word").sortWithinPartitions("word").mapInArrow(choose, "word long, n long, ending int, class int")
 
 
 def class_gains(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -259,7 +314,7 @@ def class_gains(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_classes(docs: DataFrame, rounds: int = ROUNDS) -> tuple[ClassModel, DataFrame]:
-    """The model of ``docs`` (text), and the stored (word, n, class) of the words it does not carry."""
+    """The model of ``docs`` (text), and the (word, n, class, context) of the words it does not carry."""
     counts = stored(token_counts(docs), "counts")
     totals = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
 
@@ -299,10 +354,11 @@ def learn_classes(docs: DataFrame, rounds: int = ROUNDS) -> tuple[ClassModel, Da
     model = ClassModel(
         words, n, members[items], members[items], endings, endings, np.zeros((CLASSES, CLASSES)), totals["tokens"] or 0, totals["distinct"]
     )
+    joined, contexts = None, None
     for _ in range(rounds):
         # The classes of the round before are those that later words follow.
-        model.contexts, model.ending_contexts = model.classes, model.ending_classes
-        moved = stored(move_words(word_surroundings(docs, model, fixed), pairs, leanings, fixed, places), "classes")
+        model.contexts, model.ending_contexts, contexts = model.classes, model.ending_classes, joined
+        moved = stored(move_words(word_surroundings(docs, model, fixed, contexts), pairs, leanings, fixed, places), "classes")
         pairs = np.zeros((CLASSES, CLASSES))
         for row in moved.where("word is null").groupBy("ending", "class").agg(F.sum("n").alias("n")).collect():
             pairs[row["ending"], row["class"]] = row["n"]
@@ -314,9 +370,14 @@ def learn_classes(docs: DataFrame, rounds: int = ROUNDS) -> tuple[ClassModel, Da
         for row in moved.groupBy("ending", "class").count().collect():
             distinct[row["ending"], row["class"]] = row["count"]
         model.ending_classes = np.where(distinct.any(1), distinct.argmax(1), endings)
+        joined = moved.where(~carried).select("word", "class")
     moves = (pairs + 0.1) / (pairs.sum(1, keepdims=True) + 0.1 * CLASSES)
     model.moves = np.log10(moves) - np.log10(pairs.sum(0) + distinct.sum(0) + 1)
-    return model, moved.where(~carried).select("word", "n", "class")
+    rare = moved.where(~carried)
+    if contexts is None:
+        context = F.get(F.lit(model.ending_contexts), F.col("ending"))
+        return model, rare.select("word", "n", "class", context.cast("int").alias("context"))
+    return model, stored(rare.select("word", "n", "class").join(contexts.withColumnRenamed("class", "context"), "word"), "rare_words")
 
 
 def score_documents(docs: DataFrame, model: ClassModel, rare_words: DataFrame) -> DataFrame:
@@ -333,41 +394,50 @@ def score_documents(docs: DataFrame, model: ClassModel, rare_words: DataFrame) -
         for batch in batches:
             for words in column_words(batch.column(1)):
                 n = len(words.offsets) - 1
-                hashes, _, count, after, contexts = m.look_up(words)
-                before = contexts[:-1]
+                hashes, _, count, classes, contexts = m.look_up(words)
                 sizes = np.diff(words.offsets) + 1
                 owner = np.repeat(np.arange(n), sizes)
-                logs = np.log10(count + 1)
-                open_ = np.flatnonzero(count == 0)
+                unknown = is_open(hashes, count)
+                # Moves from and to words that the model doesn't carry are added when their classes are known.
+                told = ~(unknown | np.append(False, unknown[:-1]))
+                open_ = np.flatnonzero(unknown)
                 edges = pa.array(np.searchsorted(owner[open_], np.arange(n + 1)).astype(np.int32))
-                rare = pa.ListArray.from_arrays(edges, pa.array(hashes[open_].view(np.int64)))
-                moves = pa.ListArray.from_arrays(edges, pa.array((before * CLASSES + after)[open_].astype(np.int16)))
+                around = ((contexts[open_] * CLASSES + classes[open_]) * CLASSES + contexts[open_ + 1]) * CLASSES + classes[open_ + 1]
+                lists = [hashes[open_].view(np.int64), open_.astype(np.int32), around.astype(np.int32)]
                 ids = batch.column(0).slice(words.rows.start, n)
                 total = lambda values: pa.array(np.bincount(owner, weights=values, minlength=n))
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(sizes), pa.array(np.bincount(owner, weights=count > 0, minlength=n).astype(np.int64)),
-                     total(logs), total(m.moves[before, after]), rare, moves],
-                    ["doc_id", "n_tokens", "n_known", "log_counts", "log_classes", "rare", "moves"],
+                     total(np.log10(count + 1)), total(np.where(told, m.moves[contexts[:-1], classes], 0)),
+                     *(pa.ListArray.from_arrays(edges, pa.array(values)) for values in lists)],
+                    ["doc_id", "n_tokens", "n_known", "log_counts", "log_classes", "rare", "places", "around"],
                 )
 
-    schema = "doc_id long, n_tokens long, n_known long, log_counts double, log_classes double, rare array<long>, moves array<short>"
+    schema = "doc_id long, n_tokens long, n_known long, log_counts double, log_classes double, rare array<long>, places array<int>, around array<int>"
     scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(known_part, schema)
     scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
-    # Words that the model doesn't carry were taken for unseen ones of their ending; the joined ones have a class of their own.
+    # Words that no training text has keep to the classes of their ending.
+    part = lambda place: F.floor(F.col("around") / CLASSES**place).cast("int") % CLASSES
     moves = F.lit(model.moves.ravel())
-    own_move = F.floor(F.col("move") / CLASSES).cast("int") * CLASSES + F.col("class")
+    move = lambda before, after: F.get(moves, before * CLASSES + after)
+    in_text = Window.partitionBy("row").orderBy("place")
+    after_open = F.lag("place").over(in_text) == F.col("place") - 1
+    before_open = F.lead("place").over(in_text) == F.col("place") + 1
     found = (
-        scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("moves").alias("move"))).alias("word", "move"))
-        .join(rare_words, "word")
+        scored.select("row", F.inline(F.arrays_zip("rare", "places", "around")).alias("word", "place", "around"))
+        .join(rare_words, "word", "left")
+        .select("row", "place", "n", "around", F.coalesce("class", part(2)).alias("class"), F.coalesce("context", part(1)).alias("context"))
+        .withColumn("before", F.when(after_open, F.lag("context").over(in_text)).otherwise(part(3)))
+        .withColumn("last", ~F.coalesce(before_open, F.lit(False)))
         .groupBy("row")
         .agg(
-            F.count("*").alias("more_known"),
+            F.count("n").alias("more_known"),
             F.sum(F.log10(F.col("n") + 1)).alias("more_counts"),
-            F.sum(F.get(moves, own_move) - F.get(moves, F.col("move").cast("int"))).alias("more_classes"),
+            F.sum(move(F.col("before"), F.col("class")) + F.when(F.col("last"), move(F.col("context"), part(0))).otherwise(0.0)).alias("more_classes"),
         )
     )
     logs = F.col("log_counts") + F.coalesce("more_counts", F.lit(0.0))
-    return scored.drop("rare", "moves").join(found, "row", "left").select(
+    return scored.drop("rare", "places", "around").join(found, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),

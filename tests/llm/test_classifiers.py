@@ -10,10 +10,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderstar.llm import class_lm, language_id, quality, toxicity
-from orderstar.llm.words import column_words
+from orderstar.llm.words import BASE, BYTE_CODES, column_words, mix
 from tests.llm.samples import SYLLABLES, documents, words
 
 
+def test_word_hashes_equal_plain_sums():
+    texts = ["Ab  c", None, "", " é\tAb\n", "zz " * 400_000 + "y" * 1_100_000 + " Ab"]
+
+    def plain(word):
+        total, power = len(word), 1
+        for letter in word:
+            total, power = total + int(BYTE_CODES[letter]) * power, power * int(BASE) % 2**64
+        return int(mix(np.array([total % 2**64], np.uint64))[0])
+
+    for lower in (False, True):
+        found = np.concatenate([found.hashes(lower) for found in column_words(pa.array(texts))]).tolist()
+        parts = [word for text in texts for word in ((text.lower() if lower else text) if text else "").encode().split()]
+        known = {word: plain(word) for word in set(parts)}
+        assert found == [known[word] for word in parts]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(3)
     rows = [(k, words(rng, 40, lang), lang) for k in range(120) for lang in [rng.choice(list(SYLLABLES))]]
@@ -112,12 +128,11 @@ def test_language_model_scores_equal_brute_force(spark, monkeypatch, shared_coun
         hashes[token] = (int(found.hashes(lower=True)[0]), ending)
     hashes[""] = (int(class_lm.END_HASH), class_lm.ENDINGS)
     carried = {int(w): (int(c), int(s)) for w, c, s in zip(model.words, model.classes, model.contexts, strict=True)}
-    joined = {r["word"] % 2**64: r["class"] for r in rare.collect()}
+    joined = {r["word"] % 2**64: (r["class"], r["context"]) for r in rare.collect()}
 
     def classes(token):
         word, ending = hashes[token]
-        own, before_next = carried.get(word, (int(model.ending_classes[ending]), int(model.ending_contexts[ending])))
-        return joined.get(word, own), before_next
+        return joined.get(word) or carried.get(word, (int(model.ending_classes[ending]), int(model.ending_contexts[ending])))
 
     def moves(text):
         tokens = [*text.split(), ""]
@@ -139,6 +154,23 @@ def test_language_model_scores_equal_brute_force(spark, monkeypatch, shared_coun
         assert scores[k] == pytest.approx(expected)
 
 
+def test_scores_do_not_depend_on_how_many_words_travel(spark, monkeypatch):
+    monkeypatch.setattr(class_lm, "SINGLE_WORDS", 20)
+    monkeypatch.setattr(class_lm, "ITEMS", 20 + class_lm.ENDINGS + 1)
+    monkeypatch.setattr(class_lm, "END", 20 + class_lm.ENDINGS)
+    rng = random.Random(17)
+    kinds = [[f"{kind}{k}" for k in range(90)] for kind in "nva"]
+    rows = [(k, " ".join(kinds[i % 3][min(int(rng.expovariate(0.05)), 89)] for i in range(rng.randint(0, 60)))) for k in range(200)]
+    found = []
+    for shared_counts in (1 << 19, 100, 30):
+        monkeypatch.setattr(class_lm, "SHARED_COUNTS", shared_counts)
+        model, rare = class_lm.learn_classes(documents(spark, rows[:150]))
+        scores = class_lm.score_documents(documents(spark, rows), model, rare).orderBy("doc_id").collect()
+        found.append((rare.count(), [r.score for r in scores]))
+    assert found[0][0] == 0 < found[1][0] < found[2][0]
+    assert found[1][1] == pytest.approx(found[0][1]) and found[2][1] == pytest.approx(found[0][1])
+
+
 def test_words_of_one_kind_share_classes(spark):
     # Endings tell nothing here: what a word is follows only from the words around it.
     rng = random.Random(14)
