@@ -18,6 +18,8 @@ GROUP_BYTES = 1 << 20
 _GENERATOR = np.random.Generator(np.random.PCG64(20240611))
 BYTE_CODES = _GENERATOR.integers(0, 2**64, 256, dtype=np.uint64)
 BASE = np.uint64(0x9E3779B97F4A7C15)
+#: BASE times INVERSE is 1, modulo 2**64.
+INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 IS_SPACE = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
 #: Everything but letters and digits; all bytes of non-ASCII characters count as letters.
 IS_MARK = ~np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
@@ -56,21 +58,20 @@ class Words:
 
     def hashes(self, lower: bool = False) -> np.ndarray:
         """One 64-bit hash per word; ``lower`` first lower-cases A-Z."""
-        sizes = self.ends - self.starts
-        total = np.cumsum(sizes)
-        result = np.empty(len(sizes), np.uint64)
+        result = np.empty(len(self.starts), np.uint64)
+        codes = BYTE_CODES[LOWER] if lower else BYTE_CODES
         begin = 0
         # A long text is hashed in pieces, since each letter takes several numbers on the way.
-        while begin < len(sizes):
-            done = total[begin] - sizes[begin]
-            end = max(begin + 1, int(np.searchsorted(total, done + GROUP_BYTES, side="right")))
-            part = sizes[begin:end]
-            first = total[begin:end] - part - done
-            place = np.arange(int(part.sum()), dtype=np.int64) - np.repeat(first, part)
-            letters = self.data[place + np.repeat(self.starts[begin:end], part)]
-            codes = BYTE_CODES[LOWER[letters] if lower else letters]
-            codes *= powers(BASE, int(part.max()))[place]
-            result[begin:end] = mix(np.add.reduceat(codes, first) + part.astype(np.uint64))
+        while begin < len(result):
+            first = self.starts[begin]
+            end = max(begin + 1, int(np.searchsorted(self.ends, first + GROUP_BYTES, side="right")))
+            starts, ends = self.starts[begin:end] - first, self.ends[begin:end] - first
+            letters = codes[self.data[first : first + ends[-1]]]
+            letters *= powers(BASE, len(letters))
+            # What a word adds to the running sum, with the power of its place taken out again.
+            total = np.cumsum(letters)
+            sums = total[ends - 1] - total[starts] + letters[starts]
+            result[begin:end] = mix(sums * powers(INVERSE, len(letters))[starts] + (ends - starts).astype(np.uint64))
             begin = end
         return result
 
