@@ -4,12 +4,12 @@ Both tokenizers read a text after one added space. Neither joins a space to
 the character before it, so texts are cut there into units, and each distinct
 unit is tokenised only once per task.
 
-The first pass over the texts finds the distinct pairs. They get a minimal
-perfect hash: a function that gives n pairs the numbers 0 to n - 1. It is built
-in blocks of pairs, one per task. Counts are then plain vectors, indexed by that
-number, and the vectors of all tasks are added up as a tree. The second pass
-aligns the texts again and looks the counts up. A pair stored beside each count
-tells known pairs from others.
+Texts are aligned once, and the pairs of each are stored. The distinct pairs get
+a minimal perfect hash: a function that gives n pairs the numbers 0 to n - 1. It
+is built in blocks of pairs, one per task. Counts are then plain vectors, indexed
+by that number, and the vectors of all tasks are added up as a tree. Last, the
+counts of the stored pairs are looked up. A pair stored beside each count tells
+known pairs from others.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import json
 import os
 import pickle
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 from hashlib import sha256
 from itertools import chain
@@ -45,17 +45,16 @@ COUNTED_PAIRS = 4_000_000
 BLOCKS = 128
 #: Vectors added up by one task.
 FAN_IN = 16
-#: Pairs whose counts one pass over the texts looks up. More take further passes.
+#: Links of whole texts that are counted or looked up together.
+GROUP_LINKS = 1 << 18
+#: Pairs whose counts one pass over the stored pairs looks up. More take further passes.
 LOOKUP_PAIRS = 1 << 24
 
 
 class Aligner:
-    """Cuts texts into units and keeps what is known about each.
+    """Cuts texts into units and keeps what is known about each."""
 
-    ``measure`` may add columns: it gets the pairs of new units, and where each unit's pairs end.
-    """
-
-    def __init__(self, byte_level: bytes, pieces: bytes, measure: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None):
+    def __init__(self, byte_level: bytes, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
         from tiktoken import Encoding
 
@@ -77,15 +76,16 @@ class Aligner:
         self.lengths_a[list(vocabulary.values())] = [len(token) for token in vocabulary]
         digits = np.array([str(k).encode() for k in range(max(len(self.lengths_a), self.size_b))])
         self.digits = digits.view(np.uint8).reshape(len(digits), -1)
-        self.measure = measure
+        #: The smallest type that holds every pair.
+        self.pair_type = np.min_scalar_type(len(self.lengths_a) * self.size_b)
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.texts: list[bytes] = []
-        #: Per unit: whether a token stands for other bytes than the text has, tokens of either side, groups, links, measures.
-        self.values = np.empty((0, 7 if self.measure else 5), np.int64)
-        self.pairs, self.edges = np.empty(0, np.int64), np.zeros(1, np.int64)
+        #: Per unit: whether a token stands for other bytes than the text has, tokens of either side, groups, links.
+        self.values = np.empty((0, 5), np.int64)
+        self.pairs, self.edges = np.empty(0, self.pair_type), np.zeros(1, np.int64)
 
     def learn(self, units: list[str]) -> None:
         """Adds units that are not known yet."""
@@ -113,11 +113,9 @@ class Aligner:
         self.known.update(zip(units, range(len(self.known), len(self.known) + len(units)), strict=True))
         edges = np.searchsorted(ends, unit_ends, side="right")
         values = [wrong, np.diff(edge_a), np.diff(edge_b), np.diff(groups), np.diff(edges)]
-        if self.measure:
-            values.append(self.measure(pairs, edges))
         self.values = np.vstack([self.values, np.column_stack(values)])
         self.edges = np.append(self.edges, self.edges[-1] + edges[1:])
-        self.pairs = np.append(self.pairs, pairs)
+        self.pairs = np.append(self.pairs, pairs.astype(self.pair_type))
 
     def _group_text(self, ids_a, ids_b, ends_a, ends_b, common) -> tuple[bytes, np.ndarray]:
         """All groups as ``a1,a2|b1;``, and where each token's part of it ends."""
@@ -163,6 +161,16 @@ class Aligner:
             result.update(text if begin + GROUP_CHARS < len(units) else text[:-1])
         return result.hexdigest()
 
+    def links(self, units: np.ndarray) -> bytes:
+        """The pairs of all links of a document."""
+        parts = []
+        for begin in range(0, len(units), GROUP_CHARS):
+            part = units[begin : begin + GROUP_CHARS]
+            first, sizes = self.edges[part], self.edges[part + 1] - self.edges[part]
+            ends = np.cumsum(sizes)
+            parts.append(self.pairs[np.arange(ends[-1]) + np.repeat(first - ends + sizes, sizes)].tobytes())
+        return b"".join(parts)
+
 
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order."""
@@ -247,11 +255,23 @@ class PairIndex:
         return result
 
 
-def pair_counts(docs: DataFrame, tokenizers) -> DataFrame:
+def linked_pairs(column: pa.Array, pair_type: np.dtype) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The pairs of whole texts, in groups: the place of the first text, where each text's pairs begin and end, and the pairs."""
+    column = column.cast(pa.large_binary())
+    edges = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1] // pair_type.itemsize
+    pairs = np.frombuffer(column.buffers()[2] or b"", pair_type)
+    begin = 0
+    while begin < len(column):
+        end = max(begin + 1, int(np.searchsorted(edges, edges[begin] + GROUP_LINKS, side="right")) - 1)
+        yield begin, edges[begin : end + 1] - edges[begin], pairs[edges[begin] : edges[end]].astype(np.int64)
+        begin = end
+
+
+def pair_counts(aligned: DataFrame, pair_type: np.dtype) -> DataFrame:
     """Per block of pairs its hash function, and its pairs and their numbers of documents in the order of that hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, part = Aligner(*pickle.loads(tokenizers.value)), TaskContext.get().partitionId() // FAN_IN
+        part = TaskContext.get().partitionId() // FAN_IN
         pairs, counts, new, size = np.empty(0, np.int64), np.empty(0, np.int64), [], 0
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
@@ -268,8 +288,9 @@ def pair_counts(docs: DataFrame, tokenizers) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "part", "pair", "n_docs"])
 
         for batch in batches:
-            for _, texts in aligner.read(batch.column(0)):
-                new.append(_document_pairs(aligner, texts))
+            for _, edges, links in linked_pairs(batch.column(0), pair_type):
+                owners = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+                new.append(distinct((owners << 42) | links) & ((1 << 42) - 1))
                 size += len(new[-1])
                 if size > COUNTED_PAIRS:
                     (pairs, counts), new, size = merged(), [], 0
@@ -298,10 +319,10 @@ def pair_counts(docs: DataFrame, tokenizers) -> DataFrame:
         total = sum(np.frombuffer(v.as_py(), np.int64) for v in table.column("counts"))
         return _vector_row(table.column("block")[0].as_py(), table.column("part")[0].as_py(), total)
 
-    found = stored(docs.select("text").mapInArrow(count, "block long, part long, pair long, n_docs long"), "pairs")
+    found = stored(aligned.select("links").mapInArrow(count, "block long, part long, pair long, n_docs long"), "pairs")
     functions = found.select("block", "pair").distinct().groupBy("block")
     functions = stored(functions.applyInArrow(build, "block long, sizes array<long>, bits binary, pairs binary"), "pair_hashes")
-    shared = sent(docs, PairIndex([tuple(row) for row in functions.select("block", "sizes", "bits").collect()]))
+    shared = sent(aligned, PairIndex([tuple(row) for row in functions.select("block", "sizes", "bits").collect()]))
     schema, parts = "block long, part long, counts binary", (found.agg(F.max("part")).first()[0] or 0) + 1
     vectors = found.groupBy("block", "part").applyInArrow(vector, schema)
     while parts > 1:
@@ -314,19 +335,6 @@ def _vector_row(block: int, part: int, counts: np.ndarray) -> pa.Table:
     return pa.table({"block": pa.array([block], pa.int64()), "part": pa.array([part], pa.int64()), "counts": pa.array([counts.tobytes()], pa.binary())})
 
 
-def _document_pairs(aligner: Aligner, texts: list[np.ndarray]) -> np.ndarray:
-    """The distinct pairs of each text, one text after the other."""
-    owners = np.repeat(np.arange(len(texts)), [len(units) for units in texts])
-    units = np.concatenate(texts)
-    wrong = np.zeros(len(texts), bool)
-    wrong[owners[aligner.values[units, 0] > 0]] = True
-    kept = distinct(((owners << 32) | units)[~wrong[owners]])
-    owners, units = kept >> 32, kept & 0xFFFFFFFF
-    sizes = aligner.edges[units + 1] - aligner.edges[units]
-    place = np.arange(sizes.sum()) + np.repeat(aligner.edges[units] - (np.cumsum(sizes) - sizes), sizes)
-    return distinct((np.repeat(owners, sizes) << 42) | aligner.pairs[place]) & ((1 << 42) - 1)
-
-
 class PairTable:
     """Counts of pairs, and which of them are the highest of their first token."""
 
@@ -337,7 +345,7 @@ class PairTable:
         self.best = self.counts == highest[self.pairs // size_b]
 
     def sums(self, pairs: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """Of each unit, its links that are the best of their first token, and the sum of all counts."""
+        """Of each text, its links that are the best of their first token, and the sum of all counts."""
         if not len(self.pairs):
             return np.zeros((len(edges) - 1, 2), np.int64)
         place = self.index.find(pairs)
@@ -351,7 +359,7 @@ def sums_between(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 
 COLUMNS = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_best", "count_sum"]
-SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long"
+SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 
 def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str, lookup_pairs: int = LOOKUP_PAIRS) -> DataFrame:
@@ -368,9 +376,17 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str, look
     """
     with open(byte_level_file, "rb") as a, open(piece_file, "rb") as b:
         files = a.read(), b.read()
-    tokenizers, size_b = sent(docs, files), Aligner(*files).size_b
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    counts = pair_counts(docs, tokenizers)
+    tokenizers, aligner = sent(docs, files), Aligner(*files)
+    size_b, pair_type = aligner.size_b, aligner.pair_type
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = Aligner(*pickle.loads(tokenizers.value))
+        for batch in batches:
+            for first, texts in aligner.read(batch.column(1)):
+                yield _document_rows(aligner, batch.column(0).slice(first, len(texts)), texts)
+
+    aligned = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, f"{SCHEMA}, links binary"), "aligned")
+    counts = pair_counts(aligned, pair_type)
 
     def most(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -385,17 +401,18 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str, look
     for token, n in tops:
         highest[token] = n
 
-    def aligned(blocks: list[int]) -> DataFrame:
+    def looked_up(blocks: list[int]) -> DataFrame:
         rows = counts.where(F.col("block").isin(blocks)).collect()
         table = sent(docs, PairTable(rows, size_b, highest))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            aligner = Aligner(*pickle.loads(tokenizers.value), pickle.loads(table.value).sums)
+            pairs = pickle.loads(table.value)
             for batch in batches:
-                for first, texts in aligner.read(batch.column(1)):
-                    yield _document_rows(aligner, batch.column(0).slice(first, len(texts)), texts)
+                for first, edges, links in linked_pairs(batch.column(6), pair_type):
+                    told = batch.slice(first, len(edges) - 1).columns[:6]
+                    yield pa.RecordBatch.from_arrays([*told, *(pa.array(total) for total in pairs.sums(links, edges).T)], COLUMNS)
 
-        return docs.mapInArrow(run, SCHEMA)
+        return aligned.mapInArrow(run, f"{SCHEMA}, n_best long, count_sum long")
 
     passes, size = [[]], 0
     for block, n in counts.select("block", F.length("counts") / 8).collect():
@@ -404,7 +421,7 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str, look
             size = 0
         passes[-1].append(block)
         size += n
-    result = reduce(DataFrame.union, map(aligned, passes))
+    result = reduce(DataFrame.union, map(looked_up, passes))
     if len(passes) == 1:
         return result
     # Each pass gives a row per document, with the sums over its own pairs.
@@ -417,9 +434,10 @@ def _document_rows(aligner: Aligner, ids: pa.Array, texts: list[np.ndarray]) ->
     edges = np.append(0, np.cumsum([len(units) for units in texts], dtype=np.int64))
     total = sums_between(aligner.values[np.concatenate(texts)], edges)
     total[total[:, 0] > 0] = 0
-    _, n_a, n_b, n_groups, n_links, n_best, count_sum = (pa.array(column) for column in total.T)
-    hashes = [aligner.digest(part) if n else "" for part, n in zip(texts, total[:, 1].tolist(), strict=True)]
-    return pa.RecordBatch.from_arrays([ids, n_a, n_b, n_groups, n_links, pa.array(hashes, pa.string()), n_best, count_sum], COLUMNS)
+    filled = [units if n else units[:0] for units, n in zip(texts, total[:, 1].tolist(), strict=True)]
+    hashes = pa.array([aligner.digest(units) if len(units) else "" for units in filled], pa.string())
+    links = pa.array([aligner.links(units) for units in filled], pa.binary())
+    return pa.RecordBatch.from_arrays([ids, *(pa.array(column) for column in total.T[1:]), hashes, links], [*COLUMNS[:6], "links"])
 
 
 def run_align_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

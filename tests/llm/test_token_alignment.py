@@ -7,6 +7,7 @@ from hashlib import sha256
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderstar.llm.token_alignment import GROUP_CHARS, PairIndex, align_documents, block_of, hash_levels
 from tests.llm.samples import documents, words
@@ -88,6 +89,18 @@ def test_long_text_and_repeated_rows(spark):
     assert align_documents(documents(spark, []), *FILES).count() == 0
 
 
+def test_texts_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def noted(text):
+        read.add(1)
+        return text
+
+    docs = documents(spark, [(k, f"ka mo {k}") for k in range(30)]).withColumn("text", F.udf(noted)("text"))
+    assert align_documents(docs, *FILES, 10).count() == 30
+    assert read.value == 30
+
+
 def test_hash_numbers_pairs_from_zero():
     pairs = np.unique(np.random.default_rng(1).integers(0, 1 << 31, 20_000))
     blocks = []
